@@ -8,10 +8,15 @@ first and return what they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import catalog, clicks, ratings, scoring, search
+from cinerank.operators import catalog, clicks, feeds, ratings, recommend, scoring, search
+from cinerank.plans import updates
+from cinerank.session import work_dir
+from cinerank.sources.store import VersionedTable
 from cinerank.sources.tables import Tables
 
 # ------------------------------------------------------------------ shared derivations
@@ -142,3 +147,141 @@ def mean_baseline_rmse_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rmse_by_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.rmse_by_activity(split(spark, data_dir), Tables(spark, data_dir).factors)
+
+
+# ------------------------------------------------------------------ persisted results
+
+
+def dataset_key(data_dir: str) -> str:
+    """A short stable name for the input folder, so stores of different inputs differ."""
+    return hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:10]
+
+
+def store(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+    return VersionedTable(spark, work_dir(spark, "store", dataset_key(data_dir), name))
+
+
+def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
+            meta: dict | None = None) -> DataFrame:
+    """Write ``df`` as the next version of table ``name`` and return it read back."""
+    table = store(spark, data_dir, name)
+    return table.read(table.write(df, meta=meta))
+
+
+# ------------------------------------------------------------------ recommendations
+
+
+def candidate_items_job(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFrame:
+    return recommend.candidate_items(current(spark, data_dir), user_id)
+
+
+def eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.eligible_items(stats(spark, data_dir), Tables(spark, data_dir).movies)
+
+
+def unseen_pairs_job(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFrame:
+    return recommend.unseen_pairs(eligible(spark, data_dir), current(spark, data_dir), user_id)
+
+
+def recommend_user_job(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFrame:
+    return recommend.recommend_user(user_id, eligible(spark, data_dir), current(spark, data_dir),
+                                    Tables(spark, data_dir).factors)
+
+
+def recommend_user_including_seen_job(spark: SparkSession, data_dir: str,
+                                      user_id: int = 1) -> DataFrame:
+    return recommend.recommend_user(user_id, eligible(spark, data_dir), current(spark, data_dir),
+                                    Tables(spark, data_dir).factors, exclude_seen=False)
+
+
+def _all_users(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return recommend.recommend_users(spark, t.accounts, eligible(spark, data_dir),
+                                     current(spark, data_dir), t.factors, **kw)
+
+
+def recommend_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact top 10 for every account, written as a new recommendations version."""
+    return publish(spark, data_dir, "recommendations", _all_users(spark, data_dir))
+
+
+def recommend_users_including_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _all_users(spark, data_dir, exclude_seen=False)
+
+
+def recommend_users_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _all_users(spark, data_dir, approx=True)
+
+
+def recommendation_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    items = recommend.item_vectors(eligible(spark, data_dir), t.factors)
+    return recommend.recommendation_coverage(_all_users(spark, data_dir), items)
+
+
+def home_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    elig = eligible(spark, data_dir)
+    top = catalog.top_rated(stats(spark, data_dir), t.movies)
+    recs = _all_users(spark, data_dir)
+    return feeds.home_feed(t.accounts, top, recs, elig)
+
+
+def onboarding_slate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    top = catalog.top_rated(stats(spark, data_dir), t.movies)
+    return feeds.onboarding_slate(t.accounts, current(spark, data_dir), top)
+
+
+# ----------------------------------------------------------------- rating updates
+
+
+def rating_store(spark: SparkSession, data_dir: str, job: str) -> updates.RatingStore:
+    return updates.RatingStore(spark, work_dir(spark, "store", dataset_key(data_dir), job))
+
+
+def ratings_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed current ratings, written as a new version; rejects go to quarantine."""
+    return updates.ingest_ratings(rating_store(spark, data_dir, "ratings_ingest"),
+                                  Tables(spark, data_dir).ratings)
+
+
+def catalog_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.ingest_catalog(rating_store(spark, data_dir, "catalog_ingest"),
+                                  Tables(spark, data_dir).movies)
+
+
+def upserted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings after every valid click (not persisted)."""
+    winners = clicks.click_winners(clicks.valid_clicks(Tables(spark, data_dir).rating_events))
+    return clicks.apply_updates(current(spark, data_dir), winners)
+
+
+def rating_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all valid clicks to the current ratings and publish the new version."""
+    return updates.upsert_clicks(rating_store(spark, data_dir, "rating_upsert"),
+                                 current(spark, data_dir), Tables(spark, data_dir).rating_events)
+
+
+def item_stats_after_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = rating_store(spark, data_dir, "item_stats_after_upsert")
+    before = current(spark, data_dir)
+    after = updates.upsert_clicks(st, before, Tables(spark, data_dir).rating_events)
+    return updates.refresh_item_stats(st, ratings.item_stats(before), before, after)
+
+
+def form_ratings_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return updates.upsert_forms(rating_store(spark, data_dir, "form_ratings_upsert"),
+                                current(spark, data_dir), Tables(spark, data_dir).rating_forms)
+
+
+def recommend_touched_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh top 10 for the users whose ratings the click batch changed."""
+    t = Tables(spark, data_dir)
+    before = current(spark, data_dir)
+    winners = clicks.click_winners(clicks.valid_clicks(t.rating_events))
+    changes = clicks.change_log(before, winners)
+    after = clicks.apply_updates(before, winners)
+    elig = catalog.eligible_items(ratings.item_stats(after), t.movies)
+    users = changes.select("user_id").distinct()
+    return recommend.recommend_users(spark, users, elig, after, t.factors)

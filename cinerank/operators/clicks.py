@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.parse import is_blank, parse_id, parse_score, seconds_between, utc_date
 from cinerank.operators.catalog import rank_top_k
-from cinerank.operators.ratings import PAIR
+from cinerank.operators.ratings import CURRENT_RATINGS_SQL, PAIR
 
 CLICK_COLUMNS = ["event_id", "user_ref", "item_id", "score", "sent_at", "received_at"]
 
@@ -217,3 +217,126 @@ SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS n_rows,
        max((epoch_us(received_at) - epoch_us(sent_at)) / 1e6) AS max_delay_seconds
 FROM rating_events GROUP BY 1
 """
+
+# DuckDB SQL: current ratings, the accepted clicks and the winning click per pair.
+UPSERT_CTE_SQL = CURRENT_RATINGS_SQL + """,
+dedup AS (""" + EVENT_DEDUP_SQL + """),
+checked AS (
+  SELECT d.event_id, d.item_id, d.sent_at, d.received_at,
+         CASE WHEN regexp_full_match(regexp_replace(d.user_ref, '^\\s+|\\s+$', '', 'g'), '[0-9]+')
+              THEN TRY_CAST(regexp_replace(d.user_ref, '^\\s+|\\s+$', '', 'g') AS BIGINT) END AS user_id,
+         CASE WHEN regexp_full_match(regexp_replace(d.score, '^\\s+|\\s+$', '', 'g'), '[0-9]+(\\.[0-9]+)?')
+                   AND TRY_CAST(regexp_replace(d.score, '^\\s+|\\s+$', '', 'g') AS DOUBLE) BETWEEN 0.5 AND 5
+              THEN TRY_CAST(regexp_replace(d.score, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS rating
+  FROM dedup d),
+valid AS (SELECT * FROM checked WHERE user_id IS NOT NULL AND rating IS NOT NULL),
+win AS (
+  SELECT user_id, item_id, rating, sent_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id
+                                 ORDER BY sent_at DESC, rating DESC, event_id DESC) AS rn
+    FROM valid) t WHERE rn = 1),
+merged AS (
+  SELECT coalesce(s.user_id, w.user_id) AS user_id, coalesce(s.item_id, w.item_id) AS item_id,
+         s.rating AS old_rating, s.rated_at AS old_rated_at,
+         w.rating IS NOT NULL AND (s.rating IS NULL OR s.rated_at IS NULL
+           OR NOT (s.rated_at > w.sent_at OR (s.rated_at = w.sent_at AND s.rating > w.rating)))
+           AS took,
+         w.rating AS upd_rating, w.sent_at AS upd_rated_at
+  FROM current_ratings s FULL OUTER JOIN win w USING (user_id, item_id)),
+after AS (
+  SELECT user_id, item_id,
+         CASE WHEN took THEN upd_rating ELSE old_rating END AS rating,
+         CASE WHEN took THEN upd_rated_at ELSE old_rated_at END AS rated_at,
+         old_rating, old_rated_at, took
+  FROM merged)
+"""
+
+RATING_UPSERT_SQL = UPSERT_CTE_SQL + "SELECT user_id, item_id, rating, rated_at FROM after"
+
+RATING_CHANGE_LOG_SQL = UPSERT_CTE_SQL + """
+SELECT user_id, item_id, CASE WHEN old_rating IS NULL THEN 'insert' ELSE 'update' END AS change,
+       old_rating, old_rated_at, rating AS new_rating, rated_at AS new_rated_at
+FROM after
+WHERE took AND (old_rating IS NULL OR old_rating IS DISTINCT FROM rating
+                OR old_rated_at IS DISTINCT FROM rated_at)
+"""
+
+STALE_CLICKS_SQL = UPSERT_CTE_SQL + """
+SELECT v.event_id, v.user_id, v.item_id, v.rating AS click_rating, v.sent_at, v.received_at,
+       s.rating AS stored_rating, s.rated_at AS stored_rated_at
+FROM valid v JOIN current_ratings s USING (user_id, item_id)
+WHERE s.rated_at IS NOT NULL
+  AND (s.rated_at > v.sent_at OR (s.rated_at = v.sent_at AND s.rating > v.rating))
+"""
+
+ITEM_STATS_AFTER_UPSERT_SQL = UPSERT_CTE_SQL + """
+SELECT item_id, count(*) AS n_ratings, avg(rating) AS avg_rating FROM after GROUP BY item_id
+"""
+
+APPROX_POPULAR_ITEMS_SQL = UPSERT_CTE_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY n_clicks DESC, item_id) AS INTEGER) AS position,
+       item_id, n_clicks
+FROM (SELECT item_id, count(*) AS n_clicks FROM valid GROUP BY item_id)
+ORDER BY n_clicks DESC, item_id LIMIT 10
+"""
+
+HOURLY_RATING_ACTIVITY_SQL = UPSERT_CTE_SQL + """
+SELECT time_bucket(INTERVAL 1 HOUR, sent_at) AS window_start, count(*) AS n_clicks,
+       count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating
+FROM valid GROUP BY 1
+"""
+
+STREAM_REJECTS_SQL = """
+WITH dedup AS (""" + EVENT_DEDUP_SQL + """),
+r AS (""" + RATING_VALIDATION_SQL.replace("FROM rating_events", "FROM dedup") + """)
+SELECT d.event_id, d.user_ref, d.item_id, d.score, d.sent_at, r.reject_reason
+FROM dedup d JOIN r USING (event_id) WHERE r.reject_reason IS NOT NULL
+"""
+
+_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+RATING_FORM_UNPIVOT_SQL = """
+WITH slots AS (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT form_id, user_ref, submitted_at, {i} AS slot, item{i} AS item, score{i} AS score "
+    "FROM rating_forms" for i in range(1, SLOTS + 1)) + f"""),
+filled AS (
+  SELECT * FROM slots
+  WHERE NOT ((item IS NULL OR {_TRIM.format(c='item')} = '')
+             AND (score IS NULL OR {_TRIM.format(c='score')} = ''))),
+parsed AS (
+  SELECT form_id, slot, submitted_at,
+    CASE WHEN regexp_full_match({_TRIM.format(c='user_ref')}, '[0-9]+')
+         THEN TRY_CAST({_TRIM.format(c='user_ref')} AS BIGINT) END AS user_id,
+    CASE WHEN regexp_full_match({_TRIM.format(c='item')}, '[0-9]+')
+         THEN TRY_CAST({_TRIM.format(c='item')} AS BIGINT) END AS item_id,
+    CASE WHEN regexp_full_match({_TRIM.format(c='score')}, '[0-9]+(\\.[0-9]+)?')
+              AND TRY_CAST({_TRIM.format(c='score')} AS DOUBLE) BETWEEN 0.5 AND 5
+         THEN TRY_CAST({_TRIM.format(c='score')} AS DOUBLE) END AS rating
+  FROM filled)
+SELECT form_id, CAST(slot AS INTEGER) AS slot, user_id, item_id, rating, submitted_at,
+       CASE WHEN user_id IS NULL THEN 'bad_user' WHEN item_id IS NULL THEN 'bad_item'
+            WHEN rating IS NULL THEN 'bad_score' END AS reject_reason
+FROM parsed
+"""
+
+FORM_RATINGS_UPSERT_SQL = CURRENT_RATINGS_SQL + """,
+form_slots AS (""" + RATING_FORM_UNPIVOT_SQL + """),
+win AS (
+  SELECT user_id, item_id, rating, submitted_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, item_id
+                                 ORDER BY submitted_at DESC, slot DESC, form_id DESC) AS rn
+    FROM form_slots WHERE reject_reason IS NULL) t WHERE rn = 1),
+merged AS (
+  SELECT coalesce(s.user_id, w.user_id) AS user_id, coalesce(s.item_id, w.item_id) AS item_id,
+         s.rating AS old_rating, s.rated_at AS old_rated_at,
+         w.rating IS NOT NULL AND (s.rating IS NULL OR s.rated_at IS NULL
+           OR NOT (s.rated_at > w.submitted_at
+                   OR (s.rated_at = w.submitted_at AND s.rating > w.rating))) AS took,
+         w.rating AS upd_rating, w.submitted_at AS upd_rated_at
+  FROM current_ratings s FULL OUTER JOIN win w USING (user_id, item_id))
+SELECT user_id, item_id,
+       CASE WHEN took THEN upd_rating ELSE old_rating END AS rating,
+       CASE WHEN took THEN upd_rated_at ELSE old_rated_at END AS rated_at
+FROM merged
+"""

@@ -151,21 +151,21 @@ itf AS (SELECT DISTINCT id, features FROM factors WHERE side = 'item')
 HOLDOUT_SPLIT_SQL = HOLDOUT_SPLIT_CTE_SQL + "SELECT * FROM split"
 
 
-def _dot_sql(u: str, v: str, n: int) -> str:
+def dot_sql(u: str, v: str, n: int) -> str:
     terms = " + ".join(f"CAST({u}[{i}] AS DOUBLE) * CAST({v}[{i}] AS DOUBLE)"
                        for i in range(1, n + 1))
     return f"(CASE WHEN len({u}) = {n} AND len({v}) = {n} THEN {terms} END)"
 
 
 SCORE_PAIRS_SQL = HOLDOUT_SPLIT_CTE_SQL + f"""
-SELECT s.user_id, s.item_id, {_dot_sql('uf.features', 'itf.features', 8)} AS score
+SELECT s.user_id, s.item_id, {dot_sql('uf.features', 'itf.features', 8)} AS score
 FROM split s JOIN uf ON uf.id = s.user_id JOIN itf ON itf.id = s.item_id
 WHERE NOT s.is_train
 """
 
 HOLDOUT_RMSE_SQL = HOLDOUT_SPLIT_CTE_SQL + f""",
 sc AS (
-  SELECT s.rating, {_dot_sql('uf.features', 'itf.features', 8)} AS score
+  SELECT s.rating, {dot_sql('uf.features', 'itf.features', 8)} AS score
   FROM split s LEFT JOIN uf ON uf.id = s.user_id LEFT JOIN itf ON itf.id = s.item_id
   WHERE NOT s.is_train)
 SELECT count(*) AS n_test, count(score) AS n_scored,
@@ -184,7 +184,7 @@ GROUP BY m.train_mean
 RMSE_BY_ACTIVITY_SQL = HOLDOUT_SPLIT_CTE_SQL + f""",
 act AS (SELECT user_id, count(*) AS n_train FROM split WHERE is_train GROUP BY user_id),
 sc AS (
-  SELECT s.rating, {_dot_sql('uf.features', 'itf.features', 8)} AS score,
+  SELECT s.rating, {dot_sql('uf.features', 'itf.features', 8)} AS score,
          coalesce(act.n_train, 0) AS n
   FROM split s LEFT JOIN uf ON uf.id = s.user_id LEFT JOIN itf ON itf.id = s.item_id
        LEFT JOIN act ON act.user_id = s.user_id

@@ -44,12 +44,16 @@ def build_session(master: str = "local[*]", app: str = "cinerank",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails clearly when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the session does not name one, a folder under the session's warehouse
+    directory (shared storage on a cluster) is set as the session's checkpoint folder.
+    """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: jobs that write versions, models or stream "
-            "progress need a shared folder; set it on the session")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_cinerank_checkpoints"
+        spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")

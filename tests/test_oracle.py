@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cinerank import jobs
-from cinerank.operators import catalog, clicks, ratings, scoring, search
+from cinerank.operators import catalog, clicks, feeds, ratings, recommend, scoring, search
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -35,3 +35,41 @@ CASES = [
 def test_job_matches_sql(spark, request, which, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
+
+
+RECOMMEND_CASES = [
+    (jobs.candidate_items_job, recommend.CANDIDATE_ITEMS_SQL),
+    (jobs.unseen_pairs_job, recommend.UNSEEN_PAIRS_SQL),
+    (jobs.recommend_user_job, recommend.RECOMMEND_USER_SQL),
+    (jobs.recommend_user_including_seen_job, recommend.RECOMMEND_USER_INCLUDING_SEEN_SQL),
+    (jobs.recommend_users_job, recommend.RECOMMEND_USERS_SQL),
+    (jobs.recommend_users_including_seen_job, recommend.RECOMMEND_USERS_INCLUDING_SEEN_SQL),
+    (jobs.recommendation_coverage_job, recommend.RECOMMENDATION_COVERAGE_SQL),
+    (jobs.home_feed_job, feeds.HOME_FEED_SQL),
+    (jobs.onboarding_slate_job, feeds.ONBOARDING_SLATE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", RECOMMEND_CASES, ids=[c[0].__name__ for c in RECOMMEND_CASES])
+def test_recommendation_job_matches_sql(spark, sf001, job, sql):
+    assert_matches_sql(job(spark, sf001), sql, sf001)
+
+
+UPDATE_CASES = [
+    (jobs.ratings_ingest_job, ratings.RATINGS_INGEST_SQL),
+    (jobs.rating_upsert_job, clicks.RATING_UPSERT_SQL),
+    (jobs.rating_change_log_job, clicks.RATING_CHANGE_LOG_SQL),
+    (jobs.stale_clicks_job, clicks.STALE_CLICKS_SQL),
+    (jobs.item_stats_after_upsert_job, clicks.ITEM_STATS_AFTER_UPSERT_SQL),
+    (jobs.approx_popular_items_job, clicks.APPROX_POPULAR_ITEMS_SQL),
+    (jobs.rating_form_unpivot_job, clicks.RATING_FORM_UNPIVOT_SQL),
+    (jobs.form_ratings_upsert_job, clicks.FORM_RATINGS_UPSERT_SQL),
+    (jobs.title_search_job, search.TITLE_SEARCH_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", UPDATE_CASES, ids=[c[0].__name__ for c in UPDATE_CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_update_job_matches_sql(spark, request, which, job, sql):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, data_dir), sql, data_dir)
