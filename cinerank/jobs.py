@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import catalog, clicks, feeds, ratings, recommend, scoring, search
-from cinerank.plans import updates
+from cinerank.plans import model, updates
 from cinerank.session import work_dir
 from cinerank.sources.store import VersionedTable
 from cinerank.sources.tables import Tables
+from cinerank.streaming import rating_stream
 
 # ------------------------------------------------------------------ shared derivations
 
@@ -285,3 +286,113 @@ def recommend_touched_users_job(spark: SparkSession, data_dir: str) -> DataFrame
     elig = catalog.eligible_items(ratings.item_stats(after), t.movies)
     users = changes.select("user_id").distinct()
     return recommend.recommend_users(spark, users, elig, after, t.factors)
+
+
+# --------------------------------------------------------------------------- models
+
+
+def service_store(spark: SparkSession, data_dir: str) -> updates.RatingStore:
+    """The folders shared by training, publishing and start-up for one input."""
+    return rating_store(spark, data_dir, "service")
+
+
+def als_train_job(spark: SparkSession, data_dir: str, rank: int = model.DEFAULT_RANK) -> DataFrame:
+    """Factors (side, id, features) of ALS fitted on all current ratings."""
+    m, _ = model.fit(current(spark, data_dir), rank=rank)
+    return model.factors_of(m)
+
+
+def als_rank_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    st = service_store(spark, data_dir)
+    return model.rank_search(split(spark, data_dir), st.table("tuning"), st.table("split"))
+
+
+def als_holdout_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank-8 ALS on the training side against predicting the training mean."""
+    sp = split(spark, data_dir)
+    train, test = sp.where(F.col("is_train")), sp.where(~F.col("is_train"))
+    m, _ = model.fit(train, rank=8)
+    err = model.holdout_error(train, test, model.factors_of(m))
+    base = scoring.mean_baseline_rmse(sp).select(F.col("rmse").alias("baseline_rmse"))
+    return err.crossJoin(base).select("n_test", "n_scored", "rmse", "baseline_rmse")
+
+
+def model_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on all current ratings with the stored best rank and publish a version."""
+    st = service_store(spark, data_dir)
+    rank = model.stored_rank(st.table("tuning"))
+    m, settings = model.fit(current(spark, data_dir), rank=rank)
+    return model.publish(st.table("models"), m, settings)
+
+
+def model_bootstrap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start-up: load the current model, or tune, train and publish one first."""
+    st = service_store(spark, data_dir)
+    factors, settings = model.load_current(st.table("models"))
+    if factors is None:
+        model.rank_search(split(spark, data_dir), st.table("tuning"), st.table("split"))
+        rank = model.stored_rank(st.table("tuning"))
+        m, settings = model.fit(current(spark, data_dir), rank=rank)
+        factors = model.publish(st.table("models"), m, settings)
+    counts = factors.agg(F.count(F.when(F.col("side") == "user", 1)).alias("n_user_vectors"),
+                         F.count(F.when(F.col("side") == "item", 1)).alias("n_item_vectors"))
+    return counts.select(F.lit(int(settings["rank"])).alias("rank"), "n_user_vectors",
+                         "n_item_vectors")
+
+
+def best_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuning table from leading factor elements (ranks 2, 4, 8), stored and read back."""
+    tuning = rating_store(spark, data_dir, "best_rank").table("tuning")
+    table = scoring.mark_best(scoring.tuning_from_prefixes(split(spark, data_dir),
+                                                           Tables(spark, data_dir).factors))
+    tuning.write(table)
+    return VersionedTable(spark, tuning.root).read()
+
+
+def factor_validation_job(spark: SparkSession, data_dir: str, rank: int = 8) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return catalog.factor_validation(t.factors, t.movies, t.accounts, rank)
+
+
+# ------------------------------------------------------------------------ streaming
+
+
+def click_source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
+    return rating_stream.read_click_stream(
+        spark, f"{data_dir.rstrip('/')}/rating_events.parquet*", base_path=data_dir,
+        max_files_per_trigger=max_files_per_trigger)
+
+
+def stream_state(spark: SparkSession, data_dir: str) -> rating_stream.ClickStreamState:
+    """Run (or resume) the click stream of this input until it is caught up."""
+    state = rating_stream.ClickStreamState(
+        spark, work_dir(spark, "stream", dataset_key(data_dir), "ratings"))
+    rating_stream.run_rating_stream(state, current(spark, data_dir),
+                                    click_source(spark, data_dir),
+                                    movies=Tables(spark, data_dir).movies)
+    return state
+
+
+def rating_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_state(spark, data_dir).current_ratings()
+
+
+def stream_item_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_state(spark, data_dir).item_stats()
+
+
+def stream_top_rated_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    state = stream_state(spark, data_dir)
+    top = state.top_rated()
+    return top if top is not None else catalog.top_rated(state.item_stats(),
+                                                        Tables(spark, data_dir).movies)
+
+
+def stream_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream", dataset_key(data_dir), "rejects")
+    return rating_stream.run_reject_quarantine(spark, root, click_source(spark, data_dir))
+
+
+def hourly_rating_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream", dataset_key(data_dir), "hourly")
+    return rating_stream.run_hourly_activity(spark, root, click_source(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.functions.parse import strip_blanks
+from cinerank.functions.vectors import is_well_formed
 from cinerank.operators.ratings import CURRENT_RATINGS_SQL
 
 # Defaults of the service: list length and the least number of ratings to be listed.
@@ -115,3 +116,50 @@ SELECT lower(trim(title)) AS title_key, count(DISTINCT item_id) AS n_items,
 FROM movies WHERE title IS NOT NULL AND trim(title) <> ''
 GROUP BY 1 HAVING count(DISTINCT item_id) >= 2
 """
+
+
+def factor_validation(factors: DataFrame, movies: DataFrame, accounts: DataFrame,
+                      rank: int = 8) -> DataFrame:
+    """(side, id, problem) for every defect that would break serving the model."""
+    bad = (factors.where(~is_well_formed(F.col("features"), rank))
+           .select("side", "id", F.lit("bad_vector").alias("problem")))
+    unknown = (factors.where(~F.col("side").isin("user", "item"))
+               .select("side", "id", F.lit("unknown_side").alias("problem")))
+    item_rows = factors.where(F.col("side") == "item").select("id")
+    user_rows = factors.where(F.col("side") == "user").select("id")
+    no_item = (movies.select(F.col("item_id").alias("id")).join(item_rows, "id", "left_anti")
+               .select(F.lit("item").alias("side"), "id", F.lit("no_item_vector").alias("problem")))
+    no_user = (accounts.select(F.col("user_id").alias("id")).join(user_rows, "id", "left_anti")
+               .select(F.lit("user").alias("side"), "id", F.lit("no_user_vector").alias("problem")))
+    orphan = (item_rows.join(movies.select(F.col("item_id").alias("id")), "id", "left_anti")
+              .select(F.lit("item").alias("side"), "id", F.lit("not_in_catalog").alias("problem")))
+    return bad.unionByName(unknown).unionByName(no_item).unionByName(no_user) \
+              .unionByName(orphan).distinct()
+
+
+FACTOR_VALIDATION_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT side, id, 'bad_vector' AS problem FROM factors
+  WHERE len(features) <> 8
+     OR len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0
+  UNION ALL
+  SELECT side, id, 'unknown_side' FROM factors WHERE side NOT IN ('user', 'item')
+  UNION ALL
+  SELECT 'item', item_id, 'no_item_vector' FROM movies
+  WHERE item_id NOT IN (SELECT id FROM factors WHERE side = 'item')
+  UNION ALL
+  SELECT 'user', user_id, 'no_user_vector' FROM accounts
+  WHERE user_id NOT IN (SELECT id FROM factors WHERE side = 'user')
+  UNION ALL
+  SELECT 'item', id, 'not_in_catalog' FROM factors
+  WHERE side = 'item' AND id NOT IN (SELECT item_id FROM movies))
+"""
+
+CATALOG_INGEST_SQL = """
+SELECT item_id, title, genres,
+       CASE WHEN genres = '(no genres listed)' THEN []::VARCHAR[]
+            ELSE string_split(genres, '|') END AS genre_list,
+       CASE WHEN title IS NULL OR regexp_replace(title, '^\\s+|\\s+$', '', 'g') = ''
+            THEN 'no_title' END AS reject_reason
+FROM movies
+"""

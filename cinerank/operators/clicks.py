@@ -24,17 +24,28 @@ CLICK_COLUMNS = ["event_id", "user_ref", "item_id", "score", "sent_at", "receive
 
 
 # ----------------------------------------------------------------------------- clicks
-def rating_validation(events: DataFrame) -> DataFrame:
-    """Every click with its typed fields and a reject reason (null when valid)."""
+def with_validation(events: DataFrame) -> DataFrame:
+    """The clicks with typed ``user_id`` and ``rating`` and a ``reject_reason`` added."""
     user_id = parse_id(F.col("user_ref"))
     rating = parse_score(F.col("score"))
     return events.select(
-        "event_id", user_id.alias("user_id"), "item_id", rating.alias("rating"),
-        "sent_at", "received_at",
+        "*", user_id.alias("user_id"), rating.alias("rating"),
         F.when(user_id.isNull(), F.lit("bad_user"))
          .when(rating.isNull(), F.lit("bad_score")).alias("reject_reason"))
 
 
+def rating_validation(events: DataFrame) -> DataFrame:
+    """Every click with its typed fields and a reject reason (null when valid)."""
+    return with_validation(events).select(
+        "event_id", "user_id", "item_id", "rating", "sent_at", "received_at", "reject_reason")
+
+
+def rejects_of(events: DataFrame) -> DataFrame:
+    """Rejected clicks with their raw text and the reason."""
+    return (with_validation(events).where(F.col("reject_reason").isNotNull())
+            .select("event_id", "user_ref", "item_id", "score", "sent_at", "reject_reason"))
+
+
 def event_dedup(events: DataFrame) -> DataFrame:
     """One row per event id: the copy received first, columns unchanged."""
     first = F.min(F.struct("received_at", "user_ref", "item_id", "score", "sent_at"))
@@ -50,11 +61,7 @@ def valid_clicks(events: DataFrame) -> DataFrame:
 
 def rejected_clicks(events: DataFrame) -> DataFrame:
     """Rejected clicks, one per event id, raw text kept, with the reason."""
-    deduped = event_dedup(events)
-    checked = rating_validation(deduped).select("event_id", "reject_reason")
-    return (deduped.join(checked, "event_id")
-            .where(F.col("reject_reason").isNotNull())
-            .select("event_id", "user_ref", "item_id", "score", "sent_at", "reject_reason"))
+    return rejects_of(event_dedup(events))
 
 
 def click_winners(clicks: DataFrame) -> DataFrame:
@@ -207,7 +214,9 @@ FROM p
 
 EVENT_DEDUP_SQL = """
 SELECT event_id, user_ref, item_id, score, sent_at, received_at FROM (
-  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS rn
+  SELECT *, row_number() OVER (PARTITION BY event_id
+                               ORDER BY received_at, user_ref NULLS FIRST, item_id NULLS FIRST,
+                                        score NULLS FIRST, sent_at NULLS FIRST) AS rn
   FROM rating_events) WHERE rn = 1
 """
 

@@ -104,3 +104,20 @@ def refresh_item_stats(store: RatingStore, stats_before: DataFrame, before: Data
     kept = stats_before.join(touched, "item_id", "left_anti")
     v = store.stats.write(kept.unionByName(fresh), meta=meta)
     return store.stats.read(v)
+
+
+def finish_pending_update(store: RatingStore, update_id: str, events: DataFrame,
+                          start: DataFrame | None = None) -> DataFrame:
+    """Resume after a stop: apply update ``update_id`` once to the newest complete version.
+
+    Readers only ever see committed versions, so a write that stopped half-way left an
+    unlogged folder that is ignored. If the newest committed version already records
+    ``update_id`` the update is not applied again; otherwise it is applied to that version
+    (or to ``start`` when nothing is stored) and committed with the id in its settings.
+    """
+    cur = store.ratings.current()
+    if cur is not None and update_id in cur.meta.get("applied", []):
+        return store.ratings.read(cur)
+    stored = store.ratings.read(cur) if cur is not None else start
+    applied = (cur.meta.get("applied", []) if cur is not None else []) + [update_id]
+    return upsert_clicks(store, stored, events, meta={"applied": applied})

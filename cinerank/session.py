@@ -12,6 +12,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Session setting naming a sub-folder for this deployment's state (tests use a fresh one).
+NAMESPACE_CONF = "cinerank.namespace"
+# Version of the on-disk layout of stores and stream state; a change starts fresh state.
+STATE_LAYOUT = "3"
 
 
 def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
@@ -24,6 +28,7 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
 
 
@@ -61,7 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, *parts: str, fresh: bool = False) -> str:
     """A folder under the checkpoint root; ``fresh`` adds a unique suffix for one run."""
-    path = "/".join([checkpoint_root(spark), "cinerank", *parts])
+    namespace = spark.conf.get(NAMESPACE_CONF, None) or f"layout-{STATE_LAYOUT}"
+    path = "/".join([checkpoint_root(spark), "cinerank", namespace, *parts])
     if fresh:
         path = f"{path}-{uuid.uuid4().hex[:12]}"
     return path

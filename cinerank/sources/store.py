@@ -69,23 +69,26 @@ class VersionedTable:
         vs = self.versions()
         return vs[-1] if vs else None
 
+    def latest_before(self, version: int) -> Version | None:
+        """The newest committed version numbered below ``version`` (for replayed batches)."""
+        older = [v for v in self.versions() if v.version < version]
+        return older[-1] if older else None
+
     def read(self, version: Version | None = None) -> DataFrame | None:
         v = version or self.current()
         if v is None:
             return None
         return self.spark.read.parquet(v.path)
 
-    def write(self, df: DataFrame, version: int | None = None, meta: dict | None = None,
-              partition_by: list[str] | None = None) -> Version:
-        """Write ``df`` as a new version, then commit it to the log."""
+    def reserve(self, version: int | None = None) -> tuple[int, str]:
+        """A fresh folder for the next (or the given) version; nothing is visible yet."""
         if version is None:
             cur = self.current()
             version = 0 if cur is None else cur.version + 1
-        path = f"{self.root}/data/v-{version:010d}-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        return version, f"{self.root}/data/v-{version:010d}-{uuid.uuid4().hex[:12]}"
+
+    def commit(self, version: int, path: str, meta: dict | None = None) -> Version:
+        """Make a completely written folder the newest version (one appended log row)."""
         entry = self.spark.createDataFrame(
             [(version, path, json.dumps(meta or {}, sort_keys=True))],
             "version long, path string, meta string",
@@ -93,6 +96,16 @@ class VersionedTable:
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return Version(version, path, meta or {})
 
+    def write(self, df: DataFrame, version: int | None = None, meta: dict | None = None,
+              partition_by: list[str] | None = None) -> Version:
+        """Write ``df`` as a new version, then commit it to the log."""
+        version, path = self.reserve(version)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return self.commit(version, path, meta)
+
 
 def append_once(df: DataFrame, root: str, batch_id: int) -> str:
     """Write ``df`` as the rows of one batch of an append-only table.
