@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import catalog, clicks, feeds, ratings, recommend, scoring, search
-from cinerank.plans import model, updates
+from cinerank.plans import model, refresh, updates
 from cinerank.session import work_dir
 from cinerank.sources.store import VersionedTable
 from cinerank.sources.tables import Tables
@@ -396,3 +396,20 @@ def stream_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_rating_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "stream", dataset_key(data_dir), "hourly")
     return rating_stream.run_hourly_activity(spark, root, click_source(spark, data_dir))
+
+
+# ------------------------------------------------------------------------ refreshes
+
+
+def onboard_and_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return refresh.onboard_and_recommend(
+        spark, rating_store(spark, data_dir, "onboard_and_recommend"), t.accounts, t.ratings,
+        t.rating_events, t.movies)
+
+
+def nightly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return refresh.nightly_refresh(
+        spark, rating_store(spark, data_dir, "nightly_refresh"), t.accounts, t.ratings,
+        t.rating_events, t.rating_forms, t.movies)

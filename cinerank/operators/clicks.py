@@ -349,3 +349,13 @@ SELECT user_id, item_id,
        CASE WHEN took THEN upd_rated_at ELSE old_rated_at END AS rated_at
 FROM merged
 """
+
+STREAM_TOP_RATED_SQL = UPSERT_CTE_SQL + """,
+st AS (SELECT item_id, count(*) AS n_ratings, avg(rating) AS avg_rating
+       FROM after GROUP BY item_id),
+el AS (SELECT s.item_id, m.title, s.n_ratings, s.avg_rating
+       FROM st s JOIN movies m USING (item_id) WHERE s.n_ratings >= 20)
+SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, item_id) AS INTEGER) AS position,
+       item_id, title, avg_rating, n_ratings
+FROM el ORDER BY avg_rating DESC, item_id LIMIT 10
+"""
