@@ -26,6 +26,8 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,6 +156,42 @@ def recommend_users(spark: SparkSession, users: DataFrame, eligible: DataFrame,
     return _blocked_path(uvec, items, seen, k, approx, n_blocks, user_bucket)
 
 
+def _list_rows(col: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(row index, value) pairs of an Arrow list column; null lists have no values."""
+    lens = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False)
+    values = pc.list_flatten(col).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(col)), lens), values
+
+
+def _score_arrow(rb: pa.RecordBatch, blocks: dict, k: int, approx: bool):
+    """Score one Arrow batch of users against the broadcast item blocks, vectorised."""
+    uid = rb.column("user_id").to_numpy(zero_copy_only=False)
+    vec_rows, vec_vals = _list_rows(rb.column("user_vec"))
+    lens = np.bincount(vec_rows, minlength=len(uid))
+    if "seen" in rb.schema.names:
+        seen_rows, seen_ids = _list_rows(rb.column("seen"))
+    else:
+        seen_rows, seen_ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    starts = np.concatenate([[0], np.cumsum(lens)[:-1]]) if len(lens) else lens
+    for n in np.unique(lens):
+        if int(n) not in blocks:
+            continue
+        ids, mat = blocks[int(n)]
+        rows = np.nonzero(lens == n)[0]
+        U = vec_vals[starts[rows][:, None] + np.arange(n)].astype(np.float64)
+        local = np.full(len(uid), -1)
+        local[rows] = np.arange(len(rows))
+        keep = local[seen_rows] >= 0
+        sr, sv = local[seen_rows[keep]], seen_ids[keep]
+        pos = np.minimum(np.searchsorted(ids, sv), len(ids) - 1)
+        hit = ids[pos] == sv
+        r, c, sc, p = block_top_k(U, mat, k, sr[hit], pos[hit], approx=approx)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(uid[rows][r], pa.int64()), pa.array(p.astype(np.int32), pa.int32()),
+             pa.array(ids[c], pa.int64()), pa.array(sc, pa.float64())],
+            names=["user_id", "position", "item_id", "score"])
+
+
 def _broadcast_path(spark, uvec, items, seen, k, approx) -> DataFrame:
     # The item side is bounded by the caller's size check; it is collected once and
     # shipped to every executor as a broadcast variable (grouped by vector length).
@@ -170,13 +208,10 @@ def _broadcast_path(spark, uvec, items, seen, k, approx) -> DataFrame:
 
     def score(batches):
         blk = bc.value
-        for batch in batches:
-            for n, grp in _length_groups(batch).items():
-                if n in blk:
-                    ids, mat = blk[n]
-                    yield _score_users(grp, ids, mat, k, approx)
+        for rb in batches:
+            yield from _score_arrow(rb, blk, k, approx)
 
-    return users.mapInPandas(score, OUT_SCHEMA)
+    return users.mapInArrow(score, OUT_SCHEMA)
 
 
 def _blocked_path(uvec, items, seen, k, approx, n_blocks, user_bucket) -> DataFrame:
