@@ -87,7 +87,7 @@ def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return per_item.join(movies.select("item_id"), "item_id", "left_anti")
 
 
-# DuckDB SQL over the raw tables, shared by the oracles below: current ratings.
+# DuckDB SQL over the raw tables, shared by the statements below: current ratings.
 CURRENT_RATINGS_SQL = """
 WITH current_ratings AS (
   SELECT user_id, item_id, rating, rated_at FROM (

@@ -2,8 +2,8 @@
 
 Candidates are the *eligible* items (in the catalog, at least ``min_ratings`` current
 ratings) that have an item vector. By default items the user already rated are removed;
-``exclude_seen=False`` keeps them (the original service's rule, under which a user's own
-items can be recommended back). Scores are dot products of factor vectors, never
+``exclude_seen=False`` keeps them (the permissive rule, under which a user's own items
+can be recommended back). Scores are dot products of factor vectors, never
 clipped; order is score descending, then item id ascending.
 
 For one user the whole job is a few joins and a bounded top-k. For every account, the
@@ -53,7 +53,7 @@ OUT_SCHEMA = T.StructType([
 
 
 def candidate_items(current: DataFrame, user_id: int) -> DataFrame:
-    """Items rated by anyone other than the user (the original service's rule)."""
+    """Items rated by anyone other than the user (the permissive candidate rule)."""
     return current.where(F.col("user_id") != F.lit(user_id)).select("item_id").distinct()
 
 

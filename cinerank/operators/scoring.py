@@ -32,9 +32,12 @@ def holdout_split(current: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def factor_side(factors: DataFrame, side: str, key: str) -> DataFrame:
-    """The vectors of one side as (key, features); copies of a (side, id) collapse."""
+    """The vectors of one side as (key, features).
+
+    A factor table holds one row per (side, id), so this is a filter and a projection;
+    no shuffle of the (large) user side is needed before it is joined.
+    """
     return (factors.where(F.col("side") == side)
-            .dropDuplicates(["id"])
             .select(F.col("id").alias(key), F.col("features").alias(f"{side}_vec")))
 
 
@@ -137,7 +140,7 @@ def mark_best(tuning: DataFrame) -> DataFrame:
             .select(F.col("rank").cast("int"), "rmse", F.col("n_scored").cast("long"), "is_best"))
 
 
-# DuckDB SQL: the hash split, shared by the oracles below.
+# DuckDB SQL: the hash split, shared by the statements below (used by the tests).
 HOLDOUT_SPLIT_CTE_SQL = CURRENT_RATINGS_SQL + """,
 split AS (
   SELECT user_id, item_id, rating, rated_at,

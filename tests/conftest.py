@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and a DuckDB oracle over the same Parquet.
+"""Shared fixtures: one local Spark session and DuckDB statements over the same Parquet.
 
 The folder holding sf0.001, sf0.01 and sf0.1 comes from the TEST_DATA_DIR environment
 variable (required, no default).
