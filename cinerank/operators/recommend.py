@@ -140,19 +140,23 @@ def recommend_users(spark: SparkSession, users: DataFrame, eligible: DataFrame,
     ``users`` needs a ``user_id`` column (accounts); users without a usable vector get
     no rows. The path is chosen from the measured size of the eligible item vectors.
     """
-    items = item_vectors(eligible, factors).select("item_id", "item_vec")
+    items = item_vectors(eligible, factors).select("item_id", "item_vec").persist()
     uvec = user_vectors(users, factors)
     stats = items.agg(F.count(F.lit(1)).alias("n"),
                       F.max(F.size("item_vec")).alias("r")).collect()[0]
     n_items, rank = int(stats["n"]), int(stats["r"] or 0)
     if n_items == 0:
+        items.unpersist()
         return spark.createDataFrame([], OUT_SCHEMA)
+    if n_items * rank * 8 <= broadcast_bytes:
+        # Proven small: collect once, then build everything else from the local copy.
+        pdf = items.toPandas()
+        items.unpersist()
+        return _broadcast_path(spark, uvec, pdf, current if exclude_seen else None, k, approx)
+    n_blocks = max(1, math.ceil(n_items / item_block))
     seen = None
     if exclude_seen:
         seen = current.select(*PAIR).join(items.select("item_id"), "item_id", "left_semi")
-    if n_items * rank * 8 <= broadcast_bytes:
-        return _broadcast_path(spark, uvec, items, seen, k, approx)
-    n_blocks = max(1, math.ceil(n_items / item_block))
     return _blocked_path(uvec, items, seen, k, approx, n_blocks, user_bucket)
 
 
@@ -192,17 +196,18 @@ def _score_arrow(rb: pa.RecordBatch, blocks: dict, k: int, approx: bool):
             names=["user_id", "position", "item_id", "score"])
 
 
-def _broadcast_path(spark, uvec, items, seen, k, approx) -> DataFrame:
-    # The item side is bounded by the caller's size check; it is collected once and
-    # shipped to every executor as a broadcast variable (grouped by vector length).
-    pdf = items.toPandas()
+def _broadcast_path(spark, uvec, pdf, current, k, approx) -> DataFrame:
+    # The item side is bounded by the caller's size check. It is shipped once to every
+    # executor as a broadcast variable, grouped by vector length and sorted by id.
     blocks = {}
     for n, grp in pdf.groupby(pdf["item_vec"].map(len)):
         grp = grp.sort_values("item_id")
         blocks[int(n)] = (grp["item_id"].to_numpy(dtype=np.int64), _to_matrix(grp["item_vec"]))
     bc = spark.sparkContext.broadcast(blocks)
     users = uvec
-    if seen is not None:
+    if current is not None:
+        ids = spark.createDataFrame(pdf[["item_id"]].astype("int64"), "item_id long")
+        seen = current.select(*PAIR).join(F.broadcast(ids), "item_id", "left_semi")
         lists = seen.groupBy("user_id").agg(F.collect_list("item_id").alias("seen"))
         users = uvec.join(lists, "user_id", "left")
 
@@ -211,7 +216,11 @@ def _broadcast_path(spark, uvec, items, seen, k, approx) -> DataFrame:
         for rb in batches:
             yield from _score_arrow(rb, blk, k, approx)
 
-    return users.mapInArrow(score, OUT_SCHEMA)
+    # Scoring is the heavy step: spread users over all task slots by hash, whatever the
+    # layout of the files they came from.
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return users.repartition(parts, "user_id").mapInArrow(score, OUT_SCHEMA)
 
 
 def _blocked_path(uvec, items, seen, k, approx, n_blocks, user_bucket) -> DataFrame:
