@@ -25,7 +25,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -95,41 +94,6 @@ def recommend_user(user_id: int, eligible: DataFrame, current: DataFrame, factor
 
 
 # ------------------------------------------------------------------ all users, blocked
-def _to_matrix(vecs) -> np.ndarray:
-    return np.asarray([np.asarray(v, dtype=np.float64) for v in vecs], dtype=np.float64)
-
-
-def _score_users(batch: pd.DataFrame, ids: np.ndarray, mat: np.ndarray, k: int,
-                 approx: bool) -> pd.DataFrame:
-    """Score one batch of users (user_id, user_vec, seen) against one item block."""
-    U = _to_matrix(batch["user_vec"])
-    if U.ndim != 2 or U.shape[1] != mat.shape[1]:
-        U = np.zeros((0, mat.shape[1]))
-        batch = batch.iloc[:0]
-    sr, sc = [], []
-    if "seen" in batch.columns:
-        for r, lst in enumerate(batch["seen"]):
-            if lst is None or len(lst) == 0:
-                continue
-            arr = np.asarray(lst, dtype=np.int64)
-            pos = np.searchsorted(ids, arr)
-            pos = np.minimum(pos, len(ids) - 1)
-            hit = pos[ids[pos] == arr] if len(ids) else pos[:0]
-            sr.append(np.full(len(hit), r))
-            sc.append(hit)
-    seen_r = np.concatenate(sr) if sr else None
-    seen_c = np.concatenate(sc) if sc else None
-    rows, cols, scores, pos = block_top_k(U, mat, k, seen_r, seen_c, approx=approx)
-    uid = batch["user_id"].to_numpy(dtype=np.int64)
-    return pd.DataFrame({"user_id": uid[rows], "position": pos.astype(np.int32),
-                         "item_id": ids[cols], "score": scores})
-
-
-def _length_groups(batch: pd.DataFrame) -> dict[int, pd.DataFrame]:
-    lengths = batch["user_vec"].map(len)
-    return {int(n): batch[lengths == n] for n in lengths.unique()}
-
-
 def recommend_users(spark: SparkSession, users: DataFrame, eligible: DataFrame,
                     current: DataFrame, factors: DataFrame, k: int = TOP_K,
                     exclude_seen: bool = True, approx: bool = False,
@@ -150,9 +114,9 @@ def recommend_users(spark: SparkSession, users: DataFrame, eligible: DataFrame,
         return spark.createDataFrame([], OUT_SCHEMA)
     if n_items * rank * 8 <= broadcast_bytes:
         # Proven small: collect once, then build everything else from the local copy.
-        pdf = items.toPandas()
+        table = items.toArrow()
         items.unpersist()
-        return _broadcast_path(spark, uvec, pdf, current if exclude_seen else None, k, approx)
+        return _broadcast_path(spark, uvec, table, current if exclude_seen else None, k, approx)
     n_blocks = max(1, math.ceil(n_items / item_block))
     seen = None
     if exclude_seen:
@@ -160,6 +124,26 @@ def recommend_users(spark: SparkSession, users: DataFrame, eligible: DataFrame,
     return _blocked_path(uvec, items, seen, k, approx, n_blocks, user_bucket)
 
 
+OUT_ARROW = pa.schema([("user_id", pa.int64()), ("position", pa.int32()),
+                       ("item_id", pa.int64()), ("score", pa.float64())])
+
+
+def _item_blocks(items_t: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Item vectors of one Arrow table as {length: (sorted ids, float64 matrix)}."""
+    items_t = items_t.sort_by("item_id")
+    ids = items_t.column("item_id").to_numpy()
+    col = items_t.column("item_vec").combine_chunks()
+    rows, vals = _list_rows(col)
+    lens = np.bincount(rows, minlength=len(ids))
+    starts = np.concatenate([[0], np.cumsum(lens)[:-1]]) if len(lens) else lens
+    blocks = {}
+    for n in np.unique(lens):
+        sel = np.nonzero(lens == n)[0]
+        blocks[int(n)] = (ids[sel].astype(np.int64),
+                          vals[starts[sel][:, None] + np.arange(n)].astype(np.float64))
+    return blocks
+
+
 def _list_rows(col: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(row index, value) pairs of an Arrow list column; null lists have no values."""
     lens = pc.fill_null(pc.list_value_length(col), 0).to_numpy(zero_copy_only=False)
@@ -196,17 +180,14 @@ def _score_arrow(rb: pa.RecordBatch, blocks: dict, k: int, approx: bool):
             names=["user_id", "position", "item_id", "score"])
 
 
-def _broadcast_path(spark, uvec, pdf, current, k, approx) -> DataFrame:
+def _broadcast_path(spark, uvec, table: pa.Table, current, k, approx) -> DataFrame:
     # The item side is bounded by the caller's size check. It is shipped once to every
     # executor as a broadcast variable, grouped by vector length and sorted by id.
-    blocks = {}
-    for n, grp in pdf.groupby(pdf["item_vec"].map(len)):
-        grp = grp.sort_values("item_id")
-        blocks[int(n)] = (grp["item_id"].to_numpy(dtype=np.int64), _to_matrix(grp["item_vec"]))
+    blocks = _item_blocks(table)
     bc = spark.sparkContext.broadcast(blocks)
     users = uvec
     if current is not None:
-        ids = spark.createDataFrame(pdf[["item_id"]].astype("int64"), "item_id long")
+        ids = spark.createDataFrame(table.select(["item_id"]).to_pandas(), "item_id long")
         seen = current.select(*PAIR).join(F.broadcast(ids), "item_id", "left_semi")
         lists = seen.groupBy("user_id").agg(F.collect_list("item_id").alias("seen"))
         users = uvec.join(lists, "user_id", "left")
@@ -240,26 +221,21 @@ def _blocked_path(uvec, items, seen, k, approx, n_blocks, user_bucket) -> DataFr
         users_b = users_b.withColumn("seen", F.lit(None).cast("array<bigint>"))
     items_b = items_b.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
 
-    def score(_key, upd: pd.DataFrame, ipd: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        if len(upd) and len(ipd):
-            for n, igrp in ipd.groupby(ipd["item_vec"].map(len)):
-                igrp = igrp.sort_values("item_id")
-                ids = igrp["item_id"].to_numpy(dtype=np.int64)
-                mat = _to_matrix(igrp["item_vec"])
-                for m, ugrp in _length_groups(upd).items():
-                    if m == n:
-                        parts.append(_score_users(ugrp, ids, mat, k, approx))
-        if not parts:
-            return pd.DataFrame({c.name: pd.Series(dtype=d) for c, d in
-                                 zip(OUT_SCHEMA.fields, ["int64", "int32", "int64", "float64"])})
-        return pd.concat(parts, ignore_index=True)
+    def score(users_t: pa.Table, items_t: pa.Table) -> pa.Table:
+        out = []
+        if users_t.num_rows and items_t.num_rows:
+            blocks = _item_blocks(items_t)
+            for rb in users_t.select(["user_id", "user_vec", "seen"]).to_batches():
+                out.extend(_score_arrow(rb, blocks, k, approx))
+        if not out:
+            return OUT_ARROW.empty_table()
+        return pa.Table.from_batches(out, schema=OUT_ARROW)
 
     per_block = (users_b.select("block", "bucket", "user_id", "user_vec", "seen")
                  .groupBy("block", "bucket")
                  .cogroup(items_b.select("block", "bucket", "item_id", "item_vec")
                           .groupBy("block", "bucket"))
-                 .applyInPandas(score, OUT_SCHEMA))
+                 .applyInArrow(score, OUT_SCHEMA))
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     return (per_block.withColumn("position", F.row_number().over(w).cast("int"))
             .where(F.col("position") <= k)

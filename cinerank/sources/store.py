@@ -65,14 +65,25 @@ class VersionedTable:
             latest[r["version"]] = Version(r["version"], r["path"], json.loads(r["meta"] or "{}"))
         return [latest[v] for v in sorted(latest)]
 
+    def _newest(self, below: int | None = None) -> Version | None:
+        """The newest commit (optionally numbered below ``below``), found by Spark."""
+        log = self._log()
+        if log is None:
+            return None
+        if below is not None:
+            log = log.where(F.col("version") < below)
+        rows = log.orderBy(F.col("version").desc(), F.col("committed_at").desc()).limit(1).collect()
+        if not rows:
+            return None
+        r = rows[0]
+        return Version(r["version"], r["path"], json.loads(r["meta"] or "{}"))
+
     def current(self) -> Version | None:
-        vs = self.versions()
-        return vs[-1] if vs else None
+        return self._newest()
 
     def latest_before(self, version: int) -> Version | None:
         """The newest committed version numbered below ``version`` (for replayed batches)."""
-        older = [v for v in self.versions() if v.version < version]
-        return older[-1] if older else None
+        return self._newest(below=version)
 
     def read(self, version: Version | None = None) -> DataFrame | None:
         v = version or self.current()
