@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cinerank.functions.parse import is_blank, parse_id, parse_score, seconds_between, utc_date
 from cinerank.operators.catalog import rank_top_k
 from cinerank.operators.ratings import CURRENT_RATINGS_SQL, PAIR
+from cinerank.operators.scoring import dot_sql
 
 CLICK_COLUMNS = ["event_id", "user_ref", "item_id", "score", "sent_at", "received_at"]
 
@@ -359,3 +360,28 @@ SELECT CAST(row_number() OVER (ORDER BY avg_rating DESC, item_id) AS INTEGER) AS
        item_id, title, avg_rating, n_ratings
 FROM el ORDER BY avg_rating DESC, item_id LIMIT 10
 """
+
+RECOMMEND_TOUCHED_USERS_SQL = UPSERT_CTE_SQL + """,
+touched AS (
+  SELECT DISTINCT user_id FROM after
+  WHERE took AND (old_rating IS NULL OR old_rating IS DISTINCT FROM rating
+                  OR old_rated_at IS DISTINCT FROM rated_at)),
+st AS (SELECT item_id, count(*) AS n FROM after GROUP BY item_id),
+cand AS (
+  SELECT s.item_id, f.features AS ivec
+  FROM st s JOIN movies m USING (item_id)
+       JOIN (SELECT DISTINCT id, features FROM factors WHERE side = 'item') f ON f.id = s.item_id
+  WHERE s.n >= 20),
+served AS (
+  SELECT t.user_id, f.features AS uvec FROM touched t
+  JOIN (SELECT DISTINCT id, features FROM factors WHERE side = 'user') f ON f.id = t.user_id),
+scored AS (
+  SELECT s.user_id, c.item_id, """ + dot_sql("s.uvec", "c.ivec", 8) + """ AS score
+  FROM served s, cand c
+  WHERE NOT EXISTS (SELECT 1 FROM after a WHERE a.user_id = s.user_id AND a.item_id = c.item_id))
+SELECT user_id, CAST(position AS INTEGER) AS position, item_id, score FROM (
+  SELECT user_id, item_id, score,
+         row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS position
+  FROM scored WHERE score IS NOT NULL) t
+WHERE position <= 10
+"""

@@ -65,6 +65,7 @@ UPDATE_CASES = [
     (jobs.rating_form_unpivot_job, clicks.RATING_FORM_UNPIVOT_SQL),
     (jobs.form_ratings_upsert_job, clicks.FORM_RATINGS_UPSERT_SQL),
     (jobs.title_search_job, search.TITLE_SEARCH_SQL),
+    (jobs.recommend_touched_users_job, clicks.RECOMMEND_TOUCHED_USERS_SQL),
 ]
 
 
