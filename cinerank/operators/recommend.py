@@ -7,17 +7,16 @@ can be recommended back). Scores are dot products of factor vectors, never
 clipped; order is score descending, then item id ascending.
 
 For one user the whole job is a few joins and a bounded top-k. For every account, the
-scoring runs in ``operators.topk`` over blocks:
+scoring runs in ``operators.topk`` inside ``mapInArrow`` tasks:
 
-* Eligible item vectors whose size is proven below ``broadcast_bytes`` are broadcast once
-  and each task scores its users against them (``mapInPandas``): no shuffle of items.
-* Beyond that bound, items are cut into hash blocks and users into hash buckets; each
-  (item block, user bucket) cogroup is scored in a task and yields its k best per user,
-  and a windowed top-k per user merges the blocks. Both sides of each group are
-  bounded by the block sizes, whatever the catalog and user counts.
+* Eligible item vectors whose size is proven below ``broadcast_bytes`` are collected
+  once, broadcast to every executor, and each task scores its share of the users
+  against them: no shuffle of items, no replication of users.
+* Beyond that bound, items are cut into hash blocks, each measured to be below the
+  bound, and scored in one pass per block the same way; a windowed top-k per user
+  merges the passes' k best.
 
-A user's rated items travel as a list per user (or per user and item block), which is
-bounded by the number of eligible items in the block.
+A user's rated items travel as a list per user and block, bounded by the block size.
 """
 
 from __future__ import annotations
@@ -36,12 +35,10 @@ from cinerank.operators.catalog import ITEM_STATS_CTE_SQL, TOP_K, rank_top_k
 from cinerank.operators.ratings import PAIR
 from cinerank.operators.scoring import dot_sql, factor_side
 from cinerank.operators.topk import block_top_k
+from cinerank.session import checkpoint_root
 
-# Largest item-vector payload broadcast to every task (bytes of float64 values).
-BROADCAST_BYTES = 256 * 1024 * 1024
-# Target number of items per block and users per bucket on the blocked path.
-ITEM_BLOCK = 50_000
-USER_BUCKET = 20_000
+# Largest block of item vectors (bytes of float64 values) broadcast to every executor.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 OUT_SCHEMA = T.StructType([
     T.StructField("user_id", T.LongType()),
@@ -97,31 +94,29 @@ def recommend_user(user_id: int, eligible: DataFrame, current: DataFrame, factor
 def recommend_users(spark: SparkSession, users: DataFrame, eligible: DataFrame,
                     current: DataFrame, factors: DataFrame, k: int = TOP_K,
                     exclude_seen: bool = True, approx: bool = False,
-                    broadcast_bytes: int = BROADCAST_BYTES, item_block: int = ITEM_BLOCK,
-                    user_bucket: int = USER_BUCKET) -> DataFrame:
+                    broadcast_bytes: int = BROADCAST_BYTES,
+                    item_block: int | None = None) -> DataFrame:
     """(user_id, position, item_id, score): top-k eligible items for every user.
 
     ``users`` needs a ``user_id`` column (accounts); users without a usable vector get
-    no rows. The path is chosen from the measured size of the eligible item vectors.
+    no rows. Item vectors are scored in blocks of at most ``item_block`` items (by
+    default as many as fit in ``broadcast_bytes``); each block is measured before it is
+    collected and broadcast, so no unbounded data passes through the driver.
     """
     items = item_vectors(eligible, factors).select("item_id", "item_vec").persist()
     uvec = user_vectors(users, factors)
     stats = items.agg(F.count(F.lit(1)).alias("n"),
                       F.max(F.size("item_vec")).alias("r")).collect()[0]
-    n_items, rank = int(stats["n"]), int(stats["r"] or 0)
+    n_items, rank = int(stats["n"]), max(1, int(stats["r"] or 0))
     if n_items == 0:
         items.unpersist()
         return spark.createDataFrame([], OUT_SCHEMA)
-    if n_items * rank * 8 <= broadcast_bytes:
-        # Proven small: collect once, then build everything else from the local copy.
+    cap = item_block or max(1, broadcast_bytes // (rank * 8))
+    if n_items <= cap:
         table = items.toArrow()
         items.unpersist()
-        return _broadcast_path(spark, uvec, table, current if exclude_seen else None, k, approx)
-    n_blocks = max(1, math.ceil(n_items / item_block))
-    seen = None
-    if exclude_seen:
-        seen = current.select(*PAIR).join(items.select("item_id"), "item_id", "left_semi")
-    return _blocked_path(uvec, items, seen, k, approx, n_blocks, user_bucket)
+        return _score_pass(spark, uvec, table, current if exclude_seen else None, k, approx)
+    return _multi_pass(spark, uvec, items, current if exclude_seen else None, k, approx, cap)
 
 
 OUT_ARROW = pa.schema([("user_id", pa.int64()), ("position", pa.int32()),
@@ -180,17 +175,23 @@ def _score_arrow(rb: pa.RecordBatch, blocks: dict, k: int, approx: bool):
             names=["user_id", "position", "item_id", "score"])
 
 
-def _broadcast_path(spark, uvec, table: pa.Table, current, k, approx) -> DataFrame:
-    # The item side is bounded by the caller's size check. It is shipped once to every
-    # executor as a broadcast variable, grouped by vector length and sorted by id.
+def _score_pass(spark: SparkSession, users: DataFrame, table: pa.Table,
+                current: DataFrame | None, k: int, approx: bool,
+                seen_lists: DataFrame | None = None) -> DataFrame:
+    """Score every user against one collected, size-checked block of item vectors.
+
+    The block is shipped once to every executor as a broadcast variable. The users'
+    rated items among the block's ids arrive as one list per user (at most the block's
+    size), joined on the user id.
+    """
     blocks = _item_blocks(table)
     bc = spark.sparkContext.broadcast(blocks)
-    users = uvec
-    if current is not None:
+    if seen_lists is None and current is not None:
         ids = spark.createDataFrame(table.select(["item_id"]).to_pandas(), "item_id long")
         seen = current.select(*PAIR).join(F.broadcast(ids), "item_id", "left_semi")
-        lists = seen.groupBy("user_id").agg(F.collect_list("item_id").alias("seen"))
-        users = uvec.join(lists, "user_id", "left")
+        seen_lists = seen.groupBy("user_id").agg(F.collect_list("item_id").alias("seen"))
+    if seen_lists is not None:
+        users = users.join(seen_lists.select("user_id", "seen"), "user_id", "left")
 
     def score(batches):
         blk = bc.value
@@ -199,45 +200,52 @@ def _broadcast_path(spark, uvec, table: pa.Table, current, k, approx) -> DataFra
 
     # Scoring is the heavy step: spread users over all task slots by hash, whatever the
     # layout of the files they came from.
-    parts = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return users.repartition(parts, "user_id").mapInArrow(score, OUT_SCHEMA)
+    return users.repartition(_task_slots(spark), "user_id").mapInArrow(score, OUT_SCHEMA)
+
 
+def _task_slots(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-def _blocked_path(uvec, items, seen, k, approx, n_blocks, user_bucket) -> DataFrame:
-    block = F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)).cast("int")
+
+def _multi_pass(spark: SparkSession, uvec: DataFrame, items: DataFrame,
+                current: DataFrame | None, k: int, approx: bool, cap: int) -> DataFrame:
+    """Items too many for one broadcast: one scoring pass per hash block of items.
+
+    Each block is counted before it is collected, and split further if it exceeds the
+    cap. Users are scored in every pass; their joined vectors come from one shuffle that
+    all passes reuse. The passes' k best per user are merged by a per-user window.
+    """
+    n_blocks = max(2, math.ceil(2 * items.count() / cap))
+    while True:
+        block = F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)).cast("int")
+        sizes = items.groupBy(block.alias("block")).count().collect()
+        if max(r["count"] for r in sizes) <= cap:
+            break
+        n_blocks *= 2
     items_b = items.withColumn("block", block)
-    n_users = uvec.count()
-    n_buckets = max(1, math.ceil(n_users / user_bucket))
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(n_buckets)).cast("int")
-    # Every user meets every item block; every item block meets every user bucket.
-    users_b = (uvec.withColumn("bucket", bucket)
-               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    if seen is not None:
-        lists = (seen.withColumn("block", block).groupBy("user_id", "block")
-                 .agg(F.collect_list("item_id").alias("seen")))
-        users_b = users_b.join(lists, ["user_id", "block"], "left")
-    else:
-        users_b = users_b.withColumn("seen", F.lit(None).cast("array<bigint>"))
-    items_b = items_b.withColumn("bucket", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
-
-    def score(users_t: pa.Table, items_t: pa.Table) -> pa.Table:
-        out = []
-        if users_t.num_rows and items_t.num_rows:
-            blocks = _item_blocks(items_t)
-            for rb in users_t.select(["user_id", "user_vec", "seen"]).to_batches():
-                out.extend(_score_arrow(rb, blocks, k, approx))
-        if not out:
-            return OUT_ARROW.empty_table()
-        return pa.Table.from_batches(out, schema=OUT_ARROW)
-
-    per_block = (users_b.select("block", "bucket", "user_id", "user_vec", "seen")
-                 .groupBy("block", "bucket")
-                 .cogroup(items_b.select("block", "bucket", "item_id", "item_vec")
-                          .groupBy("block", "bucket"))
-                 .applyInArrow(score, OUT_SCHEMA))
+    # Every pass reads the users and their rated items: compute both once and cut the
+    # lineage into the shared checkpoint folder, so a lost executor costs one pass at most.
+    checkpoint_root(spark)
+    uvec = uvec.repartition(_task_slots(spark), "user_id").checkpoint()
+    seen_b = None
+    if current is not None:
+        seen_b = (current.select(*PAIR)
+                  .join(items_b.select("item_id", "block"), "item_id", "left_semi")
+                  .withColumn("block", block)
+                  .groupBy("user_id", "block").agg(F.collect_list("item_id").alias("seen"))
+                  .checkpoint())
+    passes = []
+    for b in sorted(r["block"] for r in sizes):
+        table = items_b.where(F.col("block") == b).select("item_id", "item_vec").toArrow()
+        lists = None if seen_b is None else seen_b.where(F.col("block") == b)
+        passes.append(_score_pass(spark, uvec, table, None, k, approx, seen_lists=lists))
+    items.unpersist()
+    merged = passes[0]
+    for p in passes[1:]:
+        merged = merged.unionByName(p)
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
-    return (per_block.withColumn("position", F.row_number().over(w).cast("int"))
+    return (merged.withColumn("position", F.row_number().over(w).cast("int"))
             .where(F.col("position") <= k)
             .select("user_id", "position", "item_id", "score"))
 

@@ -51,7 +51,7 @@ def test_hand_computed_top_rated_and_recommendations(spark):
 def test_all_users_matches_single_user_and_both_paths(spark):
     movies, current, factors, elig = _small(spark)
     users = spark.createDataFrame([(1,), (2,), (3,), (7,)], "user_id long")
-    for kw in ({}, {"broadcast_bytes": 0, "item_block": 2, "user_bucket": 1}):
+    for kw in ({}, {"broadcast_bytes": 0, "item_block": 2}):
         recs = recommend.recommend_users(spark, users, elig, current, factors, **kw)
         rows = sorted((r.user_id, r.position, r.item_id, r.score) for r in recs.collect())
         assert rows == [(1, 1, 3, 4.0)]
@@ -68,7 +68,7 @@ def test_blocked_path_equals_broadcast_path(spark, sf001):
     elig, current = jobs.eligible(spark, sf001), jobs.current(spark, sf001)
     one = recommend.recommend_users(spark, t.accounts, elig, current, t.factors)
     many = recommend.recommend_users(spark, t.accounts, elig, current, t.factors,
-                                     broadcast_bytes=0, item_block=17, user_bucket=700)
+                                     broadcast_bytes=0, item_block=17)
     a = sorted(tuple(r) for r in one.collect())
     b = sorted(tuple(r) for r in many.select(*one.columns).collect())
     assert len(a) > 0 and a == b
