@@ -43,22 +43,31 @@ def read_click_stream(spark: SparkSession, path: str, base_path: str | None = No
     return reader.parquet(path)
 
 
+# Largest number of event ids of one batch that is broadcast against the seen-id log.
+BROADCAST_IDS = 5_000_000
+
+
 def first_copies(batch: DataFrame, seen_log: str, batch_id: int) -> DataFrame:
     """The batch's events not seen in earlier batches, each as its first received copy.
 
     Event ids of every batch are appended to ``seen_log`` (one partition per batch), so
-    a replayed batch is compared only with the batches before it. The small side of the
-    anti join is the batch; the log is scanned, never shuffled or rewritten.
+    a replayed batch is compared only with the batches before it. The log only grows,
+    so it is never shuffled: the batch's ids (counted first) are broadcast and the log
+    is scanned for them, and only the few repeats found are joined back.
     """
     spark = batch.sparkSession
     firsts = clicks.event_dedup(batch)
+    ids = batch.select("event_id").distinct()
     try:
         earlier = (spark.read.parquet(seen_log).where(F.col("batch_id") < batch_id)
                    .select("event_id"))
-        firsts = firsts.join(earlier, "event_id", "left_anti")
     except AnalysisException:
-        pass
-    append_once(batch.select("event_id").distinct(), seen_log, batch_id)
+        earlier = None
+    if earlier is not None:
+        probe = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+        repeats = earlier.join(probe, "event_id", "left_semi").distinct()
+        firsts = firsts.join(repeats, "event_id", "left_anti")
+    append_once(ids, seen_log, batch_id)
     return firsts
 
 
