@@ -133,3 +133,33 @@ def test_rmse_of_hand_factors(spark):
     r = scoring.holdout_rmse(split, factors).collect()[0]
     assert (r.n_test, r.n_scored) == (11, 7)
     assert math.isclose(r.rmse, math.sqrt(3.25 / 7), rel_tol=1e-12)
+
+
+def test_approximate_median_is_a_value_near_the_middle(spark, sf001):
+    from cinerank import jobs
+    cur = jobs.current(spark, sf001)
+    values: dict[int, list] = {}
+    for r in cur.select("item_id", "rating").collect():
+        values.setdefault(r.item_id, []).append(r.rating)
+    got = ratings.approx_item_stats(cur).collect()
+    assert len(got) == len(values)
+    for r in got:
+        vs = sorted(values[r.item_id])
+        n = len(vs)
+        assert r.n_ratings == n
+        positions = [i + 1 for i, v in enumerate(vs) if v == r.median_rating]
+        assert positions and min(abs(p - n / 2) for p in positions) <= 0.01 * n + 1
+
+
+def test_popular_items_counts_each_event_once(spark, sf001):
+    from cinerank import jobs
+    events = jobs.Tables(spark, sf001).rating_events
+    valid = clicks.valid_clicks(events)
+    truth: dict[int, int] = {}
+    for r in valid.select("item_id").collect():
+        truth[r.item_id] = truth.get(r.item_id, 0) + 1
+    got = clicks.popular_items(valid).orderBy("position").collect()
+    tenth = sorted(truth.values(), reverse=True)[min(9, len(truth) - 1)]
+    assert [r.position for r in got] == list(range(1, len(got) + 1))
+    for r in got:
+        assert r.n_clicks == truth[r.item_id] and truth[r.item_id] >= tenth
