@@ -66,9 +66,14 @@ def current_or(store: RatingStore, fallback: DataFrame) -> DataFrame:
 def upsert_clicks(store: RatingStore, stored: DataFrame, events: DataFrame,
                   meta: dict | None = None) -> DataFrame:
     """Apply every valid click (one per event id) and write the ratings as a new version."""
-    store.quarantine("clicks").write(clicks.rejected_clicks(events), meta=meta)
-    winners = clicks.click_winners(clicks.valid_clicks(events))
+    # Both outputs start from the same first copies of the events: compute them once.
+    checked = clicks.with_validation(clicks.event_dedup(events)).persist()
+    rejected = (checked.where(F.col("reject_reason").isNotNull())
+                .select("event_id", "user_ref", "item_id", "score", "sent_at", "reject_reason"))
+    store.quarantine("clicks").write(rejected, meta=meta)
+    winners = clicks.click_winners(checked.where(F.col("reject_reason").isNull()))
     v = store.ratings.write(clicks.apply_updates(stored, winners), meta=meta)
+    checked.unpersist()
     return store.ratings.read(v)
 
 
