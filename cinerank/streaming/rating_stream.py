@@ -194,12 +194,12 @@ def run_rating_stream(state: ClickStreamState, start_ratings: DataFrame, source:
 def run_hourly_activity(spark: SparkSession, root: str, source: DataFrame) -> DataFrame:
     """Valid clicks per hour of sending time, every late click counted, retries once.
 
-    Each batch keeps the first copy of every new event id and adds its valid clicks to an
-    (hour, user) table of counts and sums, versioned by batch id; the hourly report is
-    aggregated from that table, so distinct users per hour stay exact however late a
-    click arrives.
+    Each batch keeps the first copy of every new event id and appends its valid clicks,
+    summed per (hour, user), as the batch's own partition: a batch costs what it holds,
+    and a replayed batch replaces only its partition. The report adds the partitions up,
+    so distinct users per hour stay exact however late a click arrives.
     """
-    table = VersionedTable(spark, f"{root}/hour_user")
+    partials = f"{root}/hour_user"
 
     def batch(df: DataFrame, batch_id: int) -> None:
         fresh = first_copies(df, f"{root}/seen_events", batch_id)
@@ -207,20 +207,19 @@ def run_hourly_activity(spark: SparkSession, root: str, source: DataFrame) -> Da
         part = (valid.groupBy(F.window("sent_at", "1 hour").start.alias("window_start"),
                               "user_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
-        v = table.latest_before(batch_id)
-        if v is not None:
-            part = (table.read(v).unionByName(part).groupBy("window_start", "user_id")
-                    .agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
-        table.write(part, version=batch_id)
+        append_once(part, partials, batch_id)
 
     (source.writeStream.foreachBatch(batch)
      .option("checkpointLocation", f"{root}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
-    hu = table.read()
-    if hu is None:
+    try:
+        hu = spark.read.parquet(partials)
+    except AnalysisException:
         return spark.createDataFrame(
             [], "window_start timestamp, n_clicks bigint, n_users bigint, avg_rating double")
-    return (hu.groupBy("window_start")
+    per_user = hu.groupBy("window_start", "user_id").agg(F.sum("n").alias("n"),
+                                                          F.sum("s").alias("s"))
+    return (per_user.groupBy("window_start")
             .agg(F.sum("n").alias("n_clicks"), F.count(F.lit(1)).alias("n_users"),
                  (F.sum("s") / F.sum("n")).alias("avg_rating")))
 

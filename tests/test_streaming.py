@@ -68,3 +68,18 @@ def test_replayed_batch_writes_the_same_versions(spark, sf0001):
     state.apply_batch(ev, 0)          # the same batch again, as after a failure
     assert _rows(state.current_ratings()) == first
     assert _rows(state.current_ratings()) == _rows(jobs.upserted(spark, sf0001))
+
+
+def test_hourly_report_and_rejects_over_batches_and_restart(spark, odd):
+    from tests.conftest import assert_matches_sql
+    folder = _split_events(spark, odd, 4)
+    root = work_dir(spark, "t-hourly", fresh=True)
+    rating_stream.run_hourly_activity(spark, root, _source(spark, folder, "batch-00[12]"))
+    hourly = rating_stream.run_hourly_activity(spark, root, _source(spark, folder))
+    assert_matches_sql(hourly, clicks.HOURLY_RATING_ACTIVITY_SQL, odd)
+    root = work_dir(spark, "t-rejects", fresh=True)
+    rating_stream.run_reject_quarantine(spark, root, _source(spark, folder, "batch-001"))
+    rejects = rating_stream.run_reject_quarantine(spark, root, _source(spark, folder))
+    assert_matches_sql(rejects.select("event_id", "user_ref", "item_id", "score", "sent_at",
+                                      "reject_reason"),
+                       clicks.STREAM_REJECTS_SQL, odd)
