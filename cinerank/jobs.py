@@ -231,7 +231,7 @@ def home_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def onboarding_slate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     top = catalog.top_rated(stats(spark, data_dir), t.movies)
-    return feeds.onboarding_slate(t.accounts, current(spark, data_dir), top)
+    return feeds.onboarding_slate(t.accounts, ratings.valid_ratings(t.ratings), top)
 
 
 # ----------------------------------------------------------------- rating updates

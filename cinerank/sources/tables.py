@@ -79,6 +79,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def clicks_from_posts(spark: SparkSession, posts: list[tuple]) -> DataFrame:
+    """A click relation from posted rows (event_id, user_ref, item_id, score, sent_at,
+    received_at), typed like ``rating_events`` so the same jobs can apply them."""
+    return spark.createDataFrame(posts, RATING_EVENTS)
+
+
 class Tables:
     """Lazy access to the tables of one folder: ``Tables(spark, d).ratings``."""
 
