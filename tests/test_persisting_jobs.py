@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cinerank import jobs
 from cinerank.operators import catalog, clicks, ratings
+from cinerank.plans import model as model_plan
 from cinerank.plans import refresh, updates
 from cinerank.session import work_dir
 from cinerank.sources.tables import Tables, clicks_from_posts
@@ -84,3 +85,36 @@ def test_nightly_rerun_reuses_finished_steps(spark, sf0001):
     assert recs.groupBy("user_id").count().where("count > 10").count() == 0
     assert clicks.rejected_clicks(t.rating_events).count() == \
         store.quarantine("clicks").read().count()
+
+
+def test_onboarding_recommends_only_new_clickers_unseen_eligible_items(spark, sf001):
+    t = Tables(spark, sf001)
+    store = _store(spark, "t-onboard")
+    recs = refresh.onboard_and_recommend(spark, store, t.accounts, t.ratings,
+                                         t.rating_events, t.movies)
+    before = ratings.current_ratings(t.ratings)
+    after = store.ratings.read()
+    new = (t.accounts.select("user_id")
+           .join(before.select("user_id"), "user_id", "left_anti"))
+    clicked = clicks.valid_clicks(t.rating_events).select("user_id").distinct()
+    allowed = {r.user_id for r in new.join(clicked, "user_id", "left_semi").collect()}
+    got = recs.collect()
+    assert got and {r.user_id for r in got} <= allowed
+    elig = {r.item_id for r in catalog.eligible_items(ratings.item_stats(after),
+                                                      t.movies).collect()}
+    assert {r.item_id for r in got} <= elig
+    assert recs.join(after, ["user_id", "item_id"]).count() == 0
+    fac, _ = model_plan.load_current(store.table("models"))
+    vec = {(r.side, r.id): r.features for r in fac.collect()}
+    for r in got:
+        u, i = vec[("user", r.user_id)], vec[("item", r.item_id)]
+        exact = 0.0
+        for a, b in zip(u, i):
+            exact = exact + float(a) * float(b)
+        assert r.score == exact
+    per_user = {}
+    for r in got:
+        per_user.setdefault(r.user_id, []).append((r.position, -r.score, r.item_id))
+    for rows in per_user.values():
+        assert [p for p, _, _ in sorted(rows)] == list(range(1, len(rows) + 1))
+        assert sorted(rows) == sorted(rows, key=lambda x: (x[1], x[2]))
