@@ -94,7 +94,9 @@ class ClickStreamState:
         """Write the start ratings and their statistics once (a no-op on restart)."""
         base = self.table("base")
         if base.current() is None:
-            base.write(start_ratings.select(*PAIR, "rating", "rated_at"))
+            base.write(start_ratings.select(*PAIR, "rating", "rated_at")
+                       .withColumn("bucket", _bucket()).repartition("bucket"),
+                       partition_by=["bucket"])
         stats = self.table("stats")
         if stats.current() is None:
             start = self.base()
@@ -102,8 +104,12 @@ class ClickStreamState:
                 F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")),
                 version=-1)
 
-    def base(self) -> DataFrame:
-        return self.table("base").read()
+    def base(self, buckets: list[int] | None = None) -> DataFrame:
+        """The start ratings; with ``buckets``, only those user buckets are read."""
+        df = self.table("base").read()
+        if buckets is not None:
+            df = df.where(F.col("bucket").isin(buckets))
+        return df.drop("bucket")
 
     def _before(self, name: str, batch_id: int) -> DataFrame | None:
         t = self.table(name)
@@ -130,7 +136,11 @@ class ClickStreamState:
                    .where(F.col("p_r").isNull() | ~F.col("p_r").eqNullSafe(F.col("rating"))
                           | ~F.col("p_t").eqNullSafe(F.col("rated_at")))
                    .select(*PAIR, "rating", "rated_at"))
-        base_rows = self.base().join(changed.select(*PAIR), PAIR, "left_semi")
+        # Only the user buckets this batch changed are read from the base snapshot (at
+        # most BASE_BUCKETS ids, so the list is bounded); the rest is pruned at the scan.
+        touched = [r["bucket"] for r in
+                   changed.select(_bucket().alias("bucket")).distinct().collect()]
+        base_rows = self.base(touched).join(changed.select(*PAIR), PAIR, "left_semi")
         old_prev = prev.join(changed.select(*PAIR), PAIR, "left_semi")
         old = clicks.apply_updates(base_rows, old_prev)
         new = clicks.apply_updates(base_rows, changed)
@@ -169,6 +179,14 @@ class ClickStreamState:
         return self.spark.read.parquet(self.rejects_path).drop("batch_id")
 
 
+# Number of user hash buckets the base snapshot is partitioned by.
+BASE_BUCKETS = 256
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("user_id"), F.lit(BASE_BUCKETS)).cast("int")
+
+
 def _with_mean(stats: DataFrame) -> DataFrame:
     return stats.select("item_id", "n_ratings",
                         (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"))
