@@ -24,14 +24,17 @@ from cinerank.streaming import rating_stream
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings: valid rows only, the latest per (user, movie)."""
     return ratings.current_ratings(Tables(spark, data_dir).ratings)
 
 
 def stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and mean of the current ratings of every movie."""
     return ratings.item_stats(current(spark, data_dir))
 
 
 def split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings with the seeded 80/20 hash split."""
     return scoring.holdout_split(current(spark, data_dir))
 
 
@@ -39,38 +42,47 @@ def split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-movie count and mean of current ratings; feeds every list and filter."""
     return stats(spark, data_dir)
 
 
 def user_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user activity: count, mean and first/last rating time."""
     return ratings.user_stats(current(spark, data_dir))
 
 
 def approx_item_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-movie count with a sketch-based median, cheap over the whole history."""
     return ratings.approx_item_stats(current(spark, data_dir))
 
 
 def eligible_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog movies with at least twenty current ratings: the recommendable set."""
     return catalog.eligible_items(stats(spark, data_dir), Tables(spark, data_dir).movies)
 
 
 def top_rated_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten eligible movies with the best mean rating (the home page list)."""
     return catalog.top_rated(stats(spark, data_dir), Tables(spark, data_dir).movies)
 
 
 def top_rated_by_genre_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-rated list within each genre."""
     return catalog.top_rated_by_genre(stats(spark, data_dir), Tables(spark, data_dir).movies)
 
 
 def duplicate_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles listed under several ids, so that no job keys on a title."""
     return catalog.duplicate_titles(Tables(spark, data_dir).movies)
 
 
 def duplicate_rating_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(user, movie) pairs the raw history rates more than once."""
     return ratings.duplicate_rating_pairs(Tables(spark, data_dir).ratings)
 
 
 def orphan_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movie ids the ratings use but the catalog lacks, with rows and users."""
     t = Tables(spark, data_dir)
     return ratings.orphan_ratings(t.ratings, t.movies)
 
@@ -79,15 +91,18 @@ def orphan_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_search_job(spark: SparkSession, data_dir: str, term: str = "") -> DataFrame:
+    """Catalog rows whose title contains ``term`` literally, ignoring case."""
     return search.title_search(Tables(spark, data_dir).movies, term)
 
 
 def title_search_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct search-log term answered against the catalog at once."""
     t = Tables(spark, data_dir)
     return search.title_search_batch(search.search_terms(t.searches), t.movies)
 
 
 def zero_result_searches_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms that found no movie, with how often they were searched."""
     t = Tables(spark, data_dir)
     return search.zero_result_searches(t.searches, t.movies)
 
@@ -96,31 +111,38 @@ def zero_result_searches_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every posted click typed and marked valid or rejected with a reason."""
     return clicks.rating_validation(Tables(spark, data_dir).rating_events)
 
 
 def event_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retried clicks collapsed to the first received copy of each event id."""
     return clicks.event_dedup(Tables(spark, data_dir).rating_events)
 
 
 def rating_form_unpivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-slot forms turned into one validated rating row per filled slot."""
     return clicks.rating_form_unpivot(Tables(spark, data_dir).rating_forms)
 
 
 def event_lateness_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day: clicks, late clicks and the largest delay."""
     return clicks.event_lateness(Tables(spark, data_dir).rating_events)
 
 
 def approx_popular_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies with the most valid clicks."""
     return clicks.popular_items(clicks.valid_clicks(Tables(spark, data_dir).rating_events))
 
 
 def stale_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid clicks that lost to a newer stored rating (late arrivals)."""
     t = Tables(spark, data_dir)
     return clicks.stale_clicks(current(spark, data_dir), clicks.valid_clicks(t.rating_events))
 
 
 def rating_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert and update records a click batch produces, old and new values."""
     t = Tables(spark, data_dir)
     winners = clicks.click_winners(clicks.valid_clicks(t.rating_events))
     return clicks.change_log(current(spark, data_dir), winners)
@@ -130,23 +152,28 @@ def rating_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seeded hash split of the current ratings (is_train per pair)."""
     return split(spark, data_dir)
 
 
 def score_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the hold-out pairs under the factor model in service."""
     test = split(spark, data_dir).where(~F.col("is_train"))
     return scoring.score_pairs(test, Tables(spark, data_dir).factors)
 
 
 def holdout_rmse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE of the model in service, with how many pairs were scored."""
     return scoring.holdout_rmse(split(spark, data_dir), Tables(spark, data_dir).factors)
 
 
 def mean_baseline_rmse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE of predicting the training mean: the floor to beat."""
     return scoring.mean_baseline_rmse(split(spark, data_dir))
 
 
 def rmse_by_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out RMSE by how many training ratings each user has."""
     return scoring.rmse_by_activity(split(spark, data_dir), Tables(spark, data_dir).factors)
 
 
@@ -159,6 +186,7 @@ def dataset_key(data_dir: str) -> str:
 
 
 def store(spark: SparkSession, data_dir: str, name: str) -> VersionedTable:
+    """The versioned table ``name`` kept for this input folder."""
     return VersionedTable(spark, work_dir(spark, "store", dataset_key(data_dir), name))
 
 
@@ -173,29 +201,35 @@ def publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame,
 
 
 def candidate_items_job(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFrame:
+    """Movies rated by anyone other than the user (the permissive rule)."""
     return recommend.candidate_items(current(spark, data_dir), user_id)
 
 
 def eligible(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible movies with title, count and mean."""
     return catalog.eligible_items(stats(spark, data_dir), Tables(spark, data_dir).movies)
 
 
 def unseen_pairs_job(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFrame:
+    """The user paired with every eligible movie the user has not rated."""
     return recommend.unseen_pairs(eligible(spark, data_dir), current(spark, data_dir), user_id)
 
 
 def recommend_user_job(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFrame:
+    """One user's ten best-scored unseen eligible movies."""
     return recommend.recommend_user(user_id, eligible(spark, data_dir), current(spark, data_dir),
                                     Tables(spark, data_dir).factors)
 
 
 def recommend_user_including_seen_job(spark: SparkSession, data_dir: str,
                                       user_id: int = 1) -> DataFrame:
+    """One user's top ten, movies already rated included."""
     return recommend.recommend_user(user_id, eligible(spark, data_dir), current(spark, data_dir),
                                     Tables(spark, data_dir).factors, exclude_seen=False)
 
 
 def _all_users(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    """Top ten for every account under the factor model in service."""
     t = Tables(spark, data_dir)
     return recommend.recommend_users(spark, t.accounts, eligible(spark, data_dir),
                                      current(spark, data_dir), t.factors, **kw)
@@ -207,20 +241,24 @@ def recommend_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_users_including_seen_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's top ten, movies already rated included."""
     return _all_users(spark, data_dir, exclude_seen=False)
 
 
 def recommend_users_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's top ten from a faster float32 preselection."""
     return _all_users(spark, data_dir, approx=True)
 
 
 def recommendation_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts each eligible movie is recommended to."""
     t = Tables(spark, data_dir)
     items = recommend.item_vectors(eligible(spark, data_dir), t.factors)
     return recommend.recommendation_coverage(_all_users(spark, data_dir), items)
 
 
 def home_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's home page: the top-rated and recommended sections."""
     t = Tables(spark, data_dir)
     elig = eligible(spark, data_dir)
     top = catalog.top_rated(stats(spark, data_dir), t.movies)
@@ -229,6 +267,7 @@ def home_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def onboarding_slate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-rated list offered to each account without ratings."""
     t = Tables(spark, data_dir)
     top = catalog.top_rated(stats(spark, data_dir), t.movies)
     return feeds.onboarding_slate(t.accounts, ratings.valid_ratings(t.ratings), top)
@@ -238,6 +277,7 @@ def onboarding_slate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_store(spark: SparkSession, data_dir: str, job: str) -> updates.RatingStore:
+    """The folders one job keeps for this input (versions, quarantines)."""
     return updates.RatingStore(spark, work_dir(spark, "store", dataset_key(data_dir), job))
 
 
@@ -248,6 +288,7 @@ def ratings_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows with genre lists; usable titles to the items table."""
     return updates.ingest_catalog(rating_store(spark, data_dir, "catalog_ingest"),
                                   Tables(spark, data_dir).movies)
 
@@ -265,6 +306,7 @@ def rating_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_stats_after_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics after the click batch, recomputed for touched movies."""
     st = rating_store(spark, data_dir, "item_stats_after_upsert")
     before = current(spark, data_dir)
     after = updates.upsert_clicks(st, before, Tables(spark, data_dir).rating_events)
@@ -272,6 +314,7 @@ def item_stats_after_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def form_ratings_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid form slots applied to the current ratings as a new version."""
     return updates.upsert_forms(rating_store(spark, data_dir, "form_ratings_upsert"),
                                 current(spark, data_dir), Tables(spark, data_dir).rating_forms)
 
@@ -303,6 +346,7 @@ def als_train_job(spark: SparkSession, data_dir: str, rank: int = model.DEFAULT_
 
 
 def als_rank_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ALS for ranks 2 to 32 on the training split; the best rank is stored."""
     st = service_store(spark, data_dir)
     return model.rank_search(split(spark, data_dir), st.table("tuning"), st.table("split"))
 
@@ -350,6 +394,7 @@ def best_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_validation_job(spark: SparkSession, data_dir: str, rank: int = 8) -> DataFrame:
+    """Defects of the factor model: bad vectors, missing and orphan vectors."""
     t = Tables(spark, data_dir)
     return catalog.factor_validation(t.factors, t.movies, t.accounts, rank)
 
@@ -358,6 +403,7 @@ def factor_validation_job(spark: SparkSession, data_dir: str, rank: int = 8) ->
 
 
 def click_source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
+    """The click table of this folder as a file stream."""
     return rating_stream.read_click_stream(
         spark, f"{data_dir.rstrip('/')}/rating_events.parquet*", base_path=data_dir,
         max_files_per_trigger=max_files_per_trigger)
@@ -374,14 +420,17 @@ def stream_state(spark: SparkSession, data_dir: str) -> rating_stream.ClickStrea
 
 
 def rating_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current ratings kept by the click stream (run or resumed until caught up)."""
     return stream_state(spark, data_dir).current_ratings()
 
 
 def stream_item_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-movie statistics kept current by the click stream."""
     return stream_state(spark, data_dir).item_stats()
 
 
 def stream_top_rated_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-rated list rewritten by the click stream after each batch."""
     state = stream_state(spark, data_dir)
     top = state.top_rated()
     return top if top is not None else catalog.top_rated(state.item_stats(),
@@ -389,11 +438,13 @@ def stream_top_rated_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream's quarantine of rejected clicks, one row per event."""
     root = work_dir(spark, "stream", dataset_key(data_dir), "rejects")
     return rating_stream.run_reject_quarantine(spark, root, click_source(spark, data_dir))
 
 
 def hourly_rating_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid clicks per event-time hour from the stream, late ones included."""
     root = work_dir(spark, "stream", dataset_key(data_dir), "hourly")
     return rating_stream.run_hourly_activity(spark, root, click_source(spark, data_dir))
 
@@ -402,6 +453,7 @@ def hourly_rating_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def onboard_and_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New users' first clicks applied, ALS retrained, their top ten."""
     t = Tables(spark, data_dir)
     return refresh.onboard_and_recommend(
         spark, rating_store(spark, data_dir, "onboard_and_recommend"), t.accounts, t.ratings,
@@ -409,6 +461,7 @@ def onboard_and_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nightly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nightly rebuild: clicks and forms in, statistics, model, feeds."""
     t = Tables(spark, data_dir)
     return refresh.nightly_refresh(
         spark, rating_store(spark, data_dir, "nightly_refresh"), t.accounts, t.ratings,
