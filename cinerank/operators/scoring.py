@@ -50,6 +50,19 @@ def score_pairs(pairs: DataFrame, factors: DataFrame) -> DataFrame:
             .where(F.col("score").isNotNull()))
 
 
+def with_scores(pairs: DataFrame, factors: DataFrame) -> DataFrame:
+    """``pairs`` with a ``score`` column, null where a vector is missing or unusable.
+
+    The vectors are left-joined onto the pairs, so every pair is kept and scored in the
+    same pass, without joining the scores back to the pairs afterwards.
+    """
+    users = factor_side(factors, "user", "user_id")
+    items = factor_side(factors, "item", "item_id")
+    return (pairs.join(users, "user_id", "left").join(items, "item_id", "left")
+            .withColumn("score", dot(F.col("user_vec"), F.col("item_vec")))
+            .drop("user_vec", "item_vec"))
+
+
 def _rmse_aggs(rating: str, score: str) -> list[F.Column]:
     err = F.col(rating) - F.col(score)
     return [F.count(F.lit(1)).alias("n_test"),
@@ -59,9 +72,8 @@ def _rmse_aggs(rating: str, score: str) -> list[F.Column]:
 
 def holdout_rmse(split: DataFrame, factors: DataFrame) -> DataFrame:
     """One row: hold-out size, how many were scored, and the RMSE over those."""
-    test = split.where(~F.col("is_train"))
-    scored = test.join(score_pairs(test, factors), PAIR, "left")
-    return scored.agg(*_rmse_aggs("rating", "score"))
+    test = split.where(~F.col("is_train")).select(*PAIR, "rating")
+    return with_scores(test, factors).agg(*_rmse_aggs("rating", "score"))
 
 
 def mean_baseline_rmse(split: DataFrame) -> DataFrame:
@@ -98,8 +110,8 @@ def rmse_by_activity(split: DataFrame, factors: DataFrame) -> DataFrame:
     """Hold-out error by the user's number of training ratings."""
     activity = (split.where(F.col("is_train")).groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("n_train")))
-    test = split.where(~F.col("is_train"))
-    scored = (test.join(score_pairs(test, factors), PAIR, "left")
+    test = split.where(~F.col("is_train")).select(*PAIR, "rating")
+    scored = (with_scores(test, factors)
               .join(activity, "user_id", "left")
               .withColumn("activity_bucket",
                           activity_bucket(F.coalesce(F.col("n_train"), F.lit(0)))))
