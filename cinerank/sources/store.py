@@ -118,13 +118,36 @@ class VersionedTable:
         return self.commit(version, path, meta)
 
 
-def append_once(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write ``df`` as the rows of one batch of an append-only table.
+class BatchLog:
+    """An append-only table with one part per stream batch; replays never duplicate rows.
 
-    Each batch gets its own partition ``batch_id=<n>``; writing the same batch again
-    replaces only that partition, so a replayed batch never duplicates rows.
+    Every attempt of batch b writes its rows to a fresh folder and then commits a log row
+    (b, folder). Readers take, for every batch, the newest committed folder, so a batch
+    written twice (after a failure) counts once and nothing is ever deleted.
     """
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(root))
-    return root
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._commits = VersionedTable(spark, f"{self.root}")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        version, path = self._commits.reserve(batch_id)
+        df.withColumn("batch_id", F.lit(batch_id).cast("long")) \
+          .write.mode("errorifexists").parquet(path)
+        self._commits.commit(version, path, {"batch": batch_id})
+
+    def paths(self, below: int | None = None) -> list[str]:
+        log = self._commits._log()
+        if log is None:
+            return []
+        if below is not None:
+            log = log.where(F.col("version") < below)
+        latest = (log.groupBy("version")
+                  .agg(F.max_by("path", "committed_at").alias("path")))
+        return [r["path"] for r in latest.collect()]
+
+    def read(self, below: int | None = None) -> DataFrame | None:
+        """Rows of every committed batch (numbered below ``below`` when given)."""
+        paths = self.paths(below)
+        return self.spark.read.parquet(*paths) if paths else None

@@ -22,13 +22,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import catalog, clicks
 from cinerank.operators.ratings import PAIR
-from cinerank.sources.store import VersionedTable, append_once
+from cinerank.sources.store import BatchLog, VersionedTable
 from cinerank.sources.tables import RATING_EVENTS
 
 
@@ -58,16 +57,14 @@ def first_copies(batch: DataFrame, seen_log: str, batch_id: int) -> DataFrame:
     spark = batch.sparkSession
     firsts = clicks.event_dedup(batch)
     ids = batch.select("event_id").distinct()
-    try:
-        earlier = (spark.read.parquet(seen_log).where(F.col("batch_id") < batch_id)
-                   .select("event_id"))
-    except AnalysisException:
-        earlier = None
+    log = BatchLog(spark, seen_log)
+    earlier = log.read(below=batch_id)
     if earlier is not None:
+        earlier = earlier.select("event_id")
         probe = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
         repeats = earlier.join(probe, "event_id", "left_semi").distinct()
         firsts = firsts.join(repeats, "event_id", "left_anti")
-    append_once(ids, seen_log, batch_id)
+    log.write(ids, batch_id)
     return firsts
 
 
@@ -120,7 +117,7 @@ class ClickStreamState:
     def apply_batch(self, batch: DataFrame, batch_id: int, movies: DataFrame | None = None) -> None:
         spark = self.spark
         fresh = first_copies(batch, f"{self.root}/seen_events", batch_id).persist()
-        append_once(clicks.rejects_of(fresh), self.rejects_path, batch_id)
+        BatchLog(spark, self.rejects_path).write(clicks.rejects_of(fresh), batch_id)
         valid = clicks.rating_validation(fresh).where(F.col("reject_reason").isNull())
         winners = clicks.click_winners(valid)
         prev = self._before("pending", batch_id)
@@ -176,7 +173,7 @@ class ClickStreamState:
         return self.table("top").read()
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_path).drop("batch_id")
+        return BatchLog(self.spark, self.rejects_path).read().drop("batch_id")
 
 
 # Number of user hash buckets the base snapshot is partitioned by.
@@ -225,14 +222,13 @@ def run_hourly_activity(spark: SparkSession, root: str, source: DataFrame) -> Da
         part = (valid.groupBy(F.window("sent_at", "1 hour").start.alias("window_start"),
                               "user_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
-        append_once(part, partials, batch_id)
+        BatchLog(spark, partials).write(part, batch_id)
 
     (source.writeStream.foreachBatch(batch)
      .option("checkpointLocation", f"{root}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
-    try:
-        hu = spark.read.parquet(partials)
-    except AnalysisException:
+    hu = BatchLog(spark, partials).read()
+    if hu is None:
         return spark.createDataFrame(
             [], "window_start timestamp, n_clicks bigint, n_users bigint, avg_rating double")
     per_user = hu.groupBy("window_start", "user_id").agg(F.sum("n").alias("n"),
@@ -247,14 +243,12 @@ def run_reject_quarantine(spark: SparkSession, root: str, source: DataFrame) ->
 
     def batch(df: DataFrame, batch_id: int) -> None:
         fresh = first_copies(df, f"{root}/seen_events", batch_id)
-        append_once(clicks.rejects_of(fresh), f"{root}/rejects", batch_id)
+        BatchLog(spark, f"{root}/rejects").write(clicks.rejects_of(fresh), batch_id)
 
     (source.writeStream.foreachBatch(batch)
      .option("checkpointLocation", f"{root}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     schema = "event_id bigint, user_ref string, item_id bigint, score string, " \
              "sent_at timestamp, reject_reason string"
-    try:
-        return spark.read.parquet(f"{root}/rejects").drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    rejects = BatchLog(spark, f"{root}/rejects").read()
+    return spark.createDataFrame([], schema) if rejects is None else rejects.drop("batch_id")
