@@ -5,9 +5,9 @@ in ``foreachBatch`` and every table it writes is a version named by the batch id
 batch replayed after a failure rewrites the same versions from the same inputs:
 
 * ``base``      the current ratings when the stream started (written once);
-* ``pending``   one winning click per (user, item) touched so far; version b merges
-                version b-1 with batch b by the upsert rule (a max, so order, batching
-                and replays do not matter);
+* ``pending``   each batch's winning click per (user, item), one part per batch; the
+                pending update of a pair is the best click over all parts (a max, so
+                order, batching and replays do not matter), and no batch rewrites it;
 * ``stats``     per-item (n_ratings, sum_rating); a changed pair retracts its old score
                 and adds its new one, so only the pairs a batch changed are touched;
 * ``top``       the top-rated list, rewritten from ``stats`` after each batch;
@@ -119,20 +119,25 @@ class ClickStreamState:
         fresh = first_copies(batch, f"{self.root}/seen_events", batch_id).persist()
         BatchLog(spark, self.rejects_path).write(clicks.rejects_of(fresh), batch_id)
         valid = clicks.rating_validation(fresh).where(F.col("reject_reason").isNull())
-        winners = clicks.click_winners(valid)
-        prev = self._before("pending", batch_id)
-        if prev is None:
+        winners = clicks.click_winners(valid).persist()
+        pairs = winners.select(*PAIR)
+        # The pending value of this batch's pairs before it: the best click among earlier
+        # batches' parts (scanned, joined with this batch's pairs, never rewritten).
+        pending = BatchLog(spark, f"{self.root}/pending")
+        earlier = pending.read(below=batch_id)
+        if earlier is None:
             prev = spark.createDataFrame([], winners.schema)
+        else:
+            prev = _best_clicks(earlier.join(pairs, PAIR, "left_semi"))
         merged = clicks.apply_updates(prev, winners)
-        pending = self.table("pending")
-        new_pending = pending.read(pending.write(merged, version=batch_id))
+        pending.write(winners, batch_id)
 
         # Pairs whose pending row changed in this batch, with old and new current rows.
         p_old = prev.select(*PAIR, F.col("rating").alias("p_r"), F.col("rated_at").alias("p_t"))
-        changed = (new_pending.join(p_old, PAIR, "left")
+        changed = (merged.join(p_old, PAIR, "left")
                    .where(F.col("p_r").isNull() | ~F.col("p_r").eqNullSafe(F.col("rating"))
                           | ~F.col("p_t").eqNullSafe(F.col("rated_at")))
-                   .select(*PAIR, "rating", "rated_at"))
+                   .select(*PAIR, "rating", "rated_at")).persist()
         # Only the user buckets this batch changed are read from the base snapshot (at
         # most BASE_BUCKETS ids, so the list is bounded); the rest is pruned at the scan.
         touched = [r["bucket"] for r in
@@ -158,13 +163,14 @@ class ClickStreamState:
         if movies is not None:
             self.table("top").write(catalog.top_rated(_with_mean(written), movies),
                                     version=batch_id)
-        fresh.unpersist()
+        for cached in (fresh, winners, changed):
+            cached.unpersist()
 
     # --- reads ------------------------------------------------------------------
     def current_ratings(self) -> DataFrame:
-        pending = self.table("pending").read()
+        parts = BatchLog(self.spark, f"{self.root}/pending").read()
         base = self.base()
-        return base if pending is None else clicks.apply_updates(base, pending)
+        return base if parts is None else clicks.apply_updates(base, _best_clicks(parts))
 
     def item_stats(self) -> DataFrame:
         return _with_mean(self.table("stats").read())
@@ -176,6 +182,13 @@ class ClickStreamState:
         return BatchLog(self.spark, self.rejects_path).read().drop("batch_id")
 
 
+def _best_clicks(parts: DataFrame) -> DataFrame:
+    """One winning click per pair from several batches' winners (latest, then higher)."""
+    best = F.max(F.struct("rated_at", "rating"))
+    return (parts.groupBy(*PAIR).agg(best.alias("w"))
+            .select(*PAIR, F.col("w.rating").alias("rating"), F.col("w.rated_at").alias("rated_at")))
+
+
 # Number of user hash buckets the base snapshot is partitioned by.
 BASE_BUCKETS = 256
 
