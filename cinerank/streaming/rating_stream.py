@@ -190,7 +190,7 @@ def _best_clicks(parts: DataFrame) -> DataFrame:
 
 
 # Number of user hash buckets the base snapshot is partitioned by.
-BASE_BUCKETS = 256
+BASE_BUCKETS = 64
 
 
 def _bucket() -> F.Column:
