@@ -354,11 +354,8 @@ def als_rank_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_holdout_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-8 ALS on the training side against predicting the training mean."""
     sp = split(spark, data_dir)
-    train, test = sp.where(F.col("is_train")), sp.where(~F.col("is_train"))
-    m, _ = model.fit(train, rank=8)
-    err = model.holdout_error(train, test, model.factors_of(m))
-    base = scoring.mean_baseline_rmse(sp).select(F.col("rmse").alias("baseline_rmse"))
-    return err.crossJoin(base).select("n_test", "n_scored", "rmse", "baseline_rmse")
+    m, _ = model.fit(sp.where(F.col("is_train")), rank=8)
+    return model.holdout_quality(sp, model.factors_of(m))
 
 
 def model_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,20 +77,27 @@ def user_vectors(users: DataFrame, factors: DataFrame) -> DataFrame:
 
 def recommend_user(user_id: int, eligible: DataFrame, current: DataFrame, factors: DataFrame,
                    k: int = TOP_K, exclude_seen: bool = True) -> DataFrame:
-    """Top-k (position, item_id, title, score, n_ratings) for one user."""
+    """Top-k (position, item_id, title, score, n_ratings) for one user.
+
+    The user's vector (``rank`` floats, one row) is fetched once and enters the plan as
+    a literal, so the candidates are scored by a projection: no join with the user.
+    """
     items = item_vectors(eligible, factors)
     if exclude_seen:
         items = items.join(seen_items(current, user_id), "item_id", "left_anti")
-    user = (factor_side(factors, "user", "user_id")
-            .where((F.col("user_id") == F.lit(user_id)) & is_well_formed(F.col("user_vec"))))
-    scored = (items.withColumn("user_id", F.lit(user_id).cast("long")).join(user, "user_id")
-              .withColumn("score", dot(F.col("user_vec"), F.col("item_vec")))
+    found = (factor_side(factors, "user", "user_id")
+             .where((F.col("user_id") == F.lit(user_id)) & is_well_formed(F.col("user_vec")))
+             .select("user_vec").limit(1).collect())
+    if found:
+        vec = F.array(*[F.lit(float(x)).cast("float") for x in found[0]["user_vec"]])
+    else:
+        vec = F.lit(None).cast("array<float>")   # no usable vector: no recommendations
+    scored = (items.withColumn("score", dot(vec, F.col("item_vec")))
               .where(F.col("score").isNotNull()))
     return rank_top_k(scored, k, "score").select(
         F.col("position").cast("int"), "item_id", "title", "score", "n_ratings")
 
 
-# ------------------------------------------------------------------ all users, blocked
 def recommend_users(spark: SparkSession, users: DataFrame, eligible: DataFrame,
                     current: DataFrame, factors: DataFrame, k: int = TOP_K,
                     exclude_seen: bool = True, approx: bool = False,
