@@ -78,19 +78,37 @@ def _stored_wins(s_time: Column, s_rating: Column, u_time: Column, u_rating: Col
     return s_time.isNotNull() & (F.struct(s_time, s_rating) > F.struct(u_time, u_rating))
 
 
-def merge_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Full outer merge of stored ratings with one winning update per pair.
+# Largest number of update rows merged by broadcasting them to the stored rows.
+BROADCAST_UPDATES = 2_000_000
+
+
+def merge_updates(stored: DataFrame, winners: DataFrame,
+                  broadcast_rows: int = BROADCAST_UPDATES) -> DataFrame:
+    """Merge of stored ratings with one winning update per pair.
 
     Returns both sides and the outcome: ``old_*`` (stored), ``new_*`` (after) and
-    ``updated`` (true when the update replaced or inserted the row). The join is on the
-    pair, so when ``stored`` comes straight from the current-ratings aggregation its
-    hash partitioning is reused and only the (small) update side is shuffled.
+    ``updated`` (true when the update replaced or inserted the row).
+
+    Updates are usually few against a large stored table. When their count is at most
+    ``broadcast_rows`` they are broadcast: every stored row is matched narrowly (no
+    shuffle of the stored table), the pairs that matched are found by a broadcast
+    semi-join, and the remaining updates are added as inserts. Beyond the bound the
+    merge is a full outer join on the pair.
     """
     s = stored.select(*PAIR, F.col("rating").alias("old_rating"),
                       F.col("rated_at").alias("old_rated_at"))
     u = winners.select(*PAIR, F.col("rating").alias("upd_rating"),
                        F.col("rated_at").alias("upd_rated_at"))
-    j = s.join(u, PAIR, "full_outer")
+    if u.count() <= broadcast_rows:
+        kept = s.join(F.broadcast(u), PAIR, "left")
+        matched = s.join(F.broadcast(u.select(*PAIR)), PAIR, "left_semi").select(*PAIR)
+        inserts = (u.join(matched, PAIR, "left_anti")
+                   .select(*PAIR, F.lit(None).cast("double").alias("old_rating"),
+                           F.lit(None).cast("timestamp").alias("old_rated_at"),
+                           "upd_rating", "upd_rated_at"))
+        j = kept.unionByName(inserts)
+    else:
+        j = s.join(u, PAIR, "full_outer")
     take = F.col("upd_rating").isNotNull() & (
         F.col("old_rating").isNull()
         | ~_stored_wins(F.col("old_rated_at"), F.col("old_rating"),
@@ -102,16 +120,18 @@ def merge_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
         take.alias("updated"))
 
 
-def apply_updates(stored: DataFrame, winners: DataFrame) -> DataFrame:
+def apply_updates(stored: DataFrame, winners: DataFrame,
+                  broadcast_rows: int = BROADCAST_UPDATES) -> DataFrame:
     """Ratings after applying the winning updates (one row per stored or updated pair)."""
-    m = merge_updates(stored, winners)
+    m = merge_updates(stored, winners, broadcast_rows)
     return m.select(*PAIR, F.col("new_rating").alias("rating"),
                     F.col("new_rated_at").alias("rated_at"))
 
 
-def change_log(stored: DataFrame, winners: DataFrame) -> DataFrame:
+def change_log(stored: DataFrame, winners: DataFrame,
+               broadcast_rows: int = BROADCAST_UPDATES) -> DataFrame:
     """Pairs whose row changed: insert or update, with the old and the new values."""
-    m = merge_updates(stored, winners)
+    m = merge_updates(stored, winners, broadcast_rows)
     changed = m.where(
         F.col("updated") & (F.col("old_rating").isNull()
                             | ~F.col("old_rating").eqNullSafe(F.col("new_rating"))

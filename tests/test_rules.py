@@ -163,3 +163,16 @@ def test_popular_items_counts_each_event_once(spark, sf001):
     assert [r.position for r in got] == list(range(1, len(got) + 1))
     for r in got:
         assert r.n_clicks == truth[r.item_id] and truth[r.item_id] >= tenth
+
+
+def test_both_merge_strategies_agree(spark, odd):
+    from cinerank import jobs
+    t = jobs.Tables(spark, odd)
+    stored = jobs.current(spark, odd)
+    winners = clicks.click_winners(clicks.valid_clicks(t.rating_events))
+    narrow = clicks.apply_updates(stored, winners)
+    full = clicks.apply_updates(stored, winners, broadcast_rows=-1)
+    assert sorted(map(tuple, narrow.collect())) == sorted(map(tuple, full.collect()))
+    a = clicks.change_log(stored, winners).collect()
+    b = clicks.change_log(stored, winners, broadcast_rows=-1).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
