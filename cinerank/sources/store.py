@@ -124,12 +124,17 @@ class BatchLog:
     Every attempt of batch b writes its rows to a fresh folder and then commits a log row
     (b, folder). Readers take, for every batch, the newest committed folder, so a batch
     written twice (after a failure) counts once and nothing is ever deleted.
+
+    A long-running stream adds a part per batch; ``compact(through)`` folds the parts of
+    batches up to ``through`` into one folder, committed in its own log. Readers then take
+    the newest compaction below the batch they need plus the parts after it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._commits = VersionedTable(spark, f"{self.root}")
+        self._compactions = VersionedTable(spark, f"{self.root}/_compacted")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         version, path = self._commits.reserve(batch_id)
@@ -137,17 +142,33 @@ class BatchLog:
           .write.mode("errorifexists").parquet(path)
         self._commits.commit(version, path, {"batch": batch_id})
 
+    def _compaction(self, below: int | None) -> Version | None:
+        if below is None:
+            return self._compactions.current()
+        return self._compactions.latest_before(below)
+
     def paths(self, below: int | None = None) -> list[str]:
+        """Folders holding every committed batch numbered below ``below`` (or all)."""
         log = self._commits._log()
         if log is None:
             return []
+        done = self._compaction(below)
+        if done is not None:
+            log = log.where(F.col("version") > done.version)
         if below is not None:
             log = log.where(F.col("version") < below)
         latest = (log.groupBy("version")
                   .agg(F.max_by("path", "committed_at").alias("path")))
-        return [r["path"] for r in latest.collect()]
+        parts = [r["path"] for r in latest.collect()]
+        return ([done.path] if done is not None else []) + parts
 
     def read(self, below: int | None = None) -> DataFrame | None:
         """Rows of every committed batch (numbered below ``below`` when given)."""
         paths = self.paths(below)
         return self.spark.read.parquet(*paths) if paths else None
+
+    def compact(self, through: int) -> None:
+        """Fold the committed parts of batches up to ``through`` into one folder."""
+        rows = self.read(below=through + 1)
+        if rows is not None:
+            self._compactions.write(rows, version=through, meta={"through": through})

@@ -44,6 +44,15 @@ def read_click_stream(spark: SparkSession, path: str, base_path: str | None = No
 
 # Largest number of event ids of one batch that is broadcast against the seen-id log.
 BROADCAST_IDS = 5_000_000
+# Every this many batches, the append-only logs are folded into one folder each.
+COMPACT_EVERY = 50
+
+
+def _compact_logs(logs: list[BatchLog], batch_id: int) -> None:
+    """Keep the number of folders a batch reads bounded in a long-running stream."""
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        for log in logs:
+            log.compact(through=batch_id)
 
 
 def first_copies(batch: DataFrame, seen_log: str, batch_id: int) -> DataFrame:
@@ -165,6 +174,8 @@ class ClickStreamState:
                                     version=batch_id)
         for cached in (fresh, winners, changed):
             cached.unpersist()
+        _compact_logs([pending, BatchLog(spark, f"{self.root}/seen_events"),
+                       BatchLog(spark, self.rejects_path)], batch_id)
 
     # --- reads ------------------------------------------------------------------
     def current_ratings(self) -> DataFrame:
@@ -236,6 +247,8 @@ def run_hourly_activity(spark: SparkSession, root: str, source: DataFrame) -> Da
                               "user_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
         BatchLog(spark, partials).write(part, batch_id)
+        _compact_logs([BatchLog(spark, partials), BatchLog(spark, f"{root}/seen_events")],
+                      batch_id)
 
     (source.writeStream.foreachBatch(batch)
      .option("checkpointLocation", f"{root}/checkpoint")
@@ -257,6 +270,8 @@ def run_reject_quarantine(spark: SparkSession, root: str, source: DataFrame) ->
     def batch(df: DataFrame, batch_id: int) -> None:
         fresh = first_copies(df, f"{root}/seen_events", batch_id)
         BatchLog(spark, f"{root}/rejects").write(clicks.rejects_of(fresh), batch_id)
+        _compact_logs([BatchLog(spark, f"{root}/rejects"),
+                       BatchLog(spark, f"{root}/seen_events")], batch_id)
 
     (source.writeStream.foreachBatch(batch)
      .option("checkpointLocation", f"{root}/checkpoint")

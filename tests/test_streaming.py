@@ -83,3 +83,14 @@ def test_hourly_report_and_rejects_over_batches_and_restart(spark, odd):
     assert_matches_sql(rejects.select("event_id", "user_ref", "item_id", "score", "sent_at",
                                       "reject_reason"),
                        clicks.STREAM_REJECTS_SQL, odd)
+
+
+def test_compacted_stream_state_reads_the_same(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(rating_stream, "COMPACT_EVERY", 2)
+    folder = _split_events(spark, sf0001, 5)
+    root = work_dir(spark, "t-compact-stream", fresh=True)
+    state = rating_stream.ClickStreamState(spark, root)
+    rating_stream.run_rating_stream(state, jobs.current(spark, sf0001), _source(spark, folder))
+    assert _rows(state.current_ratings()) == _rows(jobs.upserted(spark, sf0001))
+    from cinerank.sources.store import BatchLog
+    assert len(BatchLog(spark, f"{state.root}/pending").paths()) <= 2
