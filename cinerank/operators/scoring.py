@@ -212,12 +212,24 @@ FROM sc GROUP BY 1
 """
 
 
-BEST_RANK_SQL = HOLDOUT_SPLIT_CTE_SQL + ",\n" + ",\n".join(
-    f"""e{r} AS (
-  SELECT {r} AS rank, sqrt(avg((s.rating - sc) * (s.rating - sc))) AS rmse, count(sc) AS n_scored
-  FROM (SELECT s.rating, {dot_sql('uf.features', 'itf.features', r).replace(f'len(uf.features) = {r}', f'len(uf.features) >= {r}').replace(f'len(itf.features) = {r}', f'len(itf.features) >= {r}')} AS sc
+def prefix_dot_sql(u: str, v: str, n: int) -> str:
+    """The dot product of the first ``n`` elements, when both vectors have that many."""
+    terms = " + ".join(f"CAST({u}[{i}] AS DOUBLE) * CAST({v}[{i}] AS DOUBLE)"
+                       for i in range(1, n + 1))
+    return f"(CASE WHEN len({u}) >= {n} AND len({v}) >= {n} THEN {terms} END)"
+
+
+def _prefix_error_sql(r: int) -> str:
+    return f"""e{r} AS (
+  SELECT {r} AS rank, sqrt(avg((s.rating - sc) * (s.rating - sc))) AS rmse,
+         count(sc) AS n_scored
+  FROM (SELECT s.rating, {prefix_dot_sql('uf.features', 'itf.features', r)} AS sc
         FROM split s LEFT JOIN uf ON uf.id = s.user_id LEFT JOIN itf ON itf.id = s.item_id
-        WHERE NOT s.is_train) s)""" for r in (2, 4, 8)) + """,
+        WHERE NOT s.is_train) s)"""
+
+
+BEST_RANK_SQL = HOLDOUT_SPLIT_CTE_SQL + ",\n" + ",\n".join(
+    _prefix_error_sql(r) for r in (2, 4, 8)) + """,
 t AS (SELECT * FROM e2 UNION ALL SELECT * FROM e4 UNION ALL SELECT * FROM e8)
 SELECT CAST(rank AS INTEGER) AS rank, rmse, n_scored,
        rmse IS NOT NULL AND row_number() OVER (ORDER BY rmse ASC NULLS LAST, rank) = 1 AS is_best
