@@ -308,9 +308,12 @@ def rating_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_stats_after_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics after the click batch, recomputed for touched movies."""
     st = rating_store(spark, data_dir, "item_stats_after_upsert")
+    events = Tables(spark, data_dir).rating_events
     before = current(spark, data_dir)
-    after = updates.upsert_clicks(st, before, Tables(spark, data_dir).rating_events)
-    return updates.refresh_item_stats(st, ratings.item_stats(before), before, after)
+    after = updates.upsert_clicks(st, before, events)
+    # The changed pairs come from the batch itself: a narrow merge, no table comparison.
+    changed = clicks.change_log(before, clicks.click_winners(clicks.valid_clicks(events)))
+    return updates.refresh_item_stats(st, ratings.item_stats(before), after, changed)
 
 
 def form_ratings_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:

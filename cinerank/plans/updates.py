@@ -96,15 +96,17 @@ def touched_items(before: DataFrame, after: DataFrame) -> DataFrame:
     return changed.select("item_id").distinct()
 
 
-def refresh_item_stats(store: RatingStore, stats_before: DataFrame, before: DataFrame,
-                       after: DataFrame, meta: dict | None = None) -> DataFrame:
+def refresh_item_stats(store: RatingStore, stats_before: DataFrame, after: DataFrame,
+                       touched: DataFrame, meta: dict | None = None) -> DataFrame:
     """Statistics after an upsert, recomputing only the items the upsert touched.
 
-    Untouched items keep their previous row; touched items are aggregated again from
-    their current ratings (a replaced rating counts only with its new score). Writes
-    the statistics as a new version.
+    ``touched`` holds the ``item_id`` of every changed pair (from the change log of the
+    update batch, or ``touched_items`` when only the two tables are at hand). Untouched
+    items keep their previous row; touched items are aggregated again from their
+    current ratings (a replaced rating counts only with its new score). Writes the
+    statistics as a new version.
     """
-    touched = touched_items(before, after)
+    touched = touched.select("item_id").distinct()
     fresh = ratings.item_stats(after.join(touched, "item_id", "left_semi"))
     kept = stats_before.join(touched, "item_id", "left_anti")
     v = store.stats.write(kept.unionByName(fresh), meta=meta)
