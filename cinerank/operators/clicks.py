@@ -20,6 +20,7 @@ from cinerank.functions.parse import is_blank, parse_id, parse_score, seconds_be
 from cinerank.operators.catalog import rank_top_k
 from cinerank.operators.ratings import CURRENT_RATINGS_SQL, PAIR
 from cinerank.operators.scoring import dot_sql
+from cinerank.session import checkpoint_root
 
 CLICK_COLUMNS = ["event_id", "user_ref", "item_id", "score", "sent_at", "received_at"]
 
@@ -97,8 +98,11 @@ def merge_updates(stored: DataFrame, winners: DataFrame,
     """
     s = stored.select(*PAIR, F.col("rating").alias("old_rating"),
                       F.col("rated_at").alias("old_rated_at"))
+    checkpoint_root(winners.sparkSession)
+    # Materialised once in the shared checkpoint folder: the size check and both merge
+    # branches read it instead of recomputing the updates.
     u = winners.select(*PAIR, F.col("rating").alias("upd_rating"),
-                       F.col("rated_at").alias("upd_rated_at"))
+                       F.col("rated_at").alias("upd_rated_at")).checkpoint()
     if u.count() <= broadcast_rows:
         kept = s.join(F.broadcast(u), PAIR, "left")
         matched = s.join(F.broadcast(u.select(*PAIR)), PAIR, "left_semi").select(*PAIR)
