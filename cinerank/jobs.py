@@ -465,4 +465,5 @@ def nightly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return refresh.nightly_refresh(
         spark, rating_store(spark, data_dir, "nightly_refresh"), t.accounts, t.ratings,
-        t.rating_events, t.rating_forms, t.movies)
+        t.rating_events, t.rating_forms, t.movies,
+        tuning=service_store(spark, data_dir).table("tuning"))
