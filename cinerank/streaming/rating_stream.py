@@ -125,6 +125,7 @@ class ClickStreamState:
     # --- one micro-batch --------------------------------------------------------
     def apply_batch(self, batch: DataFrame, batch_id: int, movies: DataFrame | None = None) -> None:
         spark = self.spark
+        batch = batch.persist()   # read by the id log, the de-duplication and the rejects
         fresh = first_copies(batch, f"{self.root}/seen_events", batch_id).persist()
         BatchLog(spark, self.rejects_path).write(clicks.rejects_of(fresh), batch_id)
         valid = clicks.rating_validation(fresh).where(F.col("reject_reason").isNull())
@@ -172,7 +173,7 @@ class ClickStreamState:
         if movies is not None:
             self.table("top").write(catalog.top_rated(_with_mean(written), movies),
                                     version=batch_id)
-        for cached in (fresh, winners, changed):
+        for cached in (batch, fresh, winners, changed):
             cached.unpersist()
         _compact_logs([pending, BatchLog(spark, f"{self.root}/seen_events"),
                        BatchLog(spark, self.rejects_path)], batch_id)
@@ -241,12 +242,14 @@ def run_hourly_activity(spark: SparkSession, root: str, source: DataFrame) -> Da
     partials = f"{root}/hour_user"
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
         fresh = first_copies(df, f"{root}/seen_events", batch_id)
         valid = clicks.rating_validation(fresh).where(F.col("reject_reason").isNull())
         part = (valid.groupBy(F.window("sent_at", "1 hour").start.alias("window_start"),
                               "user_id")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
         BatchLog(spark, partials).write(part, batch_id)
+        df.unpersist()
         _compact_logs([BatchLog(spark, partials), BatchLog(spark, f"{root}/seen_events")],
                       batch_id)
 
@@ -268,8 +271,10 @@ def run_reject_quarantine(spark: SparkSession, root: str, source: DataFrame) ->
     """Rejected clicks, the first copy of each event id, quarantined batch by batch."""
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
         fresh = first_copies(df, f"{root}/seen_events", batch_id)
         BatchLog(spark, f"{root}/rejects").write(clicks.rejects_of(fresh), batch_id)
+        df.unpersist()
         _compact_logs([BatchLog(spark, f"{root}/rejects"),
                        BatchLog(spark, f"{root}/seen_events")], batch_id)
 
