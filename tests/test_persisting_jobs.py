@@ -118,3 +118,16 @@ def test_onboarding_recommends_only_new_clickers_unseen_eligible_items(spark, sf
     for rows in per_user.values():
         assert [p for p, _, _ in sorted(rows)] == list(range(1, len(rows) + 1))
         assert sorted(rows) == sorted(rows, key=lambda x: (x[1], x[2]))
+
+
+def test_bootstrap_trains_once_then_reuses_the_stored_model(spark, sf0001):
+    first = jobs.model_bootstrap_job(spark, sf0001).collect()[0]
+    models = jobs.service_store(spark, sf0001).table("models")
+    n_models = len(models.versions())
+    second = jobs.model_bootstrap_job(spark, sf0001).collect()[0]
+    assert n_models == 1 and len(models.versions()) == 1
+    assert tuple(first) == tuple(second)
+    cur = jobs.current(spark, sf0001)
+    assert first.n_user_vectors == cur.select("user_id").distinct().count()
+    assert first.n_item_vectors == cur.select("item_id").distinct().count()
+    assert first["rank"] in (2, 4, 8, 16, 32)
