@@ -77,9 +77,8 @@ def duplicate_titles(movies: DataFrame) -> DataFrame:
     """Titles (trimmed, lower-cased) that the catalog lists under two or more ids."""
     keyed = (movies.select(F.lower(strip_blanks(F.col("title"))).alias("title_key"), "item_id")
              .where(F.col("title_key").isNotNull() & (F.col("title_key") != "")))
-    return (keyed.groupBy("title_key")
-            .agg(F.count_distinct("item_id").alias("n_items"),
-                 F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    ids = keyed.groupBy("title_key").agg(F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+    return (ids.select("title_key", F.size("item_ids").cast("long").alias("n_items"), "item_ids")
             .where(F.col("n_items") >= 2))
 
 
