@@ -89,7 +89,12 @@ class VersionedTable:
         v = version or self.current()
         if v is None:
             return None
-        return self.spark.read.parquet(v.path)
+        schema = v.meta.get("_schema")
+        reader = self.spark.read
+        if schema:
+            # The writer recorded its schema, so no job is spent inferring it.
+            reader = reader.schema(T.StructType.fromJson(json.loads(schema)))
+        return reader.parquet(v.path)
 
     def reserve(self, version: int | None = None) -> tuple[int, str]:
         """A fresh folder for the next (or the given) version; nothing is visible yet."""
@@ -115,7 +120,7 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.commit(version, path, meta)
+        return self.commit(version, path, {**(meta or {}), "_schema": df.schema.json()})
 
 
 class BatchLog:
