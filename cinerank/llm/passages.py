@@ -113,7 +113,7 @@ def _edges(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
         cut, f"doc_id {kind}, text_hash long, anchor long, run long, start int, n int, "
              "tiles int, open int, part binary")
     own = F.pmod(F.col("run"), F.col("tiles")).cast("int")
-    spread = 8 * docs.sparkSession.sparkContext.defaultParallelism
+    spread = runs.count() // TILE_RUNS + 1
     parts = (parts.withColumn("own", own)
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .withColumn("tile", F.least("own", "with")).withColumn("other", F.greatest("own", "with"))
@@ -159,7 +159,8 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     keyed = docs.withColumn("_hash", F.xxhash64("text"))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    # Spark shuffles the texts once for both joins if these two frames hold the same columns.
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     table = _run_table(texts, length)
     runs = settle(table.groupBy("anchor", "run").agg(
         F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("doc_id", "text_hash", "start", "n"))))
