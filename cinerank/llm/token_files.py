@@ -11,7 +11,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,45 +24,60 @@ from cinerank.llm.texts import read_table, text_blocks
 from cinerank.session import work_dir
 
 END = 1
-REMEMBERED = 400_000
+REMEMBERED = 500_000  # words that a Python process keeps, about 150 MB
 # A Latin word with plain punctuation behind it: the tokenizer cuts between the two.
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?|]*)")
 
 
 class WordEncoder:
-    """Encodes texts word by word, each word once.
+    """Encodes texts word by word, each word once; ids are kept as packed 32-bit numbers.
 
     This needs a tokenizer that drops white space and never joins what it separates.
     """
 
     def __init__(self, tokenizer_json: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.parts: dict[str, list[int]] = {"": []}
-        self.words: dict[str, list[int]] = {"": []}
+        self.parts: dict[str, bytes] = {"": b""}
+        self.words: dict[str, bytes] = {"": b""}
 
     def _learn(self, words: list[str]) -> None:
-        if len(self.words) > REMEMBERED:
-            self.parts, self.words = {"": []}, {"": []}
         cut = []
         for word in words:
             plain = _PLAIN.fullmatch(word)
             stem, rest = plain.groups() if plain else (word, "")
             cut.append((stem.lower() if plain and stem.isascii() else stem, rest))
-        new = [x for x in set(chain.from_iterable(cut)) if x not in self.parts]
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.parts[part] = found.ids
+        new = []
+        for part in set(chain.from_iterable(cut)):
+            if part not in self.parts:
+                if part.isascii() and part.isalpha() and part.islower():  # nothing to normalise or split
+                    self.parts[part] = array("I", [x.id for x in self.tokenizer.model.tokenize(part)]).tobytes()
+                else:
+                    new.append(part)
+        for at in range(0, len(new), 10_000):
+            some = new[at:at + 10_000]
+            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.parts[part] = array("I", found.ids).tobytes()
         for word, (stem, rest) in zip(words, cut):
             self.words[word] = self.parts[stem] + self.parts[rest]
 
-    def encode(self, texts: list[str | None]) -> list[list[int]]:
+    def encode(self, texts: list[str | None], end: bytes) -> pa.ListArray:
+        """The ids of each text with ``end`` behind them."""
         cut = [x.replace("\n", " ").split(" ") if x else [] for x in texts]
         if len(self.words) > REMEMBERED:
-            self.parts, self.words = {"": []}, {"": []}
-        new = [x for x in set(chain.from_iterable(cut)) if x not in self.words]
-        if new:
-            self._learn(new)
-        return [list(chain.from_iterable(map(self.words.__getitem__, x))) for x in cut]
+            self.parts, self.words = {"": b""}, {"": b""}
+        self._learn([x for x in set(chain.from_iterable(cut)) if x not in self.words])
+        packed = [b"".join(map(self.words.__getitem__, x)) + end for x in cut]
+        ends = np.cumsum([0] + [len(x) // 4 for x in packed])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                        pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this Python process, which serves one task after another."""
+    return WordEncoder(tokenizer_json)
 
 
 def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, stripe_bytes: int = 64 << 20) -> None:
@@ -75,13 +92,13 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, stripe_bytes:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before = WordEncoder(shared.value), 0
+        encoder, before, end = _encoder(shared.value), 0, array("I", [END]).tobytes()
         for block in text_blocks(batches):
-            ids = [[*x, END] for x in encoder.encode(block.column("text").to_pylist())]
-            ends = before + np.cumsum([len(x) for x in ids])
+            ids = encoder.encode(block.column("text").to_pylist(), end)
+            ends = before + ids.offsets.to_numpy()[1:].astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [block.column("part"), block.column("doc_id"), pa.array(np.r_[before, ends[:-1]]),
-                 pa.array(ids, pa.list_(pa.int32()))], names=["part", "doc_id", "before", "ids"])
+                 ids], names=["part", "doc_id", "before", "ids"])
             before = int(ends[-1])
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id")
