@@ -5,11 +5,10 @@ union. Finding the links takes three steps, none of which compares all pairs:
 
 1. **Blocks.** Two linked sets differ in few shingles. If the hash range is cut into more
    parts than that, some part of both sets is the same, so its hash is a key that linked
-   sets share. Copies count once here, however many there are. Documents that share keys,
-   directly or through others, form a block.
-2. **Count trees.** Within a block, an R-tree over group counts
-   (:mod:`cinerank.llm.count_tree`) finds the pairs whose overlap can be large enough, and
-   the shingle sets themselves decide. Large blocks are cut into tiles, one task for every
+   sets share. Copies count once here, however many there are. Among the sets that share a
+   key, an R-tree over group counts (:mod:`cinerank.llm.count_tree`) finds those whose
+   overlap can be large enough; these form a block, directly or through others.
+2. **Links.** Within a block, the same tree proposes pairs, and the shingle sets decide. Large blocks are cut into tiles, one task for every
    two of them, so a task's memory stays bounded and no pair is missed.
 3. **Components** of the verified links.
 """
@@ -24,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cinerank.llm.components import components, settle
-from cinerank.llm.count_tree import linked_groups
+from cinerank.llm.count_tree import group_counts, linked_groups, near_groups
 from cinerank.llm.texts import mix, read_table, shingle_sets, text_blocks
 
 # Beyond so many shingles, a block is cut into tiles.
 TILE_SHINGLES = 2_000_000
+# Points that one task compares at a time. A key that more sets share joins all of them.
+MOST_POINTS = 20_000
 # Parts more than the largest difference: so many parts of linked sets agree at least, which
 # allows a set with fewer empty parts to leave those out.
 SPARE = 3
@@ -70,23 +71,24 @@ def _set_hashes(elements: np.ndarray) -> tuple[int, int]:
 
 
 def shingle_table(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, h1, h2) per row: the size and a 128-bit hash of its shingle set."""
+    """(doc_id, n_shingles, h1, h2, counts) per row: its shingle set's size, hash and group counts."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             sets = shingle_sets(block.column("text"), width)
             hashes = np.array([_set_hashes(x) for x in sets], np.int64)
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array(hashes[:, 0]), pa.array(hashes[:, 1])],
-                names=["doc_id", "n_shingles", "h1", "h2"])
+                 pa.array(hashes[:, 0]), pa.array(hashes[:, 1]),
+                 pa.array([group_counts(x).astype("<u4").tobytes() for x in sets], pa.binary())],
+                names=["doc_id", "n_shingles", "h1", "h2", "counts"])
 
     return docs.select("doc_id", "text").mapInArrow(
         measure, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
-                 "n_shingles long, h1 long, h2 long")
+                 "n_shingles long, h1 long, h2 long, counts binary")
 
 
-def _blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(h1, block) for the sets that share a key with a different set."""
+def _blocks(docs: DataFrame, first: DataFrame, width: int, percent: int) -> DataFrame:
+    """(h1, block) for sets that share a key with a different set and may overlap enough."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             keys, sets = [], []
@@ -102,10 +104,33 @@ def _blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     keys = docs.select("text").mapInArrow(emit, "key long, h1 long")
     # A set's rows are spread over many keys, so even a group of near copies that holds a
-    # large share of the documents adds to every task alike; the window keeps one row.
-    hub = F.min("h1").over(Window.partitionBy("key").orderBy("h1"))
-    shared = keys.select("h1", hub.alias("hub")).where("h1 <> hub").distinct()
-    return components(shared).toDF("h1", "block")
+    # large share of the documents adds to every task alike. Copies of a set count once, and
+    # of all keys that the same sets share, one goes on.
+    ordered, whole = Window.partitionBy("key").orderBy("h1"), Window.partitionBy("key")
+    new = F.col("h1") != F.coalesce(F.lag("h1").over(ordered), F.bitwise_not("h1"))
+    shared = (keys.withColumn("new", new)
+              .withColumn("n", F.sum(F.col("new").cast("int")).over(whole)).where("n > 1")
+              .withColumn("sharers", F.bit_xor(F.when(F.col("new"), F.col("h1"))).over(whole))
+              .where("new").select("sharers", "n", "h1").distinct())
+    shared = settle(shared)
+    hub = F.min("h1").over(Window.partitionBy("sharers", "n").orderBy("h1"))
+    stars = shared.where(F.col("n") > MOST_POINTS).select("h1", hub.alias("hub")).where("h1 <> hub")
+
+    def near(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("sharers", "ascending"), ("n", "ascending")])
+        sharers, h1 = rows.column("sharers").to_numpy(), rows.column("h1").to_numpy()
+        points = np.frombuffer(b"".join(rows.column("counts").to_pylist()), "<u4").reshape(len(h1), -1)
+        cuts = np.r_[0, np.flatnonzero(sharers[1:] != sharers[:-1]) + 1, len(h1)]
+        first = np.concatenate([a + near_groups(points[a:b].astype(np.int64), percent)
+                                for a, b in zip(cuts[:-1], cuts[1:])])
+        tied = first != np.arange(len(h1))
+        return pa.table({"h1": h1[tied], "hub": h1[first[tied]]})
+
+    few = shared.where(F.col("n") <= MOST_POINTS)
+    tasks = few.count() // MOST_POINTS + 1
+    close = (few.join(first.select("h1", "counts"), "h1")
+             .groupBy(F.pmod("sharers", F.lit(tasks)).alias("task")).applyInArrow(near, "h1 long, hub long"))
+    return components(close.union(stars)).toDF("h1", "block")
 
 
 def _links_in_tiles(members: DataFrame, width: int, percent: int) -> DataFrame:
@@ -138,9 +163,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     named = docs.where(F.col("doc_id").isNotNull())
     table = settle(shingle_table(docs, width))
     first = (table.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("h1", "h2")
-             .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles")))
+             .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"),
+                  F.first("counts").alias("counts")))
 
-    blocks = first.join(_blocks(named, width, percent), "h1")
+    blocks = first.join(_blocks(named, first, width, percent), "h1")
     sizes = blocks.groupBy("block").agg(F.sum("n_shingles").alias("total"))
     tiles = F.ceil(F.col("total") / TILE_SHINGLES).cast("int")
     placed = (blocks.join(sizes, "block")
@@ -151,7 +177,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = _links_in_tiles(placed.join(named, "doc_id"), width, percent)
     roots = components(links).toDF("first", "root")
 
-    named_first = first.drop("n_shingles").join(roots, "first", "left").select(
+    named_first = first.drop("n_shingles", "counts").join(roots, "first", "left").select(
         "h1", "h2", F.coalesce("root", "first").alias("component"))
     return table.join(named_first, ["h1", "h2"], "left").select(
         "doc_id", "n_shingles",

@@ -36,7 +36,7 @@ def odd_docs(spark):
     base = prose(1, 300)
     near = base.replace(base.split()[100], "changed", 1)
     long = prose(2, 30_000)
-    rows = [(1, base, "xx", "a"), (2, base.upper().replace("É", "é"), "xx", "a"), (3, near, None, "b"),
+    rows = [(1, base, "xx", "a"), (2, base.translate({k: k - 32 for k in range(97, 123)}), "xx", "a"), (3, near, None, "b"),
             (4, None, None, None), (5, "", "xx", "a"), (6, "one", "yy", None), (7, "one", "yy", "b"),
             (8, " \n\t ", "yy", "b"), (9, long, "xx", "a"), (10, long[:4000] + prose(3, 50), "xx", "c"),
             (11, "Ab!" * 700, "yy", "c"), (11, prose(4, 40), "yy", "c"), (12, base, "xx", "a"),
