@@ -27,9 +27,9 @@ from cinerank.llm.count_tree import group_counts, linked_groups, near_groups
 from cinerank.llm.texts import mix, read_table, shingle_sets, text_blocks
 
 # Beyond so many shingles, a block is cut into tiles.
-TILE_SHINGLES = 2_000_000
+TILE_SHINGLES = 500_000
 # Points that one task compares at a time. A key that more sets share joins all of them.
-MOST_POINTS = 20_000
+MOST_POINTS = 10_000
 # Parts more than the largest difference: so many parts of linked sets agree at least, which
 # allows a set with fewer empty parts to leave those out.
 SPARE = 3
