@@ -344,8 +344,8 @@ def service_store(spark: SparkSession, data_dir: str) -> updates.RatingStore:
 
 def als_train_job(spark: SparkSession, data_dir: str, rank: int = model.DEFAULT_RANK) -> DataFrame:
     """Factors (side, id, features) of ALS fitted on all current ratings."""
-    m, _ = model.fit(current(spark, data_dir), rank=rank)
-    return model.factors_of(m)
+    m, settings = model.fit(current(spark, data_dir), rank=rank)
+    return model.publish(rating_store(spark, data_dir, "als_train").table("models"), m, settings)
 
 
 def als_rank_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,8 +411,10 @@ def click_source(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 
 def stream_state(spark: SparkSession, data_dir: str) -> rating_stream.ClickStreamState:
     """Run (or resume) the click stream of this input until it is caught up."""
+    # The stream starts from the exported ratings, so another export starts another state.
     state = rating_stream.ClickStreamState(
-        spark, work_dir(spark, "stream", dataset_key(data_dir), "ratings"))
+        spark, work_dir(spark, "stream", dataset_key(data_dir), "ratings",
+                        input_version(spark, data_dir, ("ratings",))))
     rating_stream.run_rating_stream(state, current(spark, data_dir),
                                     click_source(spark, data_dir),
                                     movies=Tables(spark, data_dir).movies)
@@ -451,19 +453,38 @@ def hourly_rating_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------------ refreshes
 
+REFRESH_INPUTS = ("movies", "accounts", "ratings", "rating_events", "rating_forms")
+
+
+def input_version(spark: SparkSession, data_dir: str, tables: tuple[str, ...] = REFRESH_INPUTS) -> str:
+    """A name for the present input files: a hash of their paths, lengths and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+        [f"{data_dir.rstrip('/')}/{name}.parquet" for name in tables])
+    facts = F.xxhash64("path", "length", "modificationTime")
+    found = files.select(facts.alias("h")).agg(F.count("*"), F.bit_xor("h")).first()
+    return f"input-{found[0]}-{(found[1] or 0) & (2**64 - 1):016x}"
 
-def onboard_and_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New users' first clicks applied, ALS retrained, their top ten."""
+
+def onboard_and_recommend_job(spark: SparkSession, data_dir: str,
+                              run_id: str | None = None) -> DataFrame:
+    """New users' first clicks applied, ALS retrained, their top ten.
+
+    ``run_id`` names the run; by default unchanged input files continue the same run.
+    """
     t = Tables(spark, data_dir)
     return refresh.onboard_and_recommend(
         spark, rating_store(spark, data_dir, "onboard_and_recommend"), t.accounts, t.ratings,
-        t.rating_events, t.movies)
+        t.rating_events, t.movies, run_id=run_id or input_version(spark, data_dir))
+
 
+def nightly_refresh_job(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """The nightly rebuild: clicks and forms in, statistics, model, feeds.
 
-def nightly_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nightly rebuild: clicks and forms in, statistics, model, feeds."""
+    ``run_id`` names the night; by default unchanged input files continue the same run.
+    """
     t = Tables(spark, data_dir)
     return refresh.nightly_refresh(
         spark, rating_store(spark, data_dir, "nightly_refresh"), t.accounts, t.ratings,
         t.rating_events, t.rating_forms, t.movies,
+        run_id=run_id or input_version(spark, data_dir),
         tuning=service_store(spark, data_dir).table("tuning"))

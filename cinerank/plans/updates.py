@@ -57,12 +57,6 @@ def ingest_catalog(store: RatingStore, movies: DataFrame) -> DataFrame:
     return checked
 
 
-def current_or(store: RatingStore, fallback: DataFrame) -> DataFrame:
-    """The stored current ratings, or ``fallback`` when nothing is stored yet."""
-    df = store.ratings.read()
-    return fallback if df is None else df
-
-
 def upsert_clicks(store: RatingStore, stored: DataFrame, events: DataFrame,
                   meta: dict | None = None) -> DataFrame:
     """Apply every valid click (one per event id) and write the ratings as a new version."""

@@ -27,6 +27,7 @@ def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -43,22 +44,20 @@ def build_session(master: str = "local[*]", app: str = "cinerank",
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None):
-        spark.conf.set(CHECKPOINT_CONF, checkpoint_dir)
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session does not name one, a folder under the session's warehouse
-    directory (shared storage on a cluster) is set as the session's checkpoint folder.
+    Spark takes that setting only when a session starts. Where it is unset, the folder given
+    to ``SparkContext.setCheckpointDir`` serves; without either, no job can persist anything.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        root = f"{warehouse}/_cinerank_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, root)
+        raise RuntimeError(
+            f"set {CHECKPOINT_CONF} to a shared folder when the session is built, or call "
+            "SparkContext.setCheckpointDir")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")

@@ -17,7 +17,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from cinerank.session import CHECKPOINT_CONF, NAMESPACE_CONF, build_session
+from cinerank.session import NAMESPACE_CONF, build_session
 from cinerank.sources.tables import SCHEMAS, table_path
 
 # Python renders Spark timestamps in the process time zone; pin it to UTC.
@@ -34,9 +34,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session(master="local[8]", shuffle_partitions=8, driver_memory="8g")
-    if not s.conf.get(CHECKPOINT_CONF, None):
-        s.conf.set(CHECKPOINT_CONF, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    s = build_session(master="local[8]", shuffle_partitions=8, driver_memory="8g",
+                      checkpoint_dir=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     # Every test session keeps its stores and stream state apart from other runs.
     s.conf.set(NAMESPACE_CONF, f"test-{uuid.uuid4().hex[:12]}")
     yield s

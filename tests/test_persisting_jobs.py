@@ -65,9 +65,9 @@ def test_nightly_rerun_reuses_finished_steps(spark, sf0001):
     t = Tables(spark, sf0001)
     store = _store(spark, "t-nightly")
     args = (t.accounts, t.ratings, t.rating_events, t.rating_forms, t.movies)
-    first = refresh.nightly_refresh(spark, store, *args)
+    first = refresh.nightly_refresh(spark, store, *args, run_id="night-1")
     n_versions = len(store.ratings.versions())
-    second = refresh.nightly_refresh(spark, store, *args)
+    second = refresh.nightly_refresh(spark, store, *args, run_id="night-1")
     assert len(store.ratings.versions()) == n_versions == 2
     assert len(store.table("models").versions()) == 1
     assert len(store.quarantine("clicks").versions()) == 1
@@ -91,7 +91,7 @@ def test_onboarding_recommends_only_new_clickers_unseen_eligible_items(spark, sf
     t = Tables(spark, sf001)
     store = _store(spark, "t-onboard")
     recs = refresh.onboard_and_recommend(spark, store, t.accounts, t.ratings,
-                                         t.rating_events, t.movies)
+                                         t.rating_events, t.movies, run_id="first")
     before = ratings.current_ratings(t.ratings)
     after = store.ratings.read()
     new = (t.accounts.select("user_id")
@@ -131,3 +131,14 @@ def test_bootstrap_trains_once_then_reuses_the_stored_model(spark, sf0001):
     assert first.n_user_vectors == cur.select("user_id").distinct().count()
     assert first.n_item_vectors == cur.select("item_id").distinct().count()
     assert first["rank"] in (2, 4, 8, 16, 32)
+
+
+def test_changed_input_starts_a_new_run(spark, tmp_path):
+    def save(n):
+        for name in ("movies", "ratings"):
+            spark.range(n).write.mode("overwrite").parquet(f"{tmp_path}/{name}.parquet")
+    save(3)
+    first = jobs.input_version(spark, str(tmp_path), ("movies", "ratings"))
+    assert jobs.input_version(spark, str(tmp_path), ("movies", "ratings")) == first
+    save(4)
+    assert jobs.input_version(spark, str(tmp_path), ("movies", "ratings")) != first
