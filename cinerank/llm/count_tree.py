@@ -64,24 +64,6 @@ class CountTree:
         return rows[(100 + percent) * bound >= percent * (size + self.points[rows].sum(axis=1))]
 
 
-def near_groups(points: np.ndarray, percent: int) -> np.ndarray:
-    """For each point, the first point that it reaches over pairs within the overlap bound."""
-    group = np.arange(len(points))
-    if len(points) <= 4 * LEAF:
-        sizes = points.sum(axis=1)
-        bound = np.minimum(points[:, None], points[None]).sum(axis=2)
-        close = (100 + percent) * bound >= percent * (sizes[:, None] + sizes[None])
-        near = [np.flatnonzero(row) for row in close]
-    else:
-        tree = CountTree(points)
-        near = (tree.near(point, percent) for point in points)
-    for k, others in enumerate(near):
-        joined = np.unique(np.r_[group[others], group[k]])
-        if len(joined) > 1:
-            group[np.isin(group, joined)] = joined[0]
-    return group
-
-
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first set that links reach from it.
 
