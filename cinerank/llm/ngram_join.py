@@ -4,9 +4,11 @@ Documents are linked when the overlap of their shingle sets reaches a given shar
 union. Finding the links takes three steps, none of which compares all pairs:
 
 1. **Blocks.** Two linked sets differ in few shingles. If the hash range is cut into more
-   parts than that, some part of both sets is the same, so its hash is a key that linked
-   sets share. Copies count once here, however many there are. Documents that share keys,
-   directly or through others, form a block.
+   parts than that, some parts of both sets are the same, so their hashes are keys that
+   linked sets share. As linked sets share several, each set can do without its most common
+   keys: these are what documents share that only have a passage in common. Copies count
+   once here, however many there are. Documents that share a remaining key, directly or
+   through others, form a block.
 2. **Count trees.** Within a block, an R-tree over group counts
    (:mod:`cinerank.llm.count_tree`) finds the pairs whose overlap can be large enough, and
    the shingle sets themselves decide. Large blocks are cut into tiles, one task for every
@@ -29,8 +31,7 @@ from cinerank.llm.texts import mix, read_table, shingle_sets, text_blocks
 
 # Beyond so many shingles, a block is cut into tiles.
 TILE_SHINGLES = 2_000_000
-# Parts more than the largest difference: so many parts of linked sets agree at least, which
-# allows a set with fewer empty parts to leave those out.
+# Least number of parts more than the largest difference. So many parts of linked sets agree.
 SPARE = 3
 
 
@@ -43,8 +44,15 @@ def _size_class(size: int, percent: int) -> tuple[int, int]:
     return k, top
 
 
-def _block_keys(elements: np.ndarray, percent: int) -> list[np.ndarray]:
-    """Keys of a sorted set of hashes; any two linked, different sets share one."""
+def _block_keys(elements: np.ndarray, percent: int) -> list[tuple[np.ndarray, int, int]]:
+    """(keys, size class, number of keys to drop) for each size class of a sorted set of hashes.
+
+    Any two linked, different sets agree in ``spare`` parts of a common class. Of the agreeing
+    parts, take the one whose key is the rarest in the corpus: in both sets, at least
+    ``spare - 1`` parts have more common keys, so it is still there when each set drops that
+    many of its most common ones. Empty parts are taken for the most common; a set with too
+    many of them keeps all its keys.
+    """
     classes = {_size_class(len(elements), percent),
                _size_class(len(elements) * 100 // percent, percent)}
     sums = np.r_[np.uint64(0), np.cumsum(mix(elements))]
@@ -53,13 +61,15 @@ def _block_keys(elements: np.ndarray, percent: int) -> list[np.ndarray]:
         most = 2 * (top - 1) * (100 - percent) // (100 + percent)
         if not most:  # linked sets of this size are the same
             continue
-        parts = most + SPARE
+        spare = SPARE + most // 2
+        parts = most + spare
         cuts = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
         at = np.r_[0, np.searchsorted(elements, cuts), len(elements)]
         own = mix(sums[at[1:]] - sums[at[:-1]]
                   + mix(np.arange(parts, dtype=np.uint64) + np.uint64(k << 32)))
         filled = at[1:] > at[:-1]
-        keys.append(own[filled] if (~filled).sum() < SPARE else own)
+        left = spare - 1 - int((~filled).sum())
+        keys.append((own[filled], k, left) if left >= 0 else (own, k, 0))
     return keys
 
 
@@ -92,20 +102,27 @@ def _blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
             keys, sets = [], []
             for elements in shingle_sets(block.column("text"), width):
                 if len(elements):
-                    for own in _block_keys(elements, percent):
+                    for own, k, drop in _block_keys(elements, percent):
                         keys.append(own)
-                        sets.append(np.full(len(own), _set_hashes(elements)[0]))
+                        sets.append((len(own), _set_hashes(elements)[0], k << 32 | drop))
             if keys:
+                sizes, h1, rule = np.array(sets, np.int64).T
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(sets))],
-                    names=["key", "h1"])
+                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(h1, sizes)),
+                     pa.array(np.repeat(rule, sizes))], names=["key", "h1", "rule"])
 
-    keys = docs.select("text").mapInArrow(emit, "key long, h1 long")
+    keys = docs.select("text").mapInArrow(emit, "key long, h1 long, rule long")
     # A set's rows are spread over many keys, so even a group of near copies that holds a
-    # large share of the documents adds to every task alike; the window keeps one row.
-    hub = F.min("h1").over(Window.partitionBy("key").orderBy("h1"))
-    shared = keys.select("h1", hub.alias("hub")).where("h1 <> hub").distinct()
-    return components(shared).toDF("h1", "block")
+    # large share of the documents adds to every task alike.
+    ordered, whole = Window.partitionBy("key").orderBy("h1"), Window.partitionBy("key")
+    new = F.coalesce(F.col("h1") != F.lag("h1").over(ordered), F.lit(True))
+    shared = (keys.withColumn("new", new)
+              .withColumn("n", F.sum(F.col("new").cast("int")).over(whole)).where("new AND n > 1"))
+    common = F.row_number().over(Window.partitionBy("h1", "rule").orderBy(F.desc("n"), "key"))
+    rare = shared.withColumn("common", common).where("common > (rule & 4294967295)")
+    hub = F.min("h1").over(ordered)
+    links = rare.select("h1", hub.alias("hub")).where("h1 <> hub").distinct()
+    return components(links).toDF("h1", "block")
 
 
 def _links_in_tiles(members: DataFrame, width: int, percent: int) -> DataFrame:

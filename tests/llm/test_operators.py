@@ -81,6 +81,13 @@ def test_tiles_lose_no_link(spark, monkeypatch):
     assert {r.component_id for r in whole} == {0}
 
 
+def test_a_shared_passage_alone_forms_no_block(spark):
+    passage = prose(0, 150)
+    docs = spark.createDataFrame([(k, f"{passage} {prose(k + 1, 300)}") for k in range(40)],
+                                 "doc_id long, text string")
+    assert ngram_join._blocks(docs, 5, 80).count() == 0
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     rows = ngram_join.near_duplicates(odd_docs, 3, 90).collect()
     assert len(rows) == odd_docs.count()
