@@ -19,10 +19,6 @@ def dot(u: Column, v: Column) -> Column:
     return F.when(F.size(u) == F.size(v), summed)
 
 
-def has_null_element(v: Column) -> Column:
-    return F.exists(v, lambda x: x.isNull())
-
-
 def is_well_formed(v: Column, rank: int | Column | None = None) -> Column:
     """Not null, no null/NaN/infinite element and, if given, exactly ``rank`` long."""
     ok = v.isNotNull() & ~F.exists(

@@ -71,6 +71,11 @@ def top_rated_by_genre_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.top_rated_by_genre(stats(spark, data_dir), Tables(spark, data_dir).movies)
 
 
+def user_top_genres_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genres of each user's highest-rated movies, to seed a genre-aware slate."""
+    return catalog.user_top_genres(current(spark, data_dir), Tables(spark, data_dir).movies)
+
+
 def duplicate_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles listed under several ids, so that no job keys on a title."""
     return catalog.duplicate_titles(Tables(spark, data_dir).movies)
@@ -144,8 +149,7 @@ def stale_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert and update records a click batch produces, old and new values."""
     t = Tables(spark, data_dir)
-    winners = clicks.click_winners(clicks.valid_clicks(t.rating_events))
-    return clicks.change_log(current(spark, data_dir), winners)
+    return clicks.change_log(t.ratings, clicks.click_ratings(clicks.valid_clicks(t.rating_events)))
 
 
 # ------------------------------------------------------------------------- scoring
@@ -293,42 +297,35 @@ def catalog_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                   Tables(spark, data_dir).movies)
 
 
-def upserted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current ratings after every valid click (not persisted)."""
-    winners = clicks.click_winners(clicks.valid_clicks(Tables(spark, data_dir).rating_events))
-    return clicks.apply_updates(current(spark, data_dir), winners)
-
-
 def rating_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all valid clicks to the current ratings and publish the new version."""
-    return updates.upsert_clicks(rating_store(spark, data_dir, "rating_upsert"),
-                                 current(spark, data_dir), Tables(spark, data_dir).rating_events)
+    t = Tables(spark, data_dir)
+    return updates.upsert_clicks(rating_store(spark, data_dir, "rating_upsert"), t.ratings,
+                                 t.rating_events)
 
 
 def item_stats_after_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics after the click batch, recomputed for touched movies."""
     st = rating_store(spark, data_dir, "item_stats_after_upsert")
-    events = Tables(spark, data_dir).rating_events
-    before = current(spark, data_dir)
-    after = updates.upsert_clicks(st, before, events)
-    # The changed pairs come from the batch itself: a narrow merge, no table comparison.
-    changed = clicks.change_log(before, clicks.click_winners(clicks.valid_clicks(events)))
-    return updates.refresh_item_stats(st, ratings.item_stats(before), after, changed)
+    t = Tables(spark, data_dir)
+    after = updates.upsert_clicks(st, t.ratings, t.rating_events)
+    changed = rating_change_log_job(spark, data_dir)
+    return updates.refresh_item_stats(st, stats(spark, data_dir), after, changed)
 
 
 def form_ratings_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid form slots applied to the current ratings as a new version."""
-    return updates.upsert_forms(rating_store(spark, data_dir, "form_ratings_upsert"),
-                                current(spark, data_dir), Tables(spark, data_dir).rating_forms)
+    t = Tables(spark, data_dir)
+    return updates.upsert_forms(rating_store(spark, data_dir, "form_ratings_upsert"), t.ratings,
+                                t.rating_forms)
 
 
 def recommend_touched_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh top 10 for the users whose ratings the click batch changed."""
     t = Tables(spark, data_dir)
-    before = current(spark, data_dir)
-    winners = clicks.click_winners(clicks.valid_clicks(t.rating_events))
-    changes = clicks.change_log(before, winners)
-    after = clicks.apply_updates(before, winners)
+    posted = clicks.click_ratings(clicks.valid_clicks(t.rating_events))
+    changes = clicks.change_log(t.ratings, posted)
+    after = clicks.apply_updates(t.ratings, posted)
     elig = catalog.eligible_items(ratings.item_stats(after), t.movies)
     users = changes.select("user_id").distinct()
     return recommend.recommend_users(spark, users, elig, after, t.factors)

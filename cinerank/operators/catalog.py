@@ -64,6 +64,21 @@ def top_rated_by_genre(stats: DataFrame, movies: DataFrame, k: int = TOP_K,
                          "avg_rating", "n_ratings")
 
 
+def user_top_genres(current: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user, the genres of the movies with the user's highest rating, and how many each.
+
+    Only movies of the catalog that have a genre count; a movie counts under each of its own.
+    """
+    genres = movies.select("item_id", F.array_distinct(genre_list(F.col("genres"))).alias("genres"))
+    counting = current.join(genres.where(F.size("genres") > 0), "item_id")
+    # One row per user, rating and genre, so a busy user's rows are combined before the shuffle.
+    counts = (counting.select("user_id", "rating", F.explode("genres").alias("genre"))
+              .groupBy("user_id", "rating", "genre").agg(F.count("*").alias("n_favourites")))
+    top = F.max("rating").over(Window.partitionBy("user_id"))
+    return (counts.withColumn("top_rating", top).where("rating = top_rating")
+            .select("user_id", "genre", "n_favourites", "top_rating"))
+
+
 def catalog_ingest(movies: DataFrame) -> DataFrame:
     """Every catalog row with its genre list and a reject reason for unusable titles."""
     return movies.select(
@@ -162,3 +177,12 @@ SELECT item_id, title, genres,
             THEN 'no_title' END AS reject_reason
 FROM movies
 """
+
+USER_TOP_GENRES_SQL = CURRENT_RATINGS_SQL + """,
+g AS (SELECT DISTINCT item_id, unnest(string_split(genres, '|')) AS genre
+      FROM movies WHERE genres <> '(no genres listed)'),
+r AS (SELECT user_id, item_id, rating, genre FROM current_ratings JOIN g USING (item_id)),
+t AS (SELECT user_id, max(rating) AS top_rating FROM r GROUP BY user_id)
+SELECT user_id, genre, count(*) AS n_favourites, top_rating
+FROM r JOIN t USING (user_id) WHERE rating = top_rating GROUP BY user_id, genre, top_rating
+"""

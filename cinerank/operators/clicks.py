@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.parse import is_blank, parse_id, parse_score, seconds_between, utc_date
 from cinerank.operators.catalog import rank_top_k
-from cinerank.operators.ratings import CURRENT_RATINGS_SQL, PAIR
+from cinerank.operators.ratings import (CURRENT_RATINGS_SQL, PAIR, current_ratings, recency_key,
+                                        valid_ratings)
 from cinerank.operators.scoring import dot_sql
-from cinerank.session import checkpoint_root
 
 CLICK_COLUMNS = ["event_id", "user_ref", "item_id", "score", "sent_at", "received_at"]
 
@@ -79,72 +79,37 @@ def _stored_wins(s_time: Column, s_rating: Column, u_time: Column, u_rating: Col
     return s_time.isNotNull() & (F.struct(s_time, s_rating) > F.struct(u_time, u_rating))
 
 
-# Largest number of update rows merged by broadcasting them to the stored rows.
-BROADCAST_UPDATES = 2_000_000
+def click_ratings(clicks: DataFrame) -> DataFrame:
+    """Valid clicks in the form of ratings, dated by when they were sent."""
+    return clicks.select(*PAIR, "rating", F.col("sent_at").alias("rated_at"))
 
 
-def merge_updates(stored: DataFrame, winners: DataFrame,
-                  broadcast_rows: int = BROADCAST_UPDATES) -> DataFrame:
-    """Merge of stored ratings with one winning update per pair.
+def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Ratings after the updates: one row per stored or updated pair.
 
-    Returns both sides and the outcome: ``old_*`` (stored), ``new_*`` (after) and
-    ``updated`` (true when the update replaced or inserted the row).
+    Both tables are aggregated together, so either may hold several rows of a pair: a raw
+    history can be passed as it is, and is then read and shuffled once.
+    """
+    columns = [*PAIR, "rating", "rated_at"]
+    return current_ratings(stored.select(columns).unionByName(updates.select(columns)))
+
+
+def change_log(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """Pairs whose row changed: insert or update, with the old and the new values.
 
-    Updates are usually few against a large stored table. When their count is at most
-    ``broadcast_rows`` they are broadcast: every stored row is matched narrowly (no
-    shuffle of the stored table), the pairs that matched are found by a broadcast
-    semi-join, and the remaining updates are added as inserts. Beyond the bound the
-    merge is a full outer join on the pair.
+    As in ``apply_updates``, both tables may hold several rows of a pair.
     """
-    s = stored.select(*PAIR, F.col("rating").alias("old_rating"),
-                      F.col("rated_at").alias("old_rated_at"))
-    checkpoint_root(winners.sparkSession)
-    # Materialised once in the shared checkpoint folder: the size check and both merge
-    # branches read it instead of recomputing the updates.
-    u = winners.select(*PAIR, F.col("rating").alias("upd_rating"),
-                       F.col("rated_at").alias("upd_rated_at")).checkpoint()
-    if u.count() <= broadcast_rows:
-        kept = s.join(F.broadcast(u), PAIR, "left")
-        matched = s.join(F.broadcast(u.select(*PAIR)), PAIR, "left_semi").select(*PAIR)
-        inserts = (u.join(matched, PAIR, "left_anti")
-                   .select(*PAIR, F.lit(None).cast("double").alias("old_rating"),
-                           F.lit(None).cast("timestamp").alias("old_rated_at"),
-                           "upd_rating", "upd_rated_at"))
-        j = kept.unionByName(inserts)
-    else:
-        j = s.join(u, PAIR, "full_outer")
-    take = F.col("upd_rating").isNotNull() & (
-        F.col("old_rating").isNull()
-        | ~_stored_wins(F.col("old_rated_at"), F.col("old_rating"),
-                        F.col("upd_rated_at"), F.col("upd_rating")))
-    return j.select(
-        *PAIR, "old_rating", "old_rated_at",
-        F.when(take, F.col("upd_rating")).otherwise(F.col("old_rating")).alias("new_rating"),
-        F.when(take, F.col("upd_rated_at")).otherwise(F.col("old_rated_at")).alias("new_rated_at"),
-        take.alias("updated"))
-
-
-def apply_updates(stored: DataFrame, winners: DataFrame,
-                  broadcast_rows: int = BROADCAST_UPDATES) -> DataFrame:
-    """Ratings after applying the winning updates (one row per stored or updated pair)."""
-    m = merge_updates(stored, winners, broadcast_rows)
-    return m.select(*PAIR, F.col("new_rating").alias("rating"),
-                    F.col("new_rated_at").alias("rated_at"))
-
-
-def change_log(stored: DataFrame, winners: DataFrame,
-               broadcast_rows: int = BROADCAST_UPDATES) -> DataFrame:
-    """Pairs whose row changed: insert or update, with the old and the new values."""
-    m = merge_updates(stored, winners, broadcast_rows)
-    changed = m.where(
-        F.col("updated") & (F.col("old_rating").isNull()
-                            | ~F.col("old_rating").eqNullSafe(F.col("new_rating"))
-                            | ~F.col("old_rated_at").eqNullSafe(F.col("new_rated_at"))))
-    return changed.select(
-        *PAIR,
-        F.when(F.col("old_rating").isNull(), F.lit("insert")).otherwise(F.lit("update"))
-         .alias("change"),
-        "old_rating", "old_rated_at", "new_rating", "new_rated_at")
+    def side(rows: DataFrame, is_update: bool) -> DataFrame:
+        return valid_ratings(rows).select(*PAIR, recency_key().alias("k"),
+                                          F.lit(is_update).alias("is_update"))
+
+    best = (side(stored, False).unionByName(side(updates, True)).groupBy(*PAIR)
+            .agg(F.max(F.when(~F.col("is_update"), F.col("k"))).alias("old"),
+                 F.max(F.when(F.col("is_update"), F.col("k"))).alias("new")))
+    return best.where("new IS NOT NULL AND (old IS NULL OR new > old)").select(
+        *PAIR, F.when(F.col("old").isNull(), F.lit("insert")).otherwise(F.lit("update")).alias("change"),
+        F.col("old.score").alias("old_rating"), F.col("old.time").alias("old_rated_at"),
+        F.col("new.score").alias("new_rating"), F.col("new.time").alias("new_rated_at"))
 
 
 def stale_clicks(stored: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -210,15 +175,6 @@ def popular_items(clicks: DataFrame, k: int = 10) -> DataFrame:
         F.col("position").cast("int"), "item_id", "n_clicks")
 
 
-def hourly_activity(clicks: DataFrame) -> DataFrame:
-    """Valid clicks per UTC hour of event time (batch form of the streaming report)."""
-    return (clicks.groupBy(F.window("sent_at", "1 hour").alias("w"))
-            .agg(F.count(F.lit(1)).alias("n_clicks"),
-                 F.count_distinct("user_id").alias("n_users"),
-                 F.avg("rating").alias("avg_rating"))
-            .select(F.col("w.start").alias("window_start"), "n_clicks", "n_users", "avg_rating"))
-
-
 # DuckDB SQL: typed clicks, as the validation above defines them.
 RATING_VALIDATION_SQL = """
 WITH t AS (

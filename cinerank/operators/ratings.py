@@ -82,9 +82,9 @@ def duplicate_rating_pairs(ratings: DataFrame) -> DataFrame:
 
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Item ids that ratings use but the catalog lacks, with rows and distinct users."""
-    per_item = ratings.groupBy("item_id").agg(
+    orphans = ratings.join(movies.select("item_id"), "item_id", "left_anti")
+    return orphans.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
-    return per_item.join(movies.select("item_id"), "item_id", "left_anti")
 
 
 # DuckDB SQL over the raw tables, shared by the statements below: current ratings.

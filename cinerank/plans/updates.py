@@ -65,8 +65,8 @@ def upsert_clicks(store: RatingStore, stored: DataFrame, events: DataFrame,
     rejected = (checked.where(F.col("reject_reason").isNotNull())
                 .select("event_id", "user_ref", "item_id", "score", "sent_at", "reject_reason"))
     store.quarantine("clicks").write(rejected, meta=meta)
-    winners = clicks.click_winners(checked.where(F.col("reject_reason").isNull()))
-    v = store.ratings.write(clicks.apply_updates(stored, winners), meta=meta)
+    valid = clicks.click_ratings(checked.where(F.col("reject_reason").isNull()))
+    v = store.ratings.write(clicks.apply_updates(stored, valid), meta=meta)
     checked.unpersist()
     return store.ratings.read(v)
 
@@ -81,22 +81,12 @@ def upsert_forms(store: RatingStore, stored: DataFrame, forms: DataFrame,
     return store.ratings.read(v)
 
 
-def touched_items(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Items with a pair whose row differs between two rating tables (or is new)."""
-    b = before.select(*ratings.PAIR, F.col("rating").alias("b_r"), F.col("rated_at").alias("b_t"))
-    changed = (after.join(b, ratings.PAIR, "left")
-               .where(F.col("b_r").isNull() | ~F.col("b_r").eqNullSafe(F.col("rating"))
-                      | ~F.col("b_t").eqNullSafe(F.col("rated_at"))))
-    return changed.select("item_id").distinct()
-
-
 def refresh_item_stats(store: RatingStore, stats_before: DataFrame, after: DataFrame,
                        touched: DataFrame, meta: dict | None = None) -> DataFrame:
     """Statistics after an upsert, recomputing only the items the upsert touched.
 
     ``touched`` holds the ``item_id`` of every changed pair (from the change log of the
-    update batch, or ``touched_items`` when only the two tables are at hand). Untouched
-    items keep their previous row; touched items are aggregated again from their
+    update batch). Untouched items keep their previous row; touched items are aggregated again from their
     current ratings (a replaced rating counts only with its new score). Writes the
     statistics as a new version.
     """

@@ -12,6 +12,7 @@ CASES = [
     (jobs.holdout_split_job, scoring.HOLDOUT_SPLIT_SQL),
     (jobs.item_stats_job, ratings.ITEM_STATS_SQL),
     (jobs.user_stats_job, ratings.USER_STATS_SQL),
+    (jobs.user_top_genres_job, catalog.USER_TOP_GENRES_SQL),
     (jobs.duplicate_rating_pairs_job, ratings.DUPLICATE_RATING_PAIRS_SQL),
     (jobs.orphan_ratings_job, ratings.ORPHAN_RATINGS_SQL),
     (jobs.eligible_items_job, catalog.ELIGIBLE_ITEMS_SQL),

@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from cinerank.operators import clicks, ratings, scoring, search
+from cinerank.operators import catalog, clicks, ratings, scoring, search
 from tests.test_recommend import CATALOG, FACTORS, RATINGS
 
 
@@ -165,14 +165,38 @@ def test_popular_items_counts_each_event_once(spark, sf001):
         assert r.n_clicks == truth[r.item_id] and truth[r.item_id] >= tenth
 
 
-def test_both_merge_strategies_agree(spark, odd):
+def test_a_raw_history_can_be_updated(spark, odd):
     from cinerank import jobs
     t = jobs.Tables(spark, odd)
     stored = jobs.current(spark, odd)
-    winners = clicks.click_winners(clicks.valid_clicks(t.rating_events))
-    narrow = clicks.apply_updates(stored, winners)
-    full = clicks.apply_updates(stored, winners, broadcast_rows=-1)
-    assert sorted(map(tuple, narrow.collect())) == sorted(map(tuple, full.collect()))
-    a = clicks.change_log(stored, winners).collect()
-    b = clicks.change_log(stored, winners, broadcast_rows=-1).collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    valid = clicks.valid_clicks(t.rating_events)
+    winners, posted = clicks.click_winners(valid), clicks.click_ratings(valid)
+    for apply in (clicks.apply_updates, clicks.change_log):
+        assert sorted(map(str, apply(stored, winners).collect())) == sorted(
+            map(str, apply(t.ratings, posted).collect()))
+
+
+def test_top_genres_of_each_user(spark):
+    movies = spark.createDataFrame(
+        [(1, "A", "Drama|War|Drama"), (2, "B", "War"), (3, "C", "(no genres listed)"), (4, "D", None)],
+        "item_id long, title string, genres string")
+    rated = spark.createDataFrame(
+        [(7, 1, 4.0), (7, 2, 4.0), (7, 3, 5.0), (8, 2, 3.0), (8, 1, 2.0), (9, 4, 5.0), (9, 99, 5.0)],
+        "user_id long, item_id long, rating double")
+    assert sorted(map(tuple, catalog.user_top_genres(rated, movies).collect())) == [
+        (7, "Drama", 1, 4.0), (7, "War", 2, 4.0), (8, "War", 1, 3.0)]
+
+
+def test_orphans_count_rows_and_users(spark):
+    rated = spark.createDataFrame([(1, 5), (1, 5), (2, 5), (1, 6), (3, 7)], "user_id long, item_id long")
+    known = spark.createDataFrame([(6,)], "item_id long")
+    assert sorted(map(tuple, ratings.orphan_ratings(rated, known).collect())) == [(5, 3, 2), (7, 1, 1)]
+
+
+def test_terms_with_a_common_beginning_have_few_candidates(spark):
+    movies = spark.createDataFrame([(k, f"The {k:03d} days") for k in range(100)],
+                                   "item_id long, title string")
+    terms = spark.createDataFrame([(f"the {k:03d}",) for k in range(100)], "term string")
+    assert search.search_candidates(terms, movies).count() < 1500
+    found = search.title_search_batch(terms, movies).collect()
+    assert sorted((r.term, r.item_id) for r in found) == [(f"the {k:03d}", k) for k in range(100)]
