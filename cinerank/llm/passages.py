@@ -13,6 +13,9 @@ shuffle many times the corpus, so the suffixes are sorted in two steps:
    brought together by anchor. There, suffixes are compared by polynomial prefix hashes,
    merge-sorted, and equal neighbours are verified with a second hash.
 
+The same search works on words in place of bytes: each word is then one 64-bit hash, and equal
+passages may differ in the white space between their words.
+
 Copies of a run are counted before the shuffle and sent on once. Runs of a very common anchor
 are cut into tiles, one task for every two of them, so that no task holds all of them.
 """
@@ -26,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from cinerank.llm.components import settle
-from cinerank.llm.texts import PrefixHashes, mix, read_table, text_blocks, utf8
+from cinerank.llm.texts import PrefixHashes, mix, read_table, text_blocks, utf8, word_bounds
 
 GRAM = 64
 # Runs that one task compares at a time (about 600 bytes each).
@@ -34,6 +37,18 @@ TILE_RUNS = 20_000
 _PLACE = np.uint64((1 << 28) - 1)
 
 
+def _units(column: pa.Array, words: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a string column, or a hash per word, and each row's offsets into them."""
+    data, offsets = utf8(column)
+    if not words:
+        return data, offsets
+    if not len(data):
+        return np.zeros(0, np.uint64), offsets
+    starts, ends = word_bounds(data, offsets)
+    hashes = mix(PrefixHashes(data).of(starts, ends) + (ends - starts).astype(np.uint64))
+    return hashes, np.searchsorted(starts, offsets)
+
+
 def _least(values: np.ndarray, width: int) -> np.ndarray:
     """The minimum of every ``width`` successive values."""
     padded = np.full(-(-len(values) // width) * width, np.uint64(2 ** 64 - 1))
@@ -66,10 +81,10 @@ def _runs(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.nd
             "anchor": grams[at].view(np.int64), "run": run.view(np.int64)}
 
 
-def _run_table(docs: DataFrame, length: int) -> DataFrame:
+def _run_table(docs: DataFrame, length: int, words: bool) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            found = _runs(*utf8(block.column("text")), length)
+            found = _runs(*_units(block.column("text"), words), length)
             rows = pa.array(found.pop("row"))
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id").take(rows), block.column("text_hash").take(rows),
@@ -82,7 +97,7 @@ def _run_table(docs: DataFrame, length: int) -> DataFrame:
         find, f"doc_id {kind}, text_hash long, start int, n int, at int, anchor long, run long")
 
 
-def _edges(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+def _edges(docs: DataFrame, runs: DataFrame, length: int, words: bool) -> DataFrame:
     """Repeated starts (doc_id, text_hash, start, n) in runs that occur once as a whole."""
     by_anchor = Window.partitionBy("anchor")
     partial = (runs.withColumn("kinds", F.count("*").over(by_anchor)).where("kinds > 1")
@@ -93,7 +108,7 @@ def _edges(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            data, offsets = utf8(block.column("text"))
+            data, offsets = _units(block.column("text"), words)
             asked = block.column("asked")
             rows = np.repeat(np.arange(len(asked)), asked.value_lengths().to_numpy())
             parts = asked.flatten()
@@ -122,15 +137,15 @@ def _edges(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         sizes = rows.column("n").to_numpy().astype(np.int64)
         texts = rows.column("part").to_pylist()
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        bases = np.cumsum([0] + [len(x) for x in texts])[:-1]
+        data = np.frombuffer(b"".join(texts), np.uint64 if words else np.uint8)
+        bases = np.cumsum([0] + [len(x) // data.itemsize for x in texts])[:-1]
         firsts = np.cumsum(np.r_[0, sizes])
         owner = np.repeat(np.arange(len(sizes)), sizes)
         step = np.arange(len(owner)) - firsts[owner]
         suffixes = bases[owner] + step
         hashes = PrefixHashes(data).of(suffixes, suffixes + length)
         order = np.argsort(hashes, kind="stable")
-        check = PrefixHashes(data ^ np.uint8(0x5A)).of(suffixes, suffixes + length)[order]
+        check = PrefixHashes(data ^ data.dtype.type(0x5A)).of(suffixes, suffixes + length)[order]
         same = (hashes[order][1:] == hashes[order][:-1]) & (check[1:] == check[:-1])
         repeated = np.zeros(len(owner) + 1, bool)
         repeated[order[1:][same]] = repeated[order[:-1][same]] = True
@@ -148,24 +163,26 @@ def _edges(docs: DataFrame, runs: DataFrame, length: int) -> DataFrame:
         compare, f"doc_id {kind}, text_hash long, start int, n int")
 
 
-def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def cut_repeats(docs: DataFrame, length: int = 400, words: bool = False) -> DataFrame:
     """Add what is left of each text without the repeated strings of ``length`` bytes.
 
+    With ``words``, strings are ``length`` whole words, whatever white space is between them.
+
     New columns: ``n_bytes``, ``n_removed``, ``n_spans`` (separate stretches removed) and
     ``kept`` (the remaining bytes; a cut may fall inside a character). Strings never cross
     documents and are judged on the given texts, not on what is left of them. A null text
     counts as empty, an empty one stays as it is; of rows that repeat as a whole, each loses
-    its text if that has ``length`` bytes or more. Columns with the new names are replaced.
+    its text if that has ``length`` bytes (or words) or more. Columns with the new names are replaced.
     """
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     keyed = docs.withColumn("_hash", F.xxhash64("text"))
     # Spark shuffles the texts once for both joins if these two frames hold the same columns.
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    table = _run_table(texts, length)
+    table = _run_table(texts, length, words)
     runs = settle(table.groupBy("anchor", "run").agg(
         F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("doc_id", "text_hash", "start", "n"))))
     whole = table.join(runs.where("copies > 1").select("anchor", "run"), ["anchor", "run"])
-    found = whole.select("doc_id", "text_hash", "start", "n").union(_edges(texts, runs, length))
+    found = whole.select("doc_id", "text_hash", "start", "n").union(_edges(texts, runs, length, words))
     spans = found.groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("start", "n")).alias("_spans")).toDF("_id", "_text", "_spans")
     joined = keyed.join(spans, keyed["doc_id"].eqNullSafe(spans["_id"])
@@ -178,9 +195,16 @@ def cut_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             spans = block.column("_spans")
             rows = np.repeat(np.arange(len(spans)), np.nan_to_num(
                 spans.value_lengths().to_numpy(zero_copy_only=False)).astype(int))
-            starts = offsets[rows] + spans.flatten().field("start").to_numpy()
-            np.add.at(removed, starts, 1)
-            np.add.at(removed, starts + spans.flatten().field("n").to_numpy() + length - 1, -1)
+            first = spans.flatten().field("start").to_numpy()
+            last = first + spans.flatten().field("n").to_numpy() + length - 2
+            if words and len(data):
+                starts, ends = word_bounds(data, offsets)
+                own = np.searchsorted(starts, offsets)[rows]
+                np.add.at(removed, starts[own + first], 1)
+                np.add.at(removed, ends[own + last], -1)
+            else:
+                np.add.at(removed, offsets[rows] + first, 1)
+                np.add.at(removed, offsets[rows] + last + 1, -1)
             gone = np.cumsum(removed)[:-1] > 0
             begins = np.zeros(len(data), bool)
             begins[1:] = gone[1:] & ~gone[:-1]

@@ -34,10 +34,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove strings of 400 bytes that occur more than once, and documents left without text."""
-    left = F.trim(F.make_valid_utf8(F.col("kept").cast("string")))
-    rows = passages.cut_repeats(docs).withColumn(
-        "text", F.when(F.col("n_removed") > 0, F.replace(left, F.lit("�"), F.lit(""))).otherwise(F.col("text")))
+    """Remove passages of over 50 words that occur more than once, and documents left without text."""
+    rows = passages.cut_repeats(docs, length=51, words=True).withColumn(
+        "text", F.when(F.col("n_removed") > 0, F.trim(F.col("kept").cast("string"), F.lit(" \t\n\v\f\r")))
+        .otherwise(F.col("text")))
     return (rows.where((F.col("n_removed") == 0) | (F.col("text") != ""))
             .withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns))
 

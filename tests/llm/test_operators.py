@@ -11,6 +11,7 @@ import os
 import random
 import struct
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -149,6 +150,25 @@ def test_repeats_match_brute_force(spark, length, monkeypatch):
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found] == cut(texts, length)
 
 
+def test_repeated_words_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(passages, "TILE_RUNS", 40)
+    rng = random.Random(8)
+    shared = [prose(k, 120).split() for k in range(3)]
+    texts = [None, "", " \n", "a b " * 20, "ß", " ".join(shared[0])]
+    for k in range(60):
+        part, a = rng.choice(shared), rng.randrange(80)
+        words = prose(100 + k, 9).split() + part[a:a + rng.randrange(5, 40)] + prose(200 + k, 9).split()
+        texts.append("".join(x + rng.choice([" ", "\n", "  "]) for x in words))
+    rows = [(x or "").split() for x in texts]
+    seen = Counter(tuple(x[k:k + 12]) for x in rows for k in range(len(x) - 11))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in passages.cut_repeats(docs, 12, words=True).collect()}
+    for k, x in enumerate(rows):
+        gone = {j for i in range(len(x) - 11) if seen[tuple(x[i:i + 12])] > 1 for j in range(i, i + 12)}
+        assert bytes(found[k].kept).decode().split() == [w for i, w in enumerate(x) if i not in gone]
+        assert gone or bytes(found[k].kept).decode() == (texts[k] or "")
+
+
 def test_repeats_of_odd_rows(odd_docs):
     rows = passages.cut_repeats(odd_docs).collect()
     assert len(rows) == odd_docs.count()

@@ -31,6 +31,20 @@ def test_near_duplicates_leave_one_each(steps):
     assert after.join(copies.select("text"), "text").groupBy("text").count().where("count > 1").count() == 0
 
 
+def test_passages_of_over_fifty_words_go(spark):
+    # All texts are made up for the test.
+    def words(name: str, n: int) -> str:
+        return " ".join(f"{name}{k}" for k in range(n))
+    long, short = words("p", 51), words("q", 50)
+    texts = [f"{words(name, 9)} {part} {words(name, 5)}" for part in (long, short) for name in "ab"]
+    docs = spark.createDataFrame([(k, x, "en", "web", len(x)) for k, x in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert len(long) < 400 and "p" not in left[0] + left[1]
+    assert left[0].split() == (words("a", 9) + " " + words("a", 5)).split()
+    assert (left[2], left[3]) == (texts[2], texts[3])
+
+
 def test_texts_decode_to_themselves(steps):
     assert steps[-1].where("NOT intact").count() == 0
 
