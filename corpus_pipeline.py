@@ -15,10 +15,24 @@ from cinerank.llm import language_id, mixing, ngram_join, passages, pieces
 from cinerank.session import work_dir
 
 
+# Least cosine with the nearest language, for texts whose different words have so many characters.
+LEAST_SCORE = 0.2
+ENOUGH_CHARS = 250
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
-    found = language_id.identify(docs, language_id.train(docs))
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).drop("lang_pred", "score")
+    """Drop null texts, texts without a letter and texts in none of the labelled languages.
+
+    Short or repetitive texts say too little about their language and stay, and so does every
+    text with a letter if no row of ``docs`` has a ``lang``.
+    """
+    model = language_id.train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    words = F.array_distinct(F.split("text", r"\s+"))
+    close = (F.col("score") >= LEAST_SCORE) | (F.char_length(F.array_join(words, " ")) < ENOUGH_CHARS)
+    found = language_id.identify(docs, model).where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return found.where(close).drop("lang_pred", "score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,6 +24,23 @@ def test_stages_keep_the_columns(steps):
     assert all(frame.count() > 0 for frame in steps)
 
 
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "Some text.", None), (2, "12 !?", None), (3, None, None)],
+                                 "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
+
+
+def test_only_unknown_languages_go(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").where("text RLIKE '[a-z]'")
+    # An invented language: the letters of the given texts, exchanged.
+    strange = docs.where("lang = 'en' AND n_chars > 2000").limit(20).select(
+        (-F.col("doc_id") - 1).alias("doc_id"), F.translate(F.lower("text"), "etaoinshr", "qxzjkvwyg").alias("text"),
+        F.lit(None).cast("string").alias("lang"), "source", "n_chars")
+    left = corpus_pipeline.keep_known_languages(spark, docs.unionByName(strange.select(docs.columns)), "")
+    assert left.where("doc_id >= 0").count() == docs.count()
+    assert left.where("doc_id < 0").count() <= 4
+
+
 def test_near_duplicates_leave_one_each(steps):
     before, after = steps[1], steps[2]
     assert after.select("doc_id").distinct().count() == after.count() < before.count()
