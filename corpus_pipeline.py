@@ -36,15 +36,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group whose 5-word shingles overlap by 80% or more.
+    """Keep one row of each group whose 5-word shingles overlap by 80% or more.
 
-    The group's smallest doc_id stays; of rows that repeat a doc_id, one. Rows without a
-    doc_id can't be grouped and stay.
+    The row with the group's smallest doc_id stays, one without a doc_id only if no other row
+    has one. Different texts under one doc_id are rows of their own.
     """
-    groups = ngram_join.near_duplicates(docs)
-    stay = groups.where("component_id = doc_id").select("doc_id").distinct()
-    named = docs.join(stay, "doc_id").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL")).select(docs.columns)
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    # Copies without a doc_id share a key; one of them is enough to compare.
+    once = keyed.where("doc_id IS NOT NULL").unionByName(
+        keyed.where("doc_id IS NULL").dropDuplicates(["_key"]))
+    groups = (ngram_join.near_duplicates(once.select(F.col("_key").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("_key"), "component_id").dropDuplicates(["_key"]))
+    stay = (keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id")
+            .agg(F.min_by("_key", F.struct(F.isnull("doc_id"), "doc_id", "_key")).alias("_key")))
+    return keyed.join(stay, "_key").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -48,6 +48,16 @@ def test_near_duplicates_leave_one_each(steps):
     assert after.join(copies.select("text"), "text").groupBy("text").count().where("count > 1").count() == 0
 
 
+def test_near_duplicates_are_judged_by_row(spark):
+    def text(name: str, n: int = 60) -> str:
+        return " ".join(f"{name}{k}" for k in range(n))
+    rows = [(3, text("a")), (7, text("b")), (11, text("a", 61)), (11, text("b", 61)), (12, text("c")), (12, text("d")),
+            (None, text("a")), (None, text("e")), (None, text("e")), (None, text("e", 61)), (13, text("f")), (13, text("f"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [(r.doc_id, r.text[0]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=lambda r: r[1]) == [(3, "a"), (7, "b"), (12, "c"), (12, "d"), (None, "e"), (13, "f")]
+
+
 def test_passages_of_over_fifty_words_go(spark):
     # All texts are made up for the test.
     def words(name: str, n: int) -> str:
