@@ -95,25 +95,34 @@ def shingle_table(docs: DataFrame, width: int) -> DataFrame:
                  "n_shingles long, h1 long, h2 long")
 
 
-def _blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """(h1, block) for the sets that share a key with a different set."""
+def _key_table(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(key, h1, rule) for each key of each set, once per task however many copies it reads."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for block in text_blocks(batches):
             keys, sets = [], []
             for elements in shingle_sets(block.column("text"), width):
-                if len(elements):
+                h1 = _set_hashes(elements)[0]
+                if len(elements) and h1 not in seen:
+                    seen.add(h1)
                     for own, k, drop in _block_keys(elements, percent):
                         keys.append(own)
-                        sets.append((len(own), _set_hashes(elements)[0], k << 32 | drop))
+                        sets.append((len(own), h1, k << 32 | drop))
             if keys:
                 sizes, h1, rule = np.array(sets, np.int64).T
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(h1, sizes)),
                      pa.array(np.repeat(rule, sizes))], names=["key", "h1", "rule"])
 
-    keys = docs.select("text").mapInArrow(emit, "key long, h1 long, rule long")
-    # A set's rows are spread over many keys, so even a group of near copies that holds a
-    # large share of the documents adds to every task alike.
+    return docs.select("text").mapInArrow(emit, "key long, h1 long, rule long")
+
+
+def _blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """(h1, block) for the sets that share a key with a different set."""
+    keys = _key_table(docs, width, percent)
+    # Short sets have few keys, but a key gets only one row per task from all copies of a set.
+    # A long set's rows are spread over many keys, so even a large group of near copies adds
+    # to every task alike.
     ordered, whole = Window.partitionBy("key").orderBy("h1"), Window.partitionBy("key")
     new = F.coalesce(F.col("h1") != F.lag("h1").over(ordered), F.lit(True))
     shared = (keys.withColumn("new", new)

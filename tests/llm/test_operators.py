@@ -89,6 +89,12 @@ def test_a_shared_passage_alone_rarely_forms_a_block(spark):
     assert ngram_join._blocks(docs, 5, 80).count() < 10
 
 
+def test_copies_are_combined_ahead_of_the_shuffle(spark):
+    docs = spark.createDataFrame([(prose(0, 30),)] * 500, "text string").coalesce(1)
+    keys = ngram_join._key_table(docs, 5, 80)
+    assert keys.count() == keys.distinct().count() > 0
+
+
 def test_near_duplicates_of_odd_rows(odd_docs):
     rows = ngram_join.near_duplicates(odd_docs, 3, 90).collect()
     assert len(rows) == odd_docs.count()
