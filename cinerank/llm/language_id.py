@@ -31,6 +31,7 @@ N_GRAMS = CLASSES ** 3
 _CLASS = np.zeros(256, np.int32)
 _CLASS[65:91] = _CLASS[97:123] = np.arange(1, 27)
 _CLASS[128:] = 27 + (np.arange(128, 256) & 31)
+# Letters, and number signs such as a raised 2, which are told apart afterwards.
 _LETTER = re.compile(r"[^\W\d_]")
 
 
@@ -114,6 +115,10 @@ def train(docs: DataFrame, seed: int = 7) -> LanguageModel:
     return LanguageModel(languages, scores)
 
 
+def has_letter(text: str) -> bool:
+    return any(found.group().isalpha() for found in _LETTER.finditer(text))
+
+
 def _predict(model: LanguageModel) -> Callable[[pa.Array], tuple[list[str], np.ndarray]]:
     def predict(column: pa.Array) -> tuple[list[str], np.ndarray]:
         data, offsets = utf8(column)
@@ -121,7 +126,7 @@ def _predict(model: LanguageModel) -> Callable[[pa.Array], tuple[list[str], np.n
         names, best = [], np.zeros(len(column))
         for row, text in enumerate(column.to_pylist()):
             own = ids[offsets[row]:offsets[row + 1]]
-            if not model.languages or not text or not _LETTER.search(text):
+            if not model.languages or not text or not has_letter(text):
                 names.append(UNDETERMINED)
                 continue
             dots = model.scores[own].sum(axis=0, dtype=np.float64)

@@ -225,7 +225,11 @@ def cut_repeats(docs: DataFrame, length: int = 400, words: bool = False) -> Data
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in strings of 400 bytes that occur again, and the rest."""
+    """How much of each document lies in strings of 400 bytes that occur again, and the rest.
+
+    ``text`` is the rest as a string; a character that a cut went through shows as U+FFFD.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return cut_repeats(docs, length=400).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -17,6 +17,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -29,6 +30,8 @@ SPACE = "▁"
 # Characters of new words whose lattices are built at a time, and words remembered.
 LATTICE_CHARS = 400_000
 REMEMBERED = 400_000
+# Words of a merge model with more characters are merged one by one, with a queue.
+LONG_WORD = 1_000
 _LETTER = "[A-Za-zÀ-ÖØ-öø-ɏ]"  # Latin letters
 
 
@@ -84,6 +87,8 @@ class Encoder:
         self.filter = np.zeros(1 << 22, bool)
         self.filter[self.hashes >> np.uint64(42)] = True
         self.known: dict[str, list[int]] = {}
+        by_score = np.argsort(-model.scores[ids], kind="stable")
+        self.merge_order = {texts[k]: (order, int(ids[k])) for order, k in enumerate(by_score)}
         # Cut between letters and other characters only if no piece holds both side by side.
         joined = re.compile(f"{_LETTER}(?!{_LETTER})[^{SPACE}]|(?!{_LETTER})[^{SPACE}]{_LETTER}")
         whole = [x for x in texts if "\n" in x or re.search(f"[^{SPACE}]{SPACE}", x)]
@@ -176,7 +181,51 @@ class Encoder:
             own = own[at[own] > starts[own]]
         return lengths
 
+    def _merge_long(self, word: str) -> list[int]:
+        """The same merges as in ``_merge``, in time that grows with the word's length only."""
+        order, none = self.merge_order, (len(self.merge_order), -1)
+        size = len(word)
+        lengths, before = [1] * size, list(range(-1, size - 1))
+        queue = []
+
+        def offer(left: int) -> None:
+            right = left + lengths[left]
+            if right < size:
+                end = right + lengths[right]
+                if end - left <= self.longest and (found := order.get(word[left:end], none))[1] >= 0:
+                    heappush(queue, (found[0], left, end))
+
+        for k in range(size):
+            offer(k)
+        while queue:
+            _, left, end = heappop(queue)
+            right = left + lengths[left]
+            # An offer is stale if either side was merged with something else meanwhile.
+            if not lengths[left] or right >= size or right + lengths[right] != end or right == end:
+                continue
+            lengths[left], lengths[right] = end - left, 0
+            if end < size:
+                before[end] = left
+            offer(left)
+            if before[left] >= 0:
+                offer(before[left])
+        ids, at = [], 0
+        while at < size:
+            part = word[at:at + lengths[at]]
+            ids.extend([order[part][1]] if part in order else self._fallback(part))
+            at += lengths[at]
+        return ids
+
+    def _fallback(self, letter: str) -> list[int]:
+        """Ids of a character that no piece covers."""
+        own = self.model.byte_ids[list(letter.encode("utf-8", "replace"))]
+        return own.tolist() if (own >= 0).all() else [self.model.unknown]
+
     def _encode_words(self, words: list[str]) -> list[list[int]]:
+        if self.model.merges and len(max(words, key=len)) > LONG_WORD:
+            short = [x for x in words if len(x) <= LONG_WORD]
+            found = dict(zip(short, self._encode_words(short))) if short else {}
+            return [found[x] if x in found else self._merge_long(x) for x in words]
         points = _code_points(words)
         sizes = np.array([len(x) for x in words])
         starts = np.cumsum(sizes) - sizes
@@ -187,9 +236,7 @@ class Encoder:
         at = np.flatnonzero(lengths)
         ids = edges[at, lengths[at]].tolist()
         for k in np.flatnonzero(edges[at, lengths[at]] < 0):
-            code = chr(points[at[k]]).encode("utf-8", "replace")
-            own = self.model.byte_ids[list(code)]
-            ids[k] = own.tolist() if (own >= 0).all() else [self.model.unknown]
+            ids[k] = self._fallback(chr(points[at[k]]))
         cuts = np.searchsorted(at, np.r_[starts, len(points)])
         return [list(chain.from_iterable(x if isinstance(x, list) else (x,) for x in ids[a:b]))
                 for a, b in zip(cuts[:-1], cuts[1:])]

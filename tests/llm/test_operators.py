@@ -225,6 +225,8 @@ def test_pieces_match_the_library(odd_docs):
     for r in rows:
         assert r.ids == known.encode(r.text or "") and r.decoded == (r.text or "")
     encoder = pieces.Encoder(pieces.PieceModel.load(path))
+    unbroken = "".join(random.Random(1).choices("etaoinshrdlu+é", k=400_000))
+    assert encoder.encode(["a " + unbroken]) == [known.encode("a " + unbroken)]
     for text in ("  two  blanks \n", "\ttab", "日本語 😀 x²", "<s> </s> <0x0A>", "I'm 3.14 a_b", "x" * 3000):
         assert encoder.encode([text]) == [known.encode(text)]
 
@@ -364,6 +366,7 @@ def test_languages(spark, odd_docs):
     found = {r.doc_id: r.lang_pred for r in rows}
     assert len(rows) == odd_docs.count() and found[1] == found[9] == "xx"
     assert found[4] == found[5] == found[8] == found[13] == "und"
+    assert not any(map(language_id.has_letter, ("½ ²", "①", "_ 3", ""))) and language_id.has_letter("² é")
     assert all(0 <= r.score <= 1 for r in rows)
     empty = language_id.train(odd_docs.limit(0))
     assert {r.lang_pred for r in language_id.identify(odd_docs, empty).collect()} == {"und"}
