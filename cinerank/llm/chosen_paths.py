@@ -8,7 +8,7 @@ set descends a tree: at every node it follows the branch of its smallest shingle
    so independent trees are repeated until the chance to miss it is below :data:`MISS`.
 2. **Leaves.** All sets of a small leaf are compared by the parity of their shingles in 512
    groups. The parities of two sets differ in no more groups than the sets have shingles apart,
-   so no linked pair is turned down. The sets of a large leaf are taken to be candidates as they are.
+   so linked pairs pass. The sets of a large leaf are taken to be candidates as they are.
 3. **Links.** Sets tied by candidates form a block, within which the full sets decide. A large
    block is cut into tiles that all hold its first set, which near copies are usually linked
    with; only sets that this leaves apart are compared with the other tiles.
@@ -27,16 +27,19 @@ from cinerank.llm.components import components, settle
 from cinerank.llm.texts import mix, read_table, shingle_sets, text_blocks
 
 LEVELS = 3
-# Largest chance that no tree brings two linked sets into one leaf.
-MISS = 1e-6
+# Largest chance that no tree brings two linked sets into one leaf. It holds for the deepest
+# leaves; at the first level it is its third power.
+MISS = 1e-4
 # A node with more sets branches further.
 LEAF_SETS = 200
 # Sets that one task compares at a time, in leaves and in blocks (in shingles).
 BUCKET_SETS = 100_000
-TILE_SHINGLES = 2_000_000
+TILE_SHINGLES = 1_000_000
 # A table of at most so many node numbers (16 bytes each) is broadcast.
 BROADCAST_NODES = 500_000
 GROUP_BITS = 9
+# Elements of a set whose parities are taken, about.
+SKETCHED = 500
 
 
 def tree_count(percent: int) -> int:
@@ -45,20 +48,40 @@ def tree_count(percent: int) -> int:
     return 1 if together == 1 else math.ceil(math.log(MISS) / math.log(1 - together))
 
 
-def parities(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One row of bits per set: whether each group holds an odd number of its elements."""
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    group = (elements >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
-    odd = np.bincount((owner << GROUP_BITS) + group, minlength=len(sizes) << GROUP_BITS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.uint64).reshape(len(sizes), -1)
+def _halvings(sizes: np.ndarray) -> np.ndarray:
+    """How often a set must be halved until about SKETCHED elements are left."""
+    return np.ceil(np.log2(np.maximum(sizes, SKETCHED) / SKETCHED)).astype(np.int64)
+
 
+def parities(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Bits that say whether each of 512 groups holds an odd number of a set's elements.
 
-def _may_link(bits: np.ndarray, sizes: np.ndarray, other_bits: np.ndarray, other_sizes: np.ndarray,
-              percent: int) -> np.ndarray:
-    """Whether sets may have ``percent`` of their union in common, judged by size and parities."""
-    apart = np.maximum(np.bitwise_count(bits ^ other_bits).sum(axis=-1, dtype=np.int64),
-                       np.abs(sizes - other_sizes))
-    return (100 + percent) * apart <= (100 - percent) * (sizes + other_sizes)
+    Of a large set, only the elements that end in enough zero bits count. Each set has a second
+    row of bits with one zero more, to be compared with sets of the next size.
+    """
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    halved = np.repeat(_halvings(sizes), sizes).astype(np.uint64)
+    group = (elements >> np.uint64(64 - GROUP_BITS)).astype(np.int64) + (owner << GROUP_BITS)
+    rows = []
+    for more in (0, 1):
+        taken = elements & ((np.uint64(1) << (halved + np.uint64(more))) - np.uint64(1)) == 0
+        odd = np.zeros(len(sizes) << GROUP_BITS, bool)
+        groups, counts = np.unique(group[taken], return_counts=True)
+        odd[groups[counts & 1 == 1]] = True
+        rows.append(np.packbits(odd).view(np.uint64).reshape(len(sizes), -1))
+    return np.stack(rows, axis=1)
+
+
+def may_link(bits: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets ``a`` and ``b`` may have ``percent`` of their union in common, by their parities."""
+    own, other = _halvings(sizes[a]), _halvings(sizes[b])
+    halved = np.maximum(own, other)
+    most = (100 - percent) * (sizes[a] + sizes[b]) / (100 + percent)
+    # Of a large set's elements, six standard deviations more may be taken than expected.
+    expected = most / 2.0 ** halved
+    apart = np.bitwise_count(bits[a, np.minimum(halved - own, 1)] ^ bits[b, np.minimum(halved - other, 1)])
+    return ((np.abs(sizes[a] - sizes[b]) <= most)
+            & (apart.sum(axis=-1, dtype=np.int64) <= expected + np.where(halved > 0, 6 * np.sqrt(expected), 0)))
 
 
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -77,7 +100,7 @@ def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
         reached = [first]
         while reached and len(left):
             k = reached.pop()
-            maybe = np.flatnonzero(_may_link(bits[k], sizes[k], bits[left], sizes[left], percent))
+            maybe = np.flatnonzero(may_link(bits, sizes, np.full(len(left), k), left, percent))
             if not len(maybe):
                 continue
             others = np.concatenate([sets[x] for x in left[maybe]])
@@ -157,11 +180,11 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("node")
         node, sizes = rows.column("node").to_numpy(), rows.column("n_shingles").to_numpy()
-        bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(node), -1)
+        bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(len(node), 2, -1)
         left, right, step = [], [], 1
         pairs = np.flatnonzero(node[1:] == node[:-1])
         while len(pairs):
-            near = pairs[_may_link(bits[pairs], sizes[pairs], bits[pairs + step], sizes[pairs + step], percent)]
+            near = pairs[may_link(bits, sizes, pairs, pairs + step, percent)]
             left.append(near)
             right.append(near + step)
             step += 1

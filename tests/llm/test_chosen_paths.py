@@ -60,16 +60,20 @@ def test_odd_rows(odd_docs):
     assert chosen_paths.near_duplicates(odd_docs.where("text IS NULL")).count() == 1
 
 
-def test_parities_turn_down_no_linked_pair():
+@pytest.mark.parametrize("size", [300, 499, 1000, 9000])
+def test_parities_turn_down_no_linked_pair(size):
     rng = np.random.default_rng(5)
-    sets = [np.unique(rng.integers(0, 2 ** 63, 300, dtype=np.uint64)) for _ in range(20)]
-    sets += [np.unique(np.r_[x[k % 30:], sets[0][:k % 9]]) for k, x in enumerate(sets)]
+    sets = [np.unique(rng.integers(0, 2 ** 64, size, dtype=np.uint64)) for _ in range(20)]
+    sets += [np.unique(np.r_[x[size * k // 150:], sets[0][:k % 9]]) for k, x in enumerate(sets)]
     sizes = np.array([len(x) for x in sets])
     bits = chosen_paths.parities(np.concatenate(sets), sizes)
+    passed = 0
     for a, b in itertools.combinations(range(len(sets)), 2):
         common = len(np.intersect1d(sets[a], sets[b]))
-        if 100 * common >= 80 * (sizes[a] + sizes[b] - common):
-            assert chosen_paths._may_link(bits[a], sizes[a], bits[b][None], sizes[b][None], 80).all()
+        maybe = chosen_paths.may_link(bits, sizes, np.array([a]), np.array([b]), 80)[0]
+        assert maybe or 100 * common < 80 * (sizes[a] + sizes[b] - common)
+        passed += maybe
+    assert passed < 60
 
 
 def test_more_trees_for_smaller_overlaps():
