@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from cinerank.llm.components import settle
 
-# Letter groups, that is levels of the trie.
+# Letter groups, that is levels of the trie. Frequent letters come first, each in a group of its
+# own, so that the first levels already part most words.
 GROUPS = 16
+_LETTERS = "eiantsorldhucmpgbfvwykjqxz"
 # About so many words form a subtree of their own.
 SUBTREE_WORDS = 2_000
 # A branch is compared at once when it has at most so many pairs of a word and a visitor.
@@ -49,8 +51,9 @@ def letter_counts(words: list[str]) -> np.ndarray:
     sizes = np.array([len(x) for x in words], np.int64)
     letters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
     owner = np.repeat(np.arange(len(words)), sizes)
-    # Frequent letters such as o and n come first, so that the first levels already part many words.
-    return np.bincount(owner * GROUPS + (ord("o") - letters) % GROUPS, minlength=len(words) * GROUPS).reshape(-1, GROUPS)
+    group = np.arange(256) % GROUPS
+    group[[ord(x) for x in _LETTERS]] = np.arange(len(_LETTERS)) % GROUPS
+    return np.bincount(owner * GROUPS + group[letters % 256], minlength=len(words) * GROUPS).reshape(-1, GROUPS)
 
 
 def _ends(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
