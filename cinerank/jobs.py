@@ -13,8 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import catalog, clicks, feeds, ratings, recommend, scoring, search
-from cinerank.plans import model, refresh, updates
+from cinerank.operators import (catalog, clicks, feeds, fold_in, history, ranking, ratings, recommend,
+                                scoring, search, similar, suggest)
+from cinerank.plans import catch_up, model, refresh, updates
 from cinerank.session import work_dir
 from cinerank.sources.store import VersionedTable
 from cinerank.sources.tables import Tables
@@ -112,6 +113,12 @@ def zero_result_searches_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.zero_result_searches(t.searches, t.movies)
 
 
+def search_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten near-matching titles for every term that found no movie."""
+    t = Tables(spark, data_dir)
+    return suggest.suggest_titles(search.zero_result_searches(t.searches, t.movies), t.movies)
+
+
 # ---------------------------------------------------------------- clicks and forms
 
 
@@ -146,6 +153,12 @@ def stale_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks.stale_clicks(current(spark, data_dir), clicks.valid_clicks(t.rating_events))
 
 
+def item_stats_at_click_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movie's rating count and mean just before every valid click."""
+    t = Tables(spark, data_dir)
+    return history.item_stats_at_click(t.ratings, clicks.valid_clicks(t.rating_events))
+
+
 def rating_change_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert and update records a click batch produces, old and new values."""
     t = Tables(spark, data_dir)
@@ -277,6 +290,12 @@ def onboarding_slate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.onboarding_slate(t.accounts, ratings.valid_ratings(t.ratings), top)
 
 
+def similar_items_job(spark: SparkSession, data_dir: str, rank: int = model.DEFAULT_RANK) -> DataFrame:
+    """For each eligible movie, the ten eligible movies with the most similar vectors."""
+    factors = fold_in.usable_factors(Tables(spark, data_dir).factors, rank)
+    return similar.similar_items(recommend.item_vectors(eligible(spark, data_dir), factors))
+
+
 # ----------------------------------------------------------------- rating updates
 
 
@@ -331,6 +350,18 @@ def recommend_touched_users_job(spark: SparkSession, data_dir: str) -> DataFrame
     return recommend.recommend_users(spark, users, elig, after, t.factors)
 
 
+def fold_in_new_users_job(spark: SparkSession, data_dir: str, rank: int = model.DEFAULT_RANK) -> DataFrame:
+    """Ten movies for each user the model in service doesn't know, from the ratings they gave."""
+    t, st = Tables(spark, data_dir), rating_store(spark, data_dir, "fold_in_new_users")
+    after = updates.upsert_clicks(st, t.ratings, t.rating_events)
+    known = fold_in.usable_factors(t.factors, rank)
+    vectors = st.table("user_vectors")
+    new = vectors.read(vectors.write(fold_in.fold_in_users(after, known, rank)))
+    elig = catalog.eligible_items(ratings.item_stats(after), t.movies)
+    return recommend.recommend_users(spark, new.select(F.col("id").alias("user_id")), elig, after,
+                                     known.where("side = 'item'").unionByName(new))
+
+
 # --------------------------------------------------------------------------- models
 
 
@@ -358,6 +389,25 @@ def als_holdout_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.holdout_quality(sp, model.factors_of(m))
 
 
+def ranking_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well recommended and top-rated lists find the hold-out movies that users liked."""
+    parts = rating_store(spark, data_dir, "ranking_quality").table("split")
+    sp = parts.read(parts.write(split(spark, data_dir)))
+    train = sp.where("is_train")
+    m, _ = model.fit(train, rank=8)
+    elig = catalog.eligible_items(ratings.item_stats(train), Tables(spark, data_dir).movies)
+    liked = ranking.liked_items(sp)
+    users = liked.select("user_id").distinct()
+    # A model with one factor, the item's mean, gives every user the best-rated unseen items.
+    means = elig.select(F.lit("item").alias("side"), F.col("item_id").alias("id"),
+                        F.array("avg_rating").alias("features")).unionByName(
+        users.select(F.lit("user").alias("side"), F.col("user_id").alias("id"), F.array(F.lit(1.0)).alias("features")))
+    sections = {"recommended": model.factors_of(m), "top_rated": means}
+    lists = [recommend.recommend_users(spark, users, elig, train, factors).select(F.lit(name).alias("section"), "*")
+             for name, factors in sections.items()]
+    return ranking.ranking_quality(lists[0].unionByName(lists[1]), liked, list(sections))
+
+
 def model_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain on all current ratings with the stored best rank and publish a version."""
     st = service_store(spark, data_dir)
@@ -485,3 +535,11 @@ def nightly_refresh_job(spark: SparkSession, data_dir: str, run_id: str | None =
         t.rating_events, t.rating_forms, t.movies,
         run_id=run_id or input_version(spark, data_dir),
         tuning=service_store(spark, data_dir).table("tuning"))
+
+
+def nightly_catch_up_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-rated list after every night; a later run adds only the days that are new."""
+    t = Tables(spark, data_dir)
+    # Another export of the ratings starts anew.
+    st = rating_store(spark, data_dir, f"nightly_catch_up/{input_version(spark, data_dir, ('ratings',))}")
+    return catch_up.catch_up(st, t.ratings, t.rating_events, t.rating_forms, t.movies)

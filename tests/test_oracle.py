@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cinerank import jobs
-from cinerank.operators import catalog, clicks, feeds, ratings, recommend, scoring, search
+from cinerank.operators import catalog, clicks, feeds, history, ratings, recommend, scoring, search
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -61,6 +61,7 @@ UPDATE_CASES = [
     (jobs.rating_upsert_job, clicks.RATING_UPSERT_SQL),
     (jobs.rating_change_log_job, clicks.RATING_CHANGE_LOG_SQL),
     (jobs.stale_clicks_job, clicks.STALE_CLICKS_SQL),
+    (jobs.item_stats_at_click_job, history.ITEM_STATS_AT_CLICK_SQL),
     (jobs.item_stats_after_upsert_job, clicks.ITEM_STATS_AFTER_UPSERT_SQL),
     (jobs.approx_popular_items_job, clicks.APPROX_POPULAR_ITEMS_SQL),
     (jobs.rating_form_unpivot_job, clicks.RATING_FORM_UNPIVOT_SQL),
