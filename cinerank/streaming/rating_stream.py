@@ -1,34 +1,39 @@
 """Continuous ingestion of rating clicks with Structured Streaming.
 
-The clicks are read as a file stream with a declared schema. Each micro-batch is handled
-in ``foreachBatch`` and every table it writes is a version named by the batch id, so a
-batch replayed after a failure rewrites the same versions from the same inputs:
-
-* ``base``      the current ratings when the stream started (written once);
-* ``pending``   each batch's winning click per (user, item), one part per batch; the
-                pending update of a pair is the best click over all parts (a max, so
-                order, batching and replays do not matter), and no batch rewrites it;
-* ``stats``     per-item (n_ratings, sum_rating); a changed pair retracts its old score
-                and adds its new one, so only the pairs a batch changed are touched;
-* ``top``       the top-rated list, rewritten from ``stats`` after each batch;
-* ``rejects``   the clicks that failed validation, one partition per batch.
-
-The current ratings are ``base`` overlaid with the newest ``pending`` version. Progress
-(offsets and committed batches) lives in the query's checkpoint, so a restart resumes
-after the last committed batch without losing or re-applying clicks.
+Two queries follow each other, and Spark's own state store (RocksDB) holds what each must remember:
+
+* **Events.** One entry per event id tells whether a click is new or a retried post, in whatever
+  batch it comes. The first copy of each event is kept, typed and with a reason if it is rejected.
+  The quarantine and the hourly report read these rows.
+* **Ratings.** One entry per (user, movie) pair holds its scores with the batch that brought them.
+  The stored ratings enter as the query's first rows, so a pair's old and new rating are both known
+  when a click arrives, and no batch reads earlier clicks or the stored ratings again.
+
+Each batch writes only what is new, as a version named by the batch: events, changed ratings, the
+statistics of all movies (the old score of a changed pair leaves them, the new one enters) and the
+top-rated list. A batch that is replayed after a failure writes the same version again. Progress
+lives in the checkpoint of each query, so a restart resumes where it stopped.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cinerank.operators import catalog, clicks
-from cinerank.operators.ratings import PAIR
+from cinerank.operators.ratings import PAIR, current_ratings, recency_key
 from cinerank.sources.store import BatchLog, VersionedTable
-from cinerank.sources.tables import RATING_EVENTS
+from cinerank.sources.tables import RATING_EVENTS, RATINGS
+
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+EVENTS = ("event_id long, user_ref string, item_id long, score string, sent_at timestamp, "
+          "user_id long, rating double, reject_reason string")
+# Every this many batches, the parts that they wrote are folded into one folder.
+COMPACT_EVERY = 50
 
 
 def read_click_stream(spark: SparkSession, path: str, base_path: str | None = None,
@@ -42,39 +47,60 @@ def read_click_stream(spark: SparkSession, path: str, base_path: str | None = No
     return reader.parquet(path)
 
 
-# Largest number of event ids of one batch that is broadcast against the seen-id log.
-BROADCAST_IDS = 5_000_000
-# Every this many batches, the append-only logs are folded into one folder each.
-COMPACT_EVERY = 50
+def _write(log: BatchLog, rows: DataFrame, batch_id: int) -> None:
+    log.write(rows, batch_id)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        log.compact(through=batch_id)
+
+
+def _run(rows: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
+         processing_time: str | None) -> StreamingQuery:
+    """Start a query; without ``processing_time`` it runs until it has caught up."""
+    rows.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    writer = rows.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
-def _compact_logs(logs: list[BatchLog], batch_id: int) -> None:
-    """Keep the number of folders a batch reads bounded in a long-running stream."""
-    if (batch_id + 1) % COMPACT_EVERY == 0:
-        for log in logs:
-            log.compact(through=batch_id)
+@dataclass
+class EventLog:
+    """The first copy of every click under ``root``, typed and validated."""
 
+    spark: SparkSession
+    root: str
+
+    @property
+    def parts(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/events")
 
-def first_copies(batch: DataFrame, seen_log: str, batch_id: int) -> DataFrame:
-    """The batch's events not seen in earlier batches, each as its first received copy.
+    def run(self, source: DataFrame, processing_time: str | None = None) -> StreamingQuery:
+        """Take in the clicks of ``source`` that have not been taken in yet."""
+        if not self.parts.paths():
+            self.parts.write(self.spark.createDataFrame([], EVENTS), -1)
+        # Spark's clock stands still during a batch, also when the batch is replayed.
+        copy = F.struct("batch", "received_at", "user_ref", "item_id", "score", "sent_at")
+        events = (source.withColumn("batch", F.current_timestamp()).groupBy("event_id")
+                  .agg(F.min(copy).alias("first"), F.max("batch").alias("last")))
 
-    Event ids of every batch are appended to ``seen_log`` (one partition per batch), so
-    a replayed batch is compared only with the batches before it. The log only grows,
-    so it is never shuffled: the batch's ids (counted first) are broadcast and the log
-    is scanned for them, and only the few repeats found are joined back.
-    """
-    spark = batch.sparkSession
-    firsts = clicks.event_dedup(batch)
-    ids = batch.select("event_id").distinct()
-    log = BatchLog(spark, seen_log)
-    earlier = log.read(below=batch_id)
-    if earlier is not None:
-        earlier = earlier.select("event_id")
-        probe = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-        repeats = earlier.join(probe, "event_id", "left_semi").distinct()
-        firsts = firsts.join(repeats, "event_id", "left_anti")
-    log.write(ids, batch_id)
-    return firsts
+        def keep(batch: DataFrame, batch_id: int) -> None:
+            new = batch.where("first.batch = last").select("event_id", "first.*")
+            _write(self.parts, clicks.with_validation(new).drop("batch", "received_at"), batch_id)
+
+        return _run(events, keep, f"{self.root}/events-checkpoint", processing_time)
+
+    def stream(self) -> DataFrame:
+        """The kept events as a stream. After a failure some may come twice."""
+        return self.spark.readStream.schema(EVENTS).parquet(f"{self.parts.root}/data/*")
+
+    def valid(self) -> DataFrame:
+        return self.parts.read().where("reject_reason IS NULL")
+
+    def rejects(self) -> DataFrame:
+        return self.parts.read().where("reject_reason IS NOT NULL").select(
+            "event_id", "user_ref", "item_id", "score", "sent_at", "reject_reason")
 
 
 @dataclass
@@ -88,101 +114,53 @@ class ClickStreamState:
         return VersionedTable(self.spark, f"{self.root}/{name}")
 
     @property
-    def checkpoint(self) -> str:
-        return f"{self.root}/checkpoint"
+    def events(self) -> EventLog:
+        return EventLog(self.spark, self.root)
 
     @property
-    def rejects_path(self) -> str:
-        return f"{self.root}/rejects"
-
-    # --- start state ----------------------------------------------------------
-    def initialise(self, start_ratings: DataFrame) -> None:
-        """Write the start ratings and their statistics once (a no-op on restart)."""
-        base = self.table("base")
-        if base.current() is None:
-            base.write(start_ratings.select(*PAIR, "rating", "rated_at")
-                       .withColumn("bucket", _bucket()).repartition("bucket"),
-                       partition_by=["bucket"])
-        stats = self.table("stats")
-        if stats.current() is None:
-            start = self.base()
-            stats.write(start.groupBy("item_id").agg(
-                F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")),
-                version=-1)
-
-    def base(self, buckets: list[int] | None = None) -> DataFrame:
-        """The start ratings; with ``buckets``, only those user buckets are read."""
-        df = self.table("base").read()
-        if buckets is not None:
-            df = df.where(F.col("bucket").isin(buckets))
-        return df.drop("bucket")
-
-    def _before(self, name: str, batch_id: int) -> DataFrame | None:
-        t = self.table(name)
-        v = t.latest_before(batch_id)
-        return None if v is None else t.read(v)
-
-    # --- one micro-batch --------------------------------------------------------
-    def apply_batch(self, batch: DataFrame, batch_id: int, movies: DataFrame | None = None) -> None:
-        spark = self.spark
-        batch = batch.persist()   # read by the id log, the de-duplication and the rejects
-        fresh = first_copies(batch, f"{self.root}/seen_events", batch_id).persist()
-        BatchLog(spark, self.rejects_path).write(clicks.rejects_of(fresh), batch_id)
-        valid = clicks.rating_validation(fresh).where(F.col("reject_reason").isNull())
-        winners = clicks.click_winners(valid).persist()
-        pairs = winners.select(*PAIR)
-        # The pending value of this batch's pairs before it: the best click among earlier
-        # batches' parts (scanned, joined with this batch's pairs, never rewritten).
-        pending = BatchLog(spark, f"{self.root}/pending")
-        earlier = pending.read(below=batch_id)
-        if earlier is None:
-            prev = spark.createDataFrame([], winners.schema)
-        else:
-            prev = _best_clicks(earlier.join(pairs, PAIR, "left_semi"))
-        merged = clicks.apply_updates(prev, winners)
-        pending.write(winners, batch_id)
-
-        # Pairs whose pending row changed in this batch, with old and new current rows.
-        p_old = prev.select(*PAIR, F.col("rating").alias("p_r"), F.col("rated_at").alias("p_t"))
-        changed = (merged.join(p_old, PAIR, "left")
-                   .where(F.col("p_r").isNull() | ~F.col("p_r").eqNullSafe(F.col("rating"))
-                          | ~F.col("p_t").eqNullSafe(F.col("rated_at")))
-                   .select(*PAIR, "rating", "rated_at")).persist()
-        # Only the user buckets this batch changed are read from the base snapshot (at
-        # most BASE_BUCKETS ids, so the list is bounded); the rest is pruned at the scan.
-        touched = [r["bucket"] for r in
-                   changed.select(_bucket().alias("bucket")).distinct().collect()]
-        base_rows = self.base(touched).join(changed.select(*PAIR), PAIR, "left_semi")
-        old_prev = prev.join(changed.select(*PAIR), PAIR, "left_semi")
-        old = clicks.apply_updates(base_rows, old_prev)
-        new = clicks.apply_updates(base_rows, changed)
-        delta = (new.select("item_id", F.lit(1).alias("dn"), F.col("rating").alias("ds"))
-                 .unionByName(old.select("item_id", F.lit(-1).alias("dn"),
-                                         (-F.col("rating")).alias("ds")))
-                 .groupBy("item_id").agg(F.sum("dn").alias("dn"), F.sum("ds").alias("ds")))
-        stats_prev = self._before("stats", batch_id)
-        stats = (stats_prev.join(delta, "item_id", "full_outer")
-                 .select("item_id",
-                         (F.coalesce("n_ratings", F.lit(0)) + F.coalesce("dn", F.lit(0)))
-                         .cast("long").alias("n_ratings"),
-                         (F.coalesce("sum_rating", F.lit(0.0)) + F.coalesce("ds", F.lit(0.0)))
-                         .alias("sum_rating"))
-                 .where(F.col("n_ratings") > 0))
-        st = self.table("stats")
-        written = st.read(st.write(stats, version=batch_id))
+    def changes(self) -> BatchLog:
+        return BatchLog(self.spark, f"{self.root}/ratings")
+
+    def pairs(self, start_ratings: DataFrame) -> DataFrame:
+        """A stream of all pairs that a batch touched, each with everything known about it.
+
+        ``start_ratings`` are stored at the first start and read from there ever after.
+        """
+        start = self.table("start")
+        if start.current() is None:
+            start.write(start_ratings.select(*PAIR, "rating", "rated_at"))
+        stored = self.spark.readStream.schema(RATINGS).parquet(start.current().path)
+        posted = self.events.stream().where("reject_reason IS NULL")
+        rows = stored.select(*PAIR, recency_key().alias("key")).unionByName(
+            clicks.click_ratings(posted).select(*PAIR, recency_key().alias("key")))
+        return (rows.withColumn("batch", F.current_timestamp()).groupBy(*PAIR)
+                .agg(F.collect_list(F.struct("batch", "key")).alias("known")))
+
+    def apply_batch(self, pairs: DataFrame, batch_id: int, movies: DataFrame | None = None) -> None:
+        """Write the ratings that a batch changed, and the statistics and top list after it."""
+        this = F.array_max("known.batch")
+        earlier = F.filter("known", lambda x: x.batch < this)
+        changed = (pairs.select(*PAIR, F.array_max("known.key").alias("new"), F.array_max(earlier.key).alias("old"))
+                   .where("old IS NULL OR new > old").persist())
+        _write(self.changes, changed.select(*PAIR, F.col("new.score").alias("rating"),
+                                            F.col("new.time").alias("rated_at")), batch_id)
+        delta = changed.select(
+            "item_id", F.col("old").isNull().cast("long").alias("n_ratings"),
+            (F.col("new.score") - F.coalesce("old.score", F.lit(0.0))).alias("sum_rating"))
+        table = self.table("stats")
+        before = table.latest_before(batch_id)
+        if before is not None:
+            delta = delta.unionByName(table.read(before))
+        stats = table.read(table.write(delta.groupBy("item_id").agg(
+            F.sum("n_ratings").alias("n_ratings"), F.sum("sum_rating").alias("sum_rating")), version=batch_id))
         if movies is not None:
-            self.table("top").write(catalog.top_rated(_with_mean(written), movies),
-                                    version=batch_id)
-        for cached in (batch, fresh, winners, changed):
-            cached.unpersist()
-        _compact_logs([pending, BatchLog(spark, f"{self.root}/seen_events"),
-                       BatchLog(spark, self.rejects_path)], batch_id)
+            self.table("top").write(catalog.top_rated(_with_mean(stats), movies), version=batch_id)
+        changed.unpersist()
 
     # --- reads ------------------------------------------------------------------
     def current_ratings(self) -> DataFrame:
-        parts = BatchLog(self.spark, f"{self.root}/pending").read()
-        base = self.base()
-        return base if parts is None else clicks.apply_updates(base, _best_clicks(parts))
+        """The newest rating of every pair."""
+        return current_ratings(self.changes.read())
 
     def item_stats(self) -> DataFrame:
         return _with_mean(self.table("stats").read())
@@ -191,22 +169,7 @@ class ClickStreamState:
         return self.table("top").read()
 
     def rejects(self) -> DataFrame:
-        return BatchLog(self.spark, self.rejects_path).read().drop("batch_id")
-
-
-def _best_clicks(parts: DataFrame) -> DataFrame:
-    """One winning click per pair from several batches' winners (latest, then higher)."""
-    best = F.max(F.struct("rated_at", "rating"))
-    return (parts.groupBy(*PAIR).agg(best.alias("w"))
-            .select(*PAIR, F.col("w.rating").alias("rating"), F.col("w.rated_at").alias("rated_at")))
-
-
-# Number of user hash buckets the base snapshot is partitioned by.
-BASE_BUCKETS = 64
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(BASE_BUCKETS)).cast("int")
+        return self.events.rejects()
 
 
 def _with_mean(stats: DataFrame) -> DataFrame:
@@ -215,73 +178,27 @@ def _with_mean(stats: DataFrame) -> DataFrame:
 
 
 def run_rating_stream(state: ClickStreamState, start_ratings: DataFrame, source: DataFrame,
-                      movies: DataFrame | None = None, available_now: bool = True,
-                      processing_time: str | None = None):
-    """Start (or resume) the stream; with ``available_now`` it stops when caught up."""
-    state.initialise(start_ratings)
-    writer = (source.writeStream
-              .foreachBatch(lambda df, bid: state.apply_batch(df, bid, movies))
-              .option("checkpointLocation", state.checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=processing_time or "30 seconds")
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+                      movies: DataFrame | None = None, processing_time: str | None = None) -> list[StreamingQuery]:
+    """Start (or resume) both queries; without ``processing_time`` all present clicks are applied."""
+    events = state.events.run(source, processing_time)
+    return [events, _run(state.pairs(start_ratings), lambda df, batch: state.apply_batch(df, batch, movies),
+                         f"{state.root}/ratings-checkpoint", processing_time)]
+
+
+def run_reject_quarantine(spark: SparkSession, root: str, source: DataFrame) -> DataFrame:
+    """Rejected clicks, one row per event id, added to the quarantine as they arrive."""
+    log = EventLog(spark, root)
+    log.run(source)
+    return log.rejects()
 
 
-# ------------------------------------------------------------ event-time reporting
 def run_hourly_activity(spark: SparkSession, root: str, source: DataFrame) -> DataFrame:
     """Valid clicks per hour of sending time, every late click counted, retries once.
 
-    Each batch keeps the first copy of every new event id and appends its valid clicks,
-    summed per (hour, user), as the batch's own partition: a batch costs what it holds,
-    and a replayed batch replaces only its partition. The report adds the partitions up,
-    so distinct users per hour stay exact however late a click arrives.
+    The report adds up the kept events when it is read, so distinct users per hour stay exact
+    however late a click arrives.
     """
-    partials = f"{root}/hour_user"
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        fresh = first_copies(df, f"{root}/seen_events", batch_id)
-        valid = clicks.rating_validation(fresh).where(F.col("reject_reason").isNull())
-        part = (valid.groupBy(F.window("sent_at", "1 hour").start.alias("window_start"),
-                              "user_id")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")))
-        BatchLog(spark, partials).write(part, batch_id)
-        df.unpersist()
-        _compact_logs([BatchLog(spark, partials), BatchLog(spark, f"{root}/seen_events")],
-                      batch_id)
-
-    (source.writeStream.foreachBatch(batch)
-     .option("checkpointLocation", f"{root}/checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
-    hu = BatchLog(spark, partials).read()
-    if hu is None:
-        return spark.createDataFrame(
-            [], "window_start timestamp, n_clicks bigint, n_users bigint, avg_rating double")
-    per_user = hu.groupBy("window_start", "user_id").agg(F.sum("n").alias("n"),
-                                                          F.sum("s").alias("s"))
-    return (per_user.groupBy("window_start")
-            .agg(F.sum("n").alias("n_clicks"), F.count(F.lit(1)).alias("n_users"),
-                 (F.sum("s") / F.sum("n")).alias("avg_rating")))
-
-
-def run_reject_quarantine(spark: SparkSession, root: str, source: DataFrame) -> DataFrame:
-    """Rejected clicks, the first copy of each event id, quarantined batch by batch."""
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        fresh = first_copies(df, f"{root}/seen_events", batch_id)
-        BatchLog(spark, f"{root}/rejects").write(clicks.rejects_of(fresh), batch_id)
-        df.unpersist()
-        _compact_logs([BatchLog(spark, f"{root}/rejects"),
-                       BatchLog(spark, f"{root}/seen_events")], batch_id)
-
-    (source.writeStream.foreachBatch(batch)
-     .option("checkpointLocation", f"{root}/checkpoint")
-     .trigger(availableNow=True).start().awaitTermination())
-    schema = "event_id bigint, user_ref string, item_id bigint, score string, " \
-             "sent_at timestamp, reject_reason string"
-    rejects = BatchLog(spark, f"{root}/rejects").read()
-    return spark.createDataFrame([], schema) if rejects is None else rejects.drop("batch_id")
+    log = EventLog(spark, root)
+    log.run(source)
+    return log.valid().groupBy(F.window("sent_at", "1 hour").start.alias("window_start")).agg(
+        F.count("*").alias("n_clicks"), F.count_distinct("user_id").alias("n_users"), F.avg("rating").alias("avg_rating"))
