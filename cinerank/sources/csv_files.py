@@ -10,7 +10,7 @@ reader keeps that difference and every blank around a title.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,13 +52,24 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
+def _quoted(name: str) -> Column:
+    """A field's text: quoted if it is empty or holds a comma, quote, line break or outer blank."""
+    text = F.col(name).cast("string")
+    special = (text == "") | text.rlike(r'[,"\r\n]|^\s|\s$')
+    doubled = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(special, doubled).otherwise(text), F.lit(""))
+
+
 def write_movies_csv(movies: DataFrame, path: str) -> None:
-    """Export a catalog so that ``read_movies_csv`` gives back the same values."""
-    (movies.select(F.col("item_id").alias("movieId"), "title", "genres")
-     .write.option("header", True).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", "").option("emptyValue", '""')
-     .mode("errorifexists").csv(path))
+    """Export a catalog so that ``read_movies_csv`` gives back the same values.
+
+    The lines are put together here, as Spark's CSV writer leaves padded titles unquoted, which
+    other readers would trim. Every file begins with the header.
+    """
+    line = F.concat_ws(",", _quoted("item_id"), _quoted("title"), _quoted("genres"))
+    first_of_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    (movies.select(F.when(first_of_file, F.concat(F.lit("movieId,title,genres\n"), line)).otherwise(line))
+     .write.mode("errorifexists").text(path))
 
 
 def write_ratings_csv(ratings: DataFrame, path: str, with_time: bool = True) -> None:

@@ -50,7 +50,7 @@ class VersionedTable:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(self.log_path)
         except AnalysisException:
             return None
 
@@ -103,24 +103,34 @@ class VersionedTable:
             version = 0 if cur is None else cur.version + 1
         return version, f"{self.root}/data/v-{version:010d}-{uuid.uuid4().hex[:12]}"
 
-    def commit(self, version: int, path: str, meta: dict | None = None) -> Version:
-        """Make a completely written folder the newest version (one appended log row)."""
+    def commit(self, version: int, path: str, meta: dict | None = None, again: bool = False) -> Version:
+        """Make a completely written folder the newest version (one more log row).
+
+        A version that another writer committed meanwhile is not replaced, unless ``again`` says
+        that this may be the same write once more, as when a stream repeats a batch.
+        """
         entry = self.spark.createDataFrame(
             [(version, path, json.dumps(meta or {}, sort_keys=True))],
             "version long, path string, meta string",
         ).withColumn("committed_at", F.current_timestamp())
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        name = f"{version:010d}" + (f"-{uuid.uuid4().hex[:12]}" if again else "")
+        try:
+            entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{name}")
+        except AnalysisException as error:
+            raise RuntimeError(f"version {version} of {self.root} was committed by another writer "
+                               "meanwhile; run the job again to build on it") from error
         return Version(version, path, meta or {})
 
     def write(self, df: DataFrame, version: int | None = None, meta: dict | None = None,
               partition_by: list[str] | None = None) -> Version:
         """Write ``df`` as a new version, then commit it to the log."""
+        again = version is not None
         version, path = self.reserve(version)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.commit(version, path, {**(meta or {}), "_schema": df.schema.json()})
+        return self.commit(version, path, {**(meta or {}), "_schema": df.schema.json()}, again)
 
 
 class BatchLog:
@@ -145,7 +155,7 @@ class BatchLog:
         version, path = self._commits.reserve(batch_id)
         df.withColumn("batch_id", F.lit(batch_id).cast("long")) \
           .write.mode("errorifexists").parquet(path)
-        self._commits.commit(version, path, {"batch": batch_id})
+        self._commits.commit(version, path, {"batch": batch_id}, again=True)
 
     def _compaction(self, below: int | None) -> Version | None:
         if below is None:

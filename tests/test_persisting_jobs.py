@@ -142,3 +142,40 @@ def test_changed_input_starts_a_new_run(spark, tmp_path):
     assert jobs.input_version(spark, str(tmp_path), ("movies", "ratings")) == first
     save(4)
     assert jobs.input_version(spark, str(tmp_path), ("movies", "ratings")) != first
+
+
+def test_new_clicks_in_the_same_folder_reach_the_next_run(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    for name in ("accounts", "movies", "ratings", "rating_forms"):
+        getattr(t, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    events = f"{tmp_path}/rating_events.parquet"
+    t.rating_events.write.parquet(events)
+    first = {r.user_id for r in jobs.onboard_and_recommend_job(spark, str(tmp_path)).collect()}
+    rated = ratings.valid_ratings(t.ratings).select("user_id").distinct()
+    clicked = clicks.valid_clicks(t.rating_events).select("user_id")
+    quiet = (t.accounts.select("user_id").join(rated, "user_id", "left_anti")
+             .join(clicked, "user_id", "left_anti").orderBy("user_id").first().user_id)
+    assert first and quiet not in first
+    # A made-up first click of an account without ratings.
+    now = dt.datetime(2026, 12, 1)
+    item = catalog.eligible_items(jobs.stats(spark, sf0001), t.movies).first().item_id
+    clicks_from_posts(spark, [(10**12, str(quiet), item, "5", now, now)]).write.mode("append").parquet(events)
+    second = {r.user_id for r in jobs.onboard_and_recommend_job(spark, str(tmp_path)).collect()}
+    assert second == first | {quiet}
+
+
+def test_publishing_uses_the_stored_rank(spark, odd):
+    store = jobs.service_store(spark, odd)
+    found = {r["rank"]: r for r in jobs.als_rank_search_job(spark, odd).collect()}
+    split = jobs.split(spark, odd).collect()
+    users, items = {r.user_id for r in split if r.is_train}, {r.item_id for r in split if r.is_train}
+    known = sum(not r.is_train and r.user_id in users and r.item_id in items for r in split)
+    assert found.keys() == {2, 4, 8, 16, 32} and {r.n_scored for r in found.values()} == {known}
+    best = [r for r in found.values() if r.is_best]
+    assert len(best) == 1 and best[0].rmse == min(r.rmse for r in found.values())
+
+    store.table("tuning").write(spark.createDataFrame([(4, 0.9, 1, True), (8, 1.0, 1, False)],
+                                                      "rank int, rmse double, n_scored long, is_best boolean"))
+    factors = jobs.model_publish_job(spark, odd)
+    assert factors.selectExpr("max(size(features))").first()[0] == 4
+    assert store.table("models").current().meta["rank"] == 4
