@@ -4,7 +4,8 @@
     python -m cinerank recommend_users /data/service --out /data/recs --master yarn
 
 The job name is a function of ``cinerank.jobs`` with or without its ``_job`` suffix.
-With ``--out`` the result is written as Parquet (the folder must not exist yet).
+With ``--out`` the result is written as Parquet (the folder must not exist yet). On a cluster the
+package's code is sent to the executors first.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import argparse
 import sys
 
 from cinerank import jobs
-from cinerank.session import build_session
+from cinerank.session import build_session, ship_package
 
 
 def _job(name: str):
@@ -36,6 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     fn = _job(args.job)
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
+    if not args.master.startswith("local"):
+        ship_package(spark)
     df = fn(spark, args.data_dir)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

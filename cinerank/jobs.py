@@ -263,7 +263,7 @@ def recommend_users_including_seen_job(spark: SparkSession, data_dir: str) -> Da
 
 
 def recommend_users_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every account's top ten from a faster float32 preselection."""
+    """Every account's top ten, each scored against the most promising tenth of the movies."""
     return _all_users(spark, data_dir, approx=True)
 
 

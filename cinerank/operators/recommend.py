@@ -34,7 +34,7 @@ from cinerank.functions.vectors import dot, is_well_formed
 from cinerank.operators.catalog import ITEM_STATS_CTE_SQL, TOP_K, rank_top_k
 from cinerank.operators.ratings import PAIR
 from cinerank.operators.scoring import dot_sql, factor_side
-from cinerank.operators.topk import block_top_k
+from cinerank.operators.topk import block_top_k, pruned_top_k
 from cinerank.session import checkpoint_root
 
 # Largest block of item vectors (bytes of float64 values) broadcast to every executor.
@@ -175,7 +175,8 @@ def _score_arrow(rb: pa.RecordBatch, blocks: dict, k: int, approx: bool):
         sr, sv = local[seen_rows[keep]], seen_ids[keep]
         pos = np.minimum(np.searchsorted(ids, sv), len(ids) - 1)
         hit = ids[pos] == sv
-        r, c, sc, p = block_top_k(U, mat, k, sr[hit], pos[hit], approx=approx)
+        top_k = pruned_top_k if approx else block_top_k
+        r, c, sc, p = top_k(U, mat, k, sr[hit], pos[hit])
         yield pa.RecordBatch.from_arrays(
             [pa.array(uid[rows][r], pa.int64()), pa.array(p.astype(np.int32), pa.int32()),
              pa.array(ids[c], pa.int64()), pa.array(sc, pa.float64())],

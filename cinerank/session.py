@@ -7,7 +7,10 @@ the session setting ``spark.checkpoint.dir``; callers that run locally set it fi
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -47,6 +50,15 @@ def build_session(master: str = "local[*]", app: str = "cinerank",
     return spark
 
 
+def ship_package(spark: SparkSession) -> str:
+    """Send this package's code to the executors of a running session; returns the archive's path."""
+    package = Path(__file__).parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='cinerank-')}/cinerank", "zip",
+                                  package.parent, package.name)
+    spark.sparkContext.addPyFile(archive)
+    return archive
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

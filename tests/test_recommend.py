@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
 from cinerank import jobs
 from cinerank.operators import catalog, ratings, recommend
-from cinerank.operators.topk import block_top_k, exact_scores
+from cinerank.operators.topk import block_top_k, exact_scores, pruned_top_k
 from cinerank.sources.tables import Tables
 
 # A small catalog, ratings and rank-2 factors, worked out by hand (item 9 is not in the
@@ -120,3 +122,24 @@ def test_kernel_matches_brute_force_with_ties():
         rows, cols, scores, pos = block_top_k(U, I, k, sr, sc, max_cells=50)
         got = sorted(zip(rows.tolist(), cols.tolist(), scores.tolist(), pos.tolist()))
         assert got == sorted(_brute(U, I, k, seen))
+
+
+def test_pruned_search_is_faster_and_misses_little():
+    rng = np.random.default_rng(3)
+    users, items = (rng.normal(0.4, 0.3, size=(n, 8)) for n in (3000, 12_000))
+    # One user has rated nearly everything that suits them.
+    liked = np.argsort(-(items @ users[5]))[:11_995]
+    rows, cols = np.r_[np.full(len(liked), 5), rng.integers(0, 3000, 9000)], np.r_[liked, rng.integers(0, 12_000, 9000)]
+    seconds, found = [], []
+    for search in (block_top_k, pruned_top_k):
+        start = time.perf_counter()
+        r, c, score, position = search(users, items, 10, rows, cols)
+        seconds.append(time.perf_counter() - start)
+        found.append(set(zip(r.tolist(), c.tolist())))
+        assert np.bincount(r)[5] == 5 and len(r) == 10 * 3000 - 5
+        assert not found[-1] & set(zip(rows.tolist(), cols.tolist()))
+        assert np.array_equal(score, exact_scores(users, items, r, c))
+        order = np.lexsort((position, r))
+        assert (np.diff(score[order])[np.diff(r[order]) == 0] <= 0).all()
+    assert len(found[0] & found[1]) >= 0.95 * len(found[0])
+    assert seconds[1] <= 0.7 * seconds[0]
