@@ -324,12 +324,10 @@ def rating_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_stats_after_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statistics after the click batch, recomputed for touched movies."""
+    """Statistics of every movie after the click batch."""
     st = rating_store(spark, data_dir, "item_stats_after_upsert")
     t = Tables(spark, data_dir)
-    after = updates.upsert_clicks(st, t.ratings, t.rating_events)
-    changed = rating_change_log_job(spark, data_dir)
-    return updates.refresh_item_stats(st, stats(spark, data_dir), after, changed)
+    return updates.refresh_item_stats(st, updates.upsert_clicks(st, t.ratings, t.rating_events))
 
 
 def form_ratings_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -342,11 +340,11 @@ def form_ratings_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_touched_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh top 10 for the users whose ratings the click batch changed."""
     t = Tables(spark, data_dir)
-    posted = clicks.click_ratings(clicks.valid_clicks(t.rating_events))
-    changes = clicks.change_log(t.ratings, posted)
-    after = clicks.apply_updates(t.ratings, posted)
+    # Eligibility and the movies already rated both read the ratings as written here.
+    after = updates.upsert_clicks(rating_store(spark, data_dir, "recommend_touched_users"), t.ratings,
+                                  t.rating_events)
     elig = catalog.eligible_items(ratings.item_stats(after), t.movies)
-    users = changes.select("user_id").distinct()
+    users = rating_change_log_job(spark, data_dir).select("user_id").distinct()
     return recommend.recommend_users(spark, users, elig, after, t.factors)
 
 
@@ -384,8 +382,9 @@ def als_rank_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_holdout_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-8 ALS on the training side against predicting the training mean."""
-    sp = split(spark, data_dir)
-    m, _ = model.fit(sp.where(F.col("is_train")), rank=8)
+    parts = rating_store(spark, data_dir, "als_holdout_quality").table("split")
+    sp = parts.read(parts.write(split(spark, data_dir)))
+    m, _ = model.fit(sp.where("is_train"), rank=8)
     return model.holdout_quality(sp, model.factors_of(m))
 
 

@@ -81,20 +81,13 @@ def upsert_forms(store: RatingStore, stored: DataFrame, forms: DataFrame,
     return store.ratings.read(v)
 
 
-def refresh_item_stats(store: RatingStore, stats_before: DataFrame, after: DataFrame,
-                       touched: DataFrame, meta: dict | None = None) -> DataFrame:
-    """Statistics after an upsert, recomputing only the items the upsert touched.
-
-    ``touched`` holds the ``item_id`` of every changed pair (from the change log of the
-    update batch). Untouched items keep their previous row; touched items are aggregated again from their
-    current ratings (a replaced rating counts only with its new score). Writes the
-    statistics as a new version.
+def refresh_item_stats(store: RatingStore, after: DataFrame, meta: dict | None = None) -> DataFrame:
+    """Statistics of the ratings after an upsert, written as a new version.
+
+    ``after`` holds one row per pair, so a replaced rating counts only with its new score. One
+    pass over it costs less than finding the touched movies in the history first.
     """
-    touched = touched.select("item_id").distinct()
-    fresh = ratings.item_stats(after.join(touched, "item_id", "left_semi"))
-    kept = stats_before.join(touched, "item_id", "left_anti")
-    v = store.stats.write(kept.unionByName(fresh), meta=meta)
-    return store.stats.read(v)
+    return store.stats.read(store.stats.write(ratings.item_stats(after), meta=meta))
 
 
 def finish_pending_update(store: RatingStore, update_id: str, events: DataFrame,
