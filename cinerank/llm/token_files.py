@@ -8,6 +8,7 @@ sequence in which every document has a place.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -18,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from cinerank.llm.texts import read_table, text_blocks
@@ -29,16 +31,27 @@ REMEMBERED = 500_000  # words that a Python process keeps, about 150 MB
 _PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?|]*)")
 
 
+def encodes_words_apart(tokenizer_json: str) -> bool:
+    """Whether a tokenizer's rules ignore letter case and drop the white space between words."""
+    rules = json.loads(tokenizer_json)
+    normal = {x["type"] for x in (rules["normalizer"] or {}).get("normalizers", ())}
+    first = next(iter((rules["pre_tokenizer"] or {}).get("pretokenizers", ())), {})
+    return (normal == {"NFC", "Replace", "Lowercase"} and first.get("type") == "Split"
+            and first["behavior"] == "Removed" and first["invert"]
+            and not regex.search(first["pattern"].get("Regex", " "), " \n"))
+
+
 class WordEncoder:
     """Encodes texts word by word, each word once; ids are kept as packed 32-bit numbers.
 
-    This needs a tokenizer that drops white space and never joins what it separates.
+    That takes a tokenizer whose rules allow it. With others, whole texts go to the library.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.by_word = encodes_words_apart(tokenizer_json)
         self.parts: dict[str, bytes] = {"": b""}
         self.words: dict[str, bytes] = {"": b""}
 
@@ -64,11 +77,17 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None], end: bytes) -> pa.ListArray:
         """The ids of each text with ``end`` behind them."""
+        if not self.by_word:
+            found = self.tokenizer.encode_batch_fast([x or "" for x in texts], add_special_tokens=False)
+            return self._lists([array("I", x.ids).tobytes() + end for x in found])
         cut = [x.replace("\n", " ").split(" ") if x else [] for x in texts]
         if len(self.words) > REMEMBERED:
             self.parts, self.words = {"": b""}, {"": b""}
         self._learn([x for x in set(chain.from_iterable(cut)) if x not in self.words])
-        packed = [b"".join(map(self.words.__getitem__, x)) + end for x in cut]
+        return self._lists([b"".join(map(self.words.__getitem__, x)) + end for x in cut])
+
+    @staticmethod
+    def _lists(packed: list[bytes]) -> pa.ListArray:
         ends = np.cumsum([0] + [len(x) // 4 for x in packed])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                         pa.array(np.frombuffer(b"".join(packed), np.int32)))
@@ -112,7 +131,7 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, stripe_bytes:
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """(doc_id, start, ids): every document's ids and its place in the whole sequence."""
-    rows = spark.read.schema("part int, doc_id long, before long, ids array<int>").orc(path)
+    rows = spark.read.orc(path)
     # One row per written range of documents.
     parts = rows.groupBy("part").agg(F.max(F.col("before") + F.size("ids")).alias("n"))
     parts = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("ahead"))
@@ -132,8 +151,9 @@ def checksums(rows: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), batch.column("start"), pa.array(np.diff(ends).astype(np.int64)),
                  pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
+    kind = rows.schema["doc_id"].dataType.simpleString()
     return rows.select("doc_id", "start", "ids").mapInArrow(
-        measure, "doc_id long, start long, n_tokens long, ids_crc32 long")
+        measure, f"doc_id {kind}, start long, n_tokens long, ids_crc32 long")
 
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

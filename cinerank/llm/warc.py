@@ -6,9 +6,12 @@ member's length (the ``sl`` field of the WARC standard), so a reader parses the
 first and steps over records that a pushed-down filter on record type or another header
 column excludes, without unpacking their payloads.
 
+Archives of other programs can be read too, one gzip member for each record. Theirs has no
+length, so every record is unpacked, one at a time, to find the next.
+
 Folders are opened through pyarrow's file systems, which reach local and shared folders, HDFS
-and object stores alike. Only files named in the folder's list of finished tasks are read, so
-what a lost or repeated task left behind doesn't count.
+and object stores alike. A folder written here has a list of finished tasks, and only the files
+named there are read, so what a lost or repeated task left behind doesn't count.
 """
 
 from __future__ import annotations
@@ -37,8 +40,11 @@ SCHEMA = ("page_id long, url string, record_type string, payload_digest string,
           "refers_to long, payload binary")
 HEADERS = ("page_id", "url", "record_type", "payload_digest", "payload_bytes", "refers_to")
 DONE = "_finished.json"
+PART = "task-"
 BATCH_BYTES = 4 << 20
 _HEAD = struct.Struct("<4sIBBH2sHII")  # gzip header with one extra field: packed and full length
+# What the WARC standard calls a record whose payload was stored before.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def digest(payload: bytes) -> str:
@@ -56,6 +62,8 @@ def _record(row: dict) -> bytes:
         lines.append("WARC-Target-URI: " + quote(row["url"], safe="%:/?#[]@!$&'()*+,;=-._~|"))
     if row["refers_to"] is not None:
         lines.append(f"WARC-Refers-To-Page-ID: {row['refers_to']}")
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {_SAME_PAYLOAD}")
     lines += [f"WARC-Payload-Digest: sha1:{row['payload_digest']}",
               f"WARC-Payload-Length: {row['payload_bytes']}", f"Content-Length: {len(payload)}"]
     record = "\r\n".join(lines).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
@@ -66,13 +74,27 @@ def _record(row: dict) -> bytes:
 
 
 def _parse(head: bytes) -> dict:
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    """Header columns and ``length``; ``http`` says whether HTTP headers precede the payload."""
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.lower(): value.strip() for name, _, value in lines}
     number = lambda name: int(fields[name]) if name in fields else None
-    return {"page_id": number("WARC-Page-ID"), "url": fields.get("WARC-Target-URI"),
-            "record_type": fields["WARC-Type"],
-            "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-            "payload_bytes": number("WARC-Payload-Length"), "refers_to": number("WARC-Refers-To-Page-ID"),
-            "length": number("Content-Length")}
+    return {"page_id": number("warc-page-id"), "url": fields.get("warc-target-uri"),
+            "record_type": fields["warc-type"],
+            "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+            "payload_bytes": number("warc-payload-length"), "refers_to": number("warc-refers-to-page-id"),
+            "length": number("content-length"), "http": fields.get("content-type", "").startswith("application/http")}
+
+
+def _other_records(file: pa.NativeFile, start: bytes) -> Iterator[bytes]:
+    """The unpacked gzip members of an archive without record lengths."""
+    while start or (start := file.read(1 << 20)):
+        unpacker, parts = zlib.decompressobj(31), []
+        while not unpacker.eof:
+            if not start and not (start := file.read(1 << 20)):
+                raise ValueError("the archive ends within a record")
+            parts.append(unpacker.decompress(start))
+            start = unpacker.unused_data
+        yield b"".join(parts)
 
 
 @dataclass
@@ -103,6 +125,14 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> Sequence[WarcFile]:
         files, root = fs.FileSystem.from_uri(self.folder)
+        if files.get_file_info(f"{root}/{DONE}").type == fs.FileType.NotFound:
+            found = files.get_file_info(fs.FileSelector(root))
+            # Files of tasks without a list belong to a write that did not end.
+            names = sorted(x.base_name for x in found
+                           if x.base_name.endswith(".warc.gz") and not x.base_name.startswith(PART))
+            if not names:
+                raise FileNotFoundError(f"{self.folder} holds no complete WARC archive")
+            return [WarcFile(f"{self.folder}/{name}") for name in names]
         with files.open_input_stream(f"{root}/{DONE}") as done:
             return [WarcFile(f"{self.folder}/{name}") for name in json.loads(done.read())] or [WarcFile("")]
 
@@ -124,7 +154,11 @@ class WarcReader(DataSourceReader):
     def _records(self, path: str) -> Iterator[dict]:
         files, path = fs.FileSystem.from_uri(path)
         with files.open_input_stream(path, compression=None, buffer_size=1 << 20) as file:
-            while head := file.read(_HEAD.size):
+            head = file.read(_HEAD.size)
+            if head[12:14] != b"sl":
+                yield from self._unpacked(_other_records(file, head))
+                return
+            while head:
                 *_, packed, _ = _HEAD.unpack(head)
                 body = file.read(packed - _HEAD.size)
                 unpacker = zlib.decompressobj(-15)
@@ -133,7 +167,8 @@ class WarcReader(DataSourceReader):
                     text += unpacker.decompress(unpacker.unconsumed_tail, 1 << 10)
                 lines, _, start = text.partition(b"\r\n\r\n")
                 row = _parse(lines)
-                if not all(row[name] in values for name, values in self.wanted):
+                head = file.read(_HEAD.size)
+                if not self._is_wanted(row):
                     continue
                 row["payload"] = None
                 if self.payloads and row["record_type"] == "response":
@@ -143,6 +178,22 @@ class WarcReader(DataSourceReader):
                         raise ValueError(f"damaged record of page {row['page_id']} in {path}")
                 yield row
 
+    def _is_wanted(self, row: dict) -> bool:
+        return all(row[name] in values for name, values in self.wanted)
+
+    def _unpacked(self, records: Iterator[bytes]) -> Iterator[dict]:
+        """Rows of records that are unpacked already; HTTP headers are not part of a payload."""
+        for record in records:
+            lines, _, block = record.partition(b"\r\n\r\n")
+            row = _parse(lines)
+            payload = block[:row["length"]]
+            if row["http"]:
+                payload = payload.partition(b"\r\n\r\n")[2]
+            if row["payload_bytes"] is None and row["record_type"] != "revisit":
+                row["payload_bytes"] = len(payload)
+            if self._is_wanted(row):
+                yield row | {"payload": payload if self.payloads and row["record_type"] != "revisit" else None}
+
 
 class WarcWriter(DataSourceArrowWriter):
     def __init__(self, folder: str):
@@ -151,7 +202,7 @@ class WarcWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
         files, root = fs.FileSystem.from_uri(self.folder)
         files.create_dir(root, recursive=True)
-        name = f"part-{uuid.uuid4()}.warc.gz"
+        name = f"{PART}{uuid.uuid4()}.warc.gz"
         with files.open_output_stream(f"{root}/{name}", compression=None) as file:
             for batch in iterator:
                 for k in range(batch.num_rows):

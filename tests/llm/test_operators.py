@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import itertools
 import os
@@ -302,6 +303,22 @@ def test_token_files_hold_the_library_ids(spark, odd_docs, tmp_path):
         (k, zlib.crc32(struct.pack(f"<{len(x)}I", *x))) for k, x in want)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_token_files_of_other_tokenizers_ids_and_empty_tables(spark, tmp_path, name):
+    from tokenizers import Tokenizer
+    path = os.path.join(TOKENIZERS, name)
+    texts = {"b": "Keep CASE and  blanks\n\n é", "a": None, "c": ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    token_files.write_tokens(docs, path, str(tmp_path / "ids"))
+    rows = token_files.read_tokens(spark, str(tmp_path / "ids"))
+    known = Tokenizer.from_file(path)
+    assert {r.doc_id: r.ids for r in rows.collect()} == {
+        k: [*known.encode(x or "", add_special_tokens=False).ids, 1] for k, x in texts.items()}
+    assert token_files.checksums(rows).count() == 3
+    token_files.write_tokens(docs.limit(0), path, str(tmp_path / "none"))
+    assert token_files.checksums(token_files.read_tokens(spark, str(tmp_path / "none"))).count() == 0
+
+
 def test_warc_round_trip(spark, tmp_path):
     pages = [(3, "http://a/ü?x y\r\nz", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://b", None), (4, "u", ""),
              (5, "http://" + "long/" * 900, "x" * 300_000), (None, "http://c", "<p>é</p>"), (6, "d", "single")]
@@ -322,6 +339,24 @@ def test_warc_round_trip(spark, tmp_path):
     assert light.where("payload IS NOT NULL").count() == 0 and light.count() == 7
 
 
+def test_archives_of_other_programs(spark, tmp_path):
+    # Made-up records, as a crawler writes them: no page ids, no lengths in the gzip headers.
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<p>\xc3\xa9</p>"
+    heads = [("warcinfo", None, b"software: x\r\n"), ("response", "http://a/1", http), ("revisit", "http://a/2", b""),
+             ("response", "http://a/3", b"HTTP/1.1 200 OK\r\n\r\n" + b"long" * 700_000)]
+    with open(tmp_path / "crawl.warc.gz", "wb") as file:
+        for kind, url, block in heads:
+            lines = ["WARC/1.0", f"WARC-Type: {kind}", f"Content-Length:{len(block)}"]
+            lines += [f"WARC-Target-URI: {url}", "Content-Type: application/http; msgtype=response"] if url else []
+            file.write(gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"))
+    warc.register(spark)
+    read = spark.read.format("warc").load(str(tmp_path))
+    rows = [(r.record_type, r.url, r.payload_bytes, r.payload and bytes(r.payload[:9])) for r in read.collect()]
+    assert rows == [("warcinfo", None, 13, b"software:"), ("response", "http://a/1", 9, "<p>é</p>".encode()),
+                    ("revisit", "http://a/2", None, None), ("response", "http://a/3", 2_800_000, b"longlongl")]
+    assert [r.url for r in read.where("record_type = 'response' AND url = 'http://a/3'").collect()] == ["http://a/3"]
+
+
 def test_warc_short_payloads_are_not_shared(spark):
     docs = spark.createDataFrame([(1, "a", "x"), (2, "b", "x")], "page_id long, url string, html string")
     assert {r.record_type for r in warc.to_records(docs, least_bytes=2).collect()} == {"response"}
