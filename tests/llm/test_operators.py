@@ -412,3 +412,38 @@ def test_languages_of_held_out_documents(spark, sf001):
     rows = language_id.document_languages(spark, sf001).where("held_out").join(docs, "doc_id")
     right, total = rows.agg(F.sum((F.col("lang") == F.col("lang_pred")).cast("int")), F.count("lang")).first()
     assert right >= 0.97 * total > 0
+
+
+def test_quality_equals_a_plain_version(spark, odd_docs):
+    rng = random.Random(7)
+    texts = ["\n".join(" ".join(rng.choices(["a", "b#", "c", "|", "dé"], k=rng.randrange(9))) for _ in range(rng.randrange(20)))
+             for _ in range(60)] + [r.text for r in odd_docs.collect()]
+    rows = quality_rules.ledger(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for r in rows.collect():
+        text = texts[r.doc_id] or ""
+        words = [x.decode() for x in text.encode().split()]
+        windows = Counter(zip(words, words[1:], words[2:]))
+        repeated = {k + j for k in range(len(words) - 2) if windows[tuple(words[k:k + 3])] > 1 for j in range(3)}
+        lines = [x for x in text.split("\n") if x.encode().split()]
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == (
+            len(words), sum(map(len, words)), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)),
+            len(repeated))
+
+
+def test_url_rules_equal_a_plain_version(spark):
+    rng = random.Random(9)
+    hosts = ["com", "example.com", "www.example.com", "a.www.Example.com", "xexample.com", "net", "b.net", "org"]
+    urls = [f"{rng.choice(['http', 'x'])}://{rng.choice(hosts)}{rng.choice(['', '/', '/en/', '/en/a', '/es/b', '/fr', '/fr/'])}"
+            f"{rng.choice(['', '?q=/en/', '#x'])}" for _ in range(300)]
+    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+    def best(url: str) -> str | None:
+        rest = url.split("://", 1)[1].split("?")[0].split("#")[0]
+        host, slash, path = rest.partition("/")
+        fits = [x for x in rules if (slash + path).startswith("/" + x.split("/", 1)[1])
+                and f".{host.lower()}".endswith("." + x.split("/")[0])]
+        return max(fits, key=len, default=None)
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = url_filter.judge(pages).collect()
+    assert [r.rule for r in sorted(rows, key=lambda r: r.page_id)] == [best(x) for x in urls]
+    assert all(r.verdict == rules[r.rule] for r in rows if r.rule)
