@@ -64,33 +64,38 @@ class CountTree:
         return rows[(100 + percent) * bound >= percent * (size + self.points[rows].sum(axis=1))]
 
 
-def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first set that links reach from it.
+def linked_groups(sets: list[np.ndarray], percent: int, copies: np.ndarray | None = None,
+                  sides: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, the first set that links reach from it, and how many links it has.
 
-    Sets are linked when their overlap is at least ``percent`` of their union. Pairs already
-    joined by other links aren't compared again, so a dense group costs few comparisons.
+    Sets are linked when their overlap is at least ``percent`` of their union. Every pair that the
+    tree lets through is compared once. A link to a set counts as often as that set has
+    ``copies``. With ``sides``, only sets of different sides are compared.
     """
-    group = np.arange(len(sets))
+    group, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     if len(sets) < 2:
-        return group
+        return group, links
+    copies = np.ones(len(sets), np.int64) if copies is None else copies
     tree = CountTree(np.stack([group_counts(x) for x in sets]))
     sizes = np.array([len(x) for x in sets])
     _, dense = np.unique(np.concatenate(sets), return_inverse=True)
-    ends = np.cumsum(sizes)
-    own = [dense[end - size:end] for end, size in zip(ends, sizes)]
-    marked = np.zeros(dense.max(initial=0) + 1, np.int64)
+    own = np.split(dense.astype(np.int32), np.cumsum(sizes)[:-1])
+    marked = np.zeros(dense.max(initial=0) + 1, np.int8)
     for k, point in enumerate(tree.points):
         others = tree.near(point, percent)
         others = others[(others > k) & (sizes[others] > 0)]
-        others = others[group[others] != group[k]]
+        if sides is not None:
+            others = others[sides[others] != sides[k]]
         if not sizes[k] or not len(others):
             continue
         marked[own[k]] = 1
         starts = np.r_[0, np.cumsum(sizes[others])[:-1]]
-        overlap = np.add.reduceat(marked[np.concatenate([own[x] for x in others])], starts)
+        overlap = np.add.reduceat(marked[np.concatenate([own[x] for x in others])], starts, dtype=np.int64)
         marked[own[k]] = 0
         linked = others[(100 + percent) * overlap >= percent * (sizes[k] + sizes[others])]
+        links[k] += copies[linked].sum()
+        links[linked] += copies[k]
         joined = np.unique(np.r_[group[linked], group[k]])
         if len(joined) > 1:
             group[np.isin(group, joined)] = joined[0]
-    return group
+    return group, links

@@ -13,7 +13,8 @@ union. Finding the links takes three steps, none of which compares all pairs:
    (:mod:`cinerank.llm.count_tree`) finds the pairs whose overlap can be large enough, and
    the shingle sets themselves decide. Large blocks are cut into tiles, one task for every
    two of them, so a task's memory stays bounded and no pair is missed.
-3. **Components** of the verified links.
+3. **Components** of the verified links, and the number of links of each document. The links
+   themselves are counted where they are found: a group's links grow with its square.
 """
 
 from __future__ import annotations
@@ -135,27 +136,32 @@ def _blocks(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _links_in_tiles(members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (a, b) between documents of each tile that connect what is connected in it."""
+    """(a, b, h1, links) for each linked document: one that links reach, its set and number of links."""
     def link(key: tuple, rows: pa.Table) -> pa.Table:
         ids, meant = rows.column("doc_id").combine_chunks(), rows.column("h1").to_pylist()
         sets = [x for chunk in rows.column("text").chunks for x in shingle_sets(chunk, width)]
         # Another text under the same doc_id isn't meant; it may belong to another block.
         sets = [x if _set_hashes(x)[0] == h1 else x[:0] for x, h1 in zip(sets, meant)]
-        group = linked_groups(sets, percent)
-        tied = np.flatnonzero(group != np.arange(len(group)))
-        return pa.table({"a": ids.take(pa.array(tied)), "b": ids.take(pa.array(group[tied]))})
+        # Two tiles meet to compare their sets with each other's; each tile's own pairs have a task too.
+        sides = None if key[1] == key[2] else rows.column("own").to_numpy()
+        group, links = linked_groups(sets, percent, rows.column("copies").to_numpy(), sides)
+        tied = np.flatnonzero(links)
+        return pa.table({"a": ids.take(pa.array(tied)), "b": ids.take(pa.array(group[tied])),
+                         "h1": rows.column("h1").take(pa.array(tied)), "links": pa.array(links[tied])})
 
     kind = members.schema["doc_id"].dataType.simpleString()
-    return members.groupBy("block", "tile", "other").applyInArrow(link, f"a {kind}, b {kind}")
+    return members.groupBy("block", "tile", "other").applyInArrow(
+        link, f"a {kind}, b {kind}, h1 long, links long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs``: doc_id, n_shingles and component_id.
+    """One row per row of ``docs``: doc_id, n_shingles, component_id and n_links.
 
-    ``component_id`` is the smallest doc_id that links reach, itself included. A document
+    ``component_id`` is the smallest doc_id that links reach, itself included; ``n_links`` is the
+    number of other rows that the document is linked with. A document
     shorter than ``width`` words has its whole word sequence as its one shingle; one without
     words (or with null text) is linked with nothing. A row without doc_id can't be named by
-    others: it takes no part in links, and its component_id is null. Rows that repeat a
+    others: it takes no part in links: its component_id is null, its n_links 0. Rows that repeat a
     doc_id are linked each by their own text. Other columns of ``docs`` are ignored.
     """
     if not 0 < percent <= 100:
@@ -164,7 +170,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     named = docs.where(F.col("doc_id").isNotNull())
     table = settle(shingle_table(docs, width))
     first = (table.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("h1", "h2")
-             .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles")))
+             .agg(F.min("doc_id").alias("first"), F.first("n_shingles").alias("n_shingles"),
+                  F.count("*").alias("copies")))
 
     blocks = first.join(_blocks(named, width, percent), "h1")
     sizes = blocks.groupBy("block").agg(F.sum("n_shingles").alias("total"))
@@ -172,18 +179,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     placed = (blocks.join(sizes, "block")
               .withColumn("own", F.pmod(F.xxhash64("first"), tiles).cast("int"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), tiles - 1)))
-              .select(F.col("first").alias("doc_id"), "h1", "block",
+              .select(F.col("first").alias("doc_id"), "h1", "copies", "block", "own",
                       F.least("own", "with").alias("tile"), F.greatest("own", "with").alias("other")))
-    links = _links_in_tiles(placed.join(named, "doc_id"), width, percent)
-    roots = components(links).toDF("first", "root")
+    links = settle(_links_in_tiles(placed.join(named, "doc_id"), width, percent))
+    roots = components(links.select("a", "b")).toDF("first", "root")
+    counts = links.groupBy(F.col("a").alias("first"), "h1").agg(F.sum("links").alias("links"))
 
-    named_first = first.drop("n_shingles").join(roots, "first", "left").select(
-        "h1", "h2", F.coalesce("root", "first").alias("component"))
-    return table.join(named_first, ["h1", "h2"], "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))
+    sets = first.join(roots, "first", "left").join(counts, ["first", "h1"], "left").select(
+        "h1", "h2", F.coalesce("root", "first").alias("component"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+    has_id = F.col("doc_id").isNotNull()
+    return table.join(sets, ["h1", "h2"], "left").select(
+        "doc_id", "n_shingles", F.when(has_id, F.coalesce("component", "doc_id")).alias("component_id"),
+        F.when(has_id, F.coalesce("links", F.lit(0))).otherwise(0).alias("n_links"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents whose 3-word shingles overlap by 90% or more."""
+    """Groups of documents whose 3-word shingles overlap by 90% or more, and each one's links."""
     return near_duplicates(read_table(spark, data_dir, "documents"), width=3, percent=90)

@@ -64,13 +64,16 @@ def test_near_duplicates_match_all_pairs(spark, width, percent):
         texts[k] = " ".join(words)
     root = {k: k for k in texts}
     sets = {k: shingles(x, width) for k, x in texts.items()}
+    links = dict.fromkeys(texts, 0)
     for a, b in itertools.combinations(texts, 2):
         if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            links[a], links[b] = links[a] + 1, links[b] + 1
             low, high = sorted((root[a], root[b]))
             root = {k: low if v == high else v for k, v in root.items()}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = ngram_join.near_duplicates(docs, width, percent).collect()
     assert {r.doc_id: r.component_id for r in found} == root
+    assert {r.doc_id: r.n_links for r in found} == links
     assert {r.doc_id: r.n_shingles for r in found} == {k: len(x) for k, x in sets.items()}
 
 
@@ -103,6 +106,8 @@ def test_near_duplicates_of_odd_rows(odd_docs):
     by_id = {k[0]: v for k, v in groups.items()}
     assert by_id[2] == by_id[3] == by_id[12] == 1 and by_id[7] == 6
     assert (by_id[4], by_id[5], by_id[8], by_id[None]) == (4, 5, 8, None)
+    # 1, 2, 3 and both rows of 12 are linked with each other, the others of 6 and 7 only.
+    assert {r.doc_id: r.n_links for r in rows if r.n_links} == {1: 4, 2: 4, 3: 4, 12: 4, 6: 1, 7: 1}
     assert groups[(4, 0)] == 4
 
 
