@@ -13,9 +13,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.operators import (catalog, clicks, feeds, fold_in, history, ranking, ratings, recommend,
-                                scoring, search, similar, suggest)
-from cinerank.plans import catch_up, model, refresh, updates
+from cinerank.operators import (catalog, clicks, conversion, feeds, fold_in, history, ranking, ratings,
+                                reasons, recommend, scoring, search, similar, suggest)
+from cinerank.plans import catch_up, model, promotion, refresh, updates
 from cinerank.session import work_dir
 from cinerank.sources.store import VersionedTable
 from cinerank.sources.tables import Tables
@@ -119,6 +119,12 @@ def search_suggestions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggest.suggest_titles(search.zero_result_searches(t.searches, t.movies), t.movies)
 
 
+def search_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every term, how many searches led to a rating of a movie they had found."""
+    t = Tables(spark, data_dir)
+    return conversion.search_conversion(t.searches, clicks.valid_clicks(t.rating_events), t.movies)
+
+
 # ---------------------------------------------------------------- clicks and forms
 
 
@@ -296,6 +302,13 @@ def similar_items_job(spark: SparkSession, data_dir: str, rank: int = model.DEFA
     return similar.similar_items(recommend.item_vectors(eligible(spark, data_dir), factors))
 
 
+def explain_recommendations_job(spark: SparkSession, data_dir: str, rank: int = model.DEFAULT_RANK) -> DataFrame:
+    """Every account's recommendations, each with the most similar movie that the user liked."""
+    t = Tables(spark, data_dir)
+    return reasons.explain_recommendations(_all_users(spark, data_dir), current(spark, data_dir), t.movies,
+                                           fold_in.usable_factors(t.factors, rank))
+
+
 # ----------------------------------------------------------------- rating updates
 
 
@@ -415,6 +428,14 @@ def model_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.publish(st.table("models"), m, settings)
 
 
+def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain, and publish the model only if it predicts the new clicks better than the one in service."""
+    t = Tables(spark, data_dir)
+    rank = model.stored_rank(service_store(spark, data_dir).table("tuning"))
+    return promotion.promote_if_better(rating_store(spark, data_dir, "model_promotion"), t.ratings,
+                                       t.rating_events, t.factors, rank)
+
+
 def model_bootstrap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start-up: load the current model, or tune, train and publish one first."""
     st = service_store(spark, data_dir)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from cinerank import jobs
-from cinerank.operators import catalog, clicks, feeds, history, ratings, recommend, scoring, search
+from cinerank.operators import (catalog, clicks, conversion, feeds, history, ratings, reasons, recommend,
+                                scoring, search)
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -21,6 +22,8 @@ CASES = [
     (jobs.duplicate_titles_job, catalog.DUPLICATE_TITLES_SQL),
     (jobs.title_search_batch_job, search.TITLE_SEARCH_BATCH_SQL),
     (jobs.zero_result_searches_job, search.ZERO_RESULT_SEARCHES_SQL),
+    (jobs.search_conversion_job, conversion.SEARCH_CONVERSION_SQL),
+    (jobs.explain_recommendations_job, reasons.EXPLAIN_RECOMMENDATIONS_SQL),
     (jobs.rating_validation_job, clicks.RATING_VALIDATION_SQL),
     (jobs.event_dedup_job, clicks.EVENT_DEDUP_SQL),
     (jobs.event_lateness_job, clicks.EVENT_LATENESS_SQL),
