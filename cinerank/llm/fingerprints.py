@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from cinerank.llm.texts import read_table
 
-# Rows of a doc_id range, about, and the buckets that ranges are put together from.
+# Rows of a doc_id range, about, and the most ranges.
 RANGE_ROWS = 2_000
-BUCKETS = 1 << 14
+RANGES = 1 << 16
 _SECTION = r"(?s)[^\n]+\n*|\n+"
 _SENTENCE = r"(?s)[^.!?|\n]{1,64}[.!?|\n]*\s?|[.!?|\n]+\s?"
 
@@ -58,27 +58,38 @@ def edits(a: str, b: str) -> Column:
             x -> size(x.leaves) > 0)""")
 
 
+def _constants(values: list, kind: str) -> Column:
+    """An array of numbers, sent as one string instead of a literal for each."""
+    return F.split(F.lit(" ".join(map(str, values))), " ").cast(f"array<{kind}>")
+
+
+def _place(docs: DataFrame, bounds: list) -> Column:
+    """How many of the ascending ``bounds`` are at or below a doc_id, by binary search; null for null."""
+    array = _constants(bounds, docs.schema["doc_id"].dataType.simpleString())
+    steps = [1 << k for k in reversed(range(len(bounds).bit_length()))] or [1]
+    found = F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), lambda at, step: F.when(
+        F.get(array, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
+    return F.when(F.col("doc_id").isNotNull(), found)
+
+
 def with_next(docs: DataFrame) -> DataFrame:
     """Add ``next_text``, the text of the document with the next doc_id; the first follows the last.
 
-    Documents are dealt into ranges of doc_id of about equal size, and the first of each range
-    is copied to the end of the range before it, so that neighbours meet without a global
-    sort. Null doc_ids come last; rows with one doc_id are ordered by a hash of their text.
+    Documents are dealt into ranges of doc_id, a number, with about equally many rows, and the
+    first of each range is copied to the end of the range before it, so that neighbours meet
+    without a global sort. Null doc_ids share the last range; rows with one doc_id are ordered
+    by a hash of their text.
     """
-    least, most = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    shift = max(0, ((most or 0) - (least or 0)).bit_length() - BUCKETS.bit_length() + 1)
-    bucket = F.coalesce(F.shiftright("doc_id", shift) - F.lit((least or 0) >> shift), F.lit(2 * BUCKETS))
-    rows = docs.withColumn("_bucket", bucket)
-
-    # One row per bucket, so these windows see BUCKETS + 2 rows at the most, and so does the broadcast.
-    found = rows.groupBy("_bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-    before = F.sum("n").over(Window.orderBy("_bucket")) - F.col("n")
-    ranges = (found.withColumn("_range", F.floor(before / RANGE_ROWS).cast("int"))
-              .withColumn("_first", F.min("first").over(Window.partitionBy("_range")))
-              .withColumn("_last", F.max("_range").over(Window.partitionBy()))
-              .withColumn("_before", F.max("_range").over(
-                  Window.orderBy("_range").rangeBetween(Window.unboundedPreceding, -1)))
-              .drop("n", "first"))
+    least, count = docs.agg(F.min("doc_id"), F.count("doc_id")).first()
+    parts = min(RANGES, count // RANGE_ROWS + 2)
+    shares = _constants([k / parts for k in range(1, parts)], "double")
+    bounds = docs.agg(F.percentile_approx("doc_id", shares, 4 * parts + 100)).first()[0] or []
+    rows = docs.withColumn("_range", F.coalesce(_place(docs, sorted(set(bounds))), F.lit(RANGES)))
+
+    # One row per range, so these windows see RANGES + 1 rows at the most, and so does the broadcast.
+    ranges = (rows.groupBy("_range").agg(F.min("doc_id").alias("_first"))
+              .withColumn("_before", F.lag("_range").over(Window.orderBy("_range")))
+              .withColumn("_last", F.max("_range").over(Window.partitionBy())))
     same = F.col("doc_id").eqNullSafe(F.col("_first"))
 
     def place(target: str, copy: int) -> Column:
@@ -88,9 +99,9 @@ def with_next(docs: DataFrame) -> DataFrame:
         F.when(F.col("doc_id").eqNullSafe(F.lit(least)), place("_last", 2))), lambda x: x.isNotNull())
     order = Window.partitionBy("_at.range").orderBy(
         "_at.copy", F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    return (rows.join(F.broadcast(ranges), "_bucket").withColumn("_at", F.explode(places))
+    return (rows.join(F.broadcast(ranges), "_range").withColumn("_at", F.explode(places))
             .withColumn("next_text", F.lead("text").over(order)).where("_at.copy = 0")
-            .drop("_bucket", "_range", "_first", "_last", "_before", "_at"))
+            .drop("_range", "_first", "_last", "_before", "_at"))
 
 
 def compare_with_edit(docs: DataFrame) -> DataFrame:

@@ -391,6 +391,14 @@ def test_fingerprints_of_odd_rows(odd_docs):
     assert fingerprints.compare_with_edit(odd_docs.limit(0)).count() == 0
 
 
+def test_outlying_ids_leave_ranges_even(spark, monkeypatch):
+    monkeypatch.setattr(fingerprints, "RANGE_ROWS", 5)
+    ids = [-2 ** 62, *range(100, 160), 2 ** 62]
+    docs = spark.createDataFrame([(k, f"text {k}") for k in ids], "doc_id long, text string")
+    found = {r.doc_id: r.next_text for r in fingerprints.with_next(docs).collect()}
+    assert found == {a: f"text {b}" for a, b in zip(ids, ids[1:] + ids[:1])}
+
+
 def test_edits_are_located(spark):
     rows = spark.createDataFrame([("One. Two.\nThree. Four.\nFive.", "One. Two.\nThree. 4.\nFive.")], "a string, b string")
     found = rows.select(fingerprints.tree("a").alias("a"), fingerprints.tree("b").alias("b")).select(
