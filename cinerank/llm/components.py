@@ -13,19 +13,29 @@ def settle(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _with_least(edges: DataFrame) -> DataFrame:
+    """Add ``least``, the smallest ``b`` of each ``a``.
+
+    The second key makes Spark shuffle both sides for this join alone, which lets it split
+    the links of a hub over several tasks.
+    """
+    least = edges.groupBy("a").agg(F.min("b").alias("least")).withColumn("spread", F.xxhash64("a"))
+    return edges.withColumn("spread", F.xxhash64("a")).join(least, ["a", "spread"]).drop("spread")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie every node's larger neighbours to the smallest node around it."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = both.groupBy("a").agg(F.min("b").alias("least"))
-    return (both.where("b > a").join(least, "a")
+    return (_with_least(both).where("b > a")
             .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node and its smaller neighbours to the smallest of them."""
-    least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    tied = edges.join(least, "a").where("b > least").select(F.col("b").alias("a"), "least")
-    return tied.union(least.select("a", "least")).toDF("a", "b").distinct()
+    tied = _with_least(edges)
+    return (tied.select(F.explode(F.array(
+        F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
+        .select("col.*").where("a > b").distinct())
 
 
 def components(links: DataFrame) -> DataFrame:
