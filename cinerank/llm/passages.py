@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cinerank.llm.components import settle
 from cinerank.llm.texts import PrefixHashes, mix, read_table, text_blocks, utf8, word_bounds
@@ -99,8 +99,10 @@ def _run_table(docs: DataFrame, length: int, words: bool) -> DataFrame:
 
 def _edges(docs: DataFrame, runs: DataFrame, length: int, words: bool) -> DataFrame:
     """Repeated starts (doc_id, text_hash, start, n) in runs that occur once as a whole."""
-    by_anchor = Window.partitionBy("anchor")
-    partial = (runs.withColumn("kinds", F.count("*").over(by_anchor)).where("kinds > 1")
+    # Counted apart and joined by a second key too, so that Spark can split the runs of a common anchor.
+    spread = F.xxhash64("anchor").alias("spread")
+    kinds = runs.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("*", spread)
+    partial = (runs.select("*", spread).join(kinds, ["anchor", "spread"]).drop("spread")
                .withColumn("tiles", F.ceil(F.col("kinds") / TILE_RUNS).cast("int")))
     asked = partial.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(
         "anchor", "run", "start", "n", "tiles", (F.col("copies") == 1).alias("open"))).alias("asked"))
@@ -128,11 +130,11 @@ def _edges(docs: DataFrame, runs: DataFrame, length: int, words: bool) -> DataFr
         cut, f"doc_id {kind}, text_hash long, anchor long, run long, start int, n int, "
              "tiles int, open int, part binary")
     own = F.pmod(F.col("run"), F.col("tiles")).cast("int")
-    spread = runs.count() // TILE_RUNS + 1
+    buckets = runs.count() // TILE_RUNS + 1
     parts = (parts.withColumn("own", own)
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
              .withColumn("tile", F.least("own", "with")).withColumn("other", F.greatest("own", "with"))
-             .withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(spread))))
+             .withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets))))
 
     def compare(key: tuple, rows: pa.Table) -> pa.Table:
         sizes = rows.column("n").to_numpy().astype(np.int64)
