@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cinerank import jobs
 from cinerank.operators import catalog, ratings, recommend
-from cinerank.operators.topk import block_top_k, exact_scores, pruned_top_k
+from cinerank.operators.topk import ItemBlocks, block_top_k, bounded_top_k, exact_scores, pruned_top_k
 from cinerank.sources.tables import Tables
 
 # A small catalog, ratings and rank-2 factors, worked out by hand (item 9 is not in the
@@ -143,3 +143,30 @@ def test_pruned_search_is_faster_and_misses_little():
         assert (np.diff(score[order])[np.diff(r[order]) == 0] <= 0).all()
     assert len(found[0] & found[1]) >= 0.95 * len(found[0])
     assert seconds[1] <= 0.7 * seconds[0]
+
+
+def test_large_catalog_is_searched_without_scoring_every_pair():
+    rng = np.random.default_rng(5)
+    users, items = (rng.normal(0.4, 0.3, size=(n, 8)) for n in (4000, 60_000))
+    items[1::2] = items[::2]  # equal items: the lower ids come first
+    users[7] = 0.0
+    rows, cols = rng.integers(0, 4000, 20_000), rng.integers(0, 60_000, 20_000)
+    blocks, found, seconds = ItemBlocks(items), [], []
+    for search, held in ((block_top_k, items), (bounded_top_k, blocks)):
+        start = time.perf_counter()
+        r, c, score, position = search(users, held, 10, rows, cols)
+        seconds.append(time.perf_counter() - start)
+        found.append(sorted(zip(r.tolist(), position.tolist(), c.tolist(), score.tolist())))
+    assert found[0] == found[1]
+    assert seconds[1] <= 0.5 * seconds[0]
+
+
+def test_bounded_search_equals_brute_force_on_small_inputs():
+    rng = np.random.default_rng(11)
+    for trial in range(20):
+        n, m, r, k = (int(rng.integers(1, top)) for top in (30, 90, 9, 12))
+        U, I = (rng.integers(-2, 3, size=(x, r)).astype(np.float64) for x in (n, m))
+        seen = {(int(a), int(b)) for a, b in zip(rng.integers(0, n, 400), rng.integers(0, m, 400))}
+        found = bounded_top_k(U, ItemBlocks(I), k, *np.array(sorted(seen)).T)
+        assert sorted(zip(found[0].tolist(), found[1].tolist(), found[2].tolist(), found[3].tolist())) == sorted(
+            _brute(U, I, k, seen))
