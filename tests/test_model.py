@@ -80,3 +80,12 @@ def test_best_rank_ties_and_nulls(spark):
     assert got == {2: True, 4: False, 8: False}
     none = spark.createDataFrame([(2, None, 0)], "rank int, rmse double, n_scored long")
     assert [r.is_best for r in scoring.mark_best(none).collect()] == [False]
+
+
+def test_training_frees_the_data_of_each_iteration(spark, monkeypatch):
+    # Spark drops what the iterations shuffled only when it writes a checkpoint.
+    intervals, fit = [], model.ALS.fit
+    monkeypatch.setattr(model.ALS, "fit", lambda als, data: intervals.append(als.getCheckpointInterval()) or fit(als, data))
+    rows = [(u, i, float(1 + (u * i) % 5)) for u in range(1, 9) for i in range(1, 7)]
+    found, _ = model.fit(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), rank=2)
+    assert intervals == [1] and found.userFactors.count() == 8
