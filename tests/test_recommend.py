@@ -159,6 +159,10 @@ def test_large_catalog_is_searched_without_scoring_every_pair():
         found.append(sorted(zip(r.tolist(), position.tolist(), c.tolist(), score.tolist())))
     assert found[0] == found[1]
     assert seconds[1] <= 0.5 * seconds[0]
+    r, c, score, _ = pruned_top_k(users, blocks, 10, rows, cols)
+    exact = {(row, col) for row, _, col, _ in found[0]}
+    assert len(r) == len(exact) and len(exact & set(zip(r.tolist(), c.tolist()))) >= 0.95 * len(exact)
+    assert np.array_equal(score, exact_scores(users, items, r, c))
 
 
 def test_bounded_search_equals_brute_force_on_small_inputs():
