@@ -10,25 +10,25 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from cinerank.llm.texts import read_table, text_blocks
+from cinerank.llm.texts import read_table, text_blocks, utf8, word_bounds
 from cinerank.session import work_dir
 
 END = 1
 REMEMBERED = 500_000  # words that a Python process keeps, about 150 MB
-# A Latin word with plain punctuation behind it: the tokenizer cuts between the two.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?|]*)")
+# Punctuation that the tokenizer cuts from a letter or digit before it: no apostrophe, which may join the two,
+# nor brackets that end a special token.
+_MARKS = np.isin(np.arange(256), np.frombuffer(b'!"#$%&()*+,-./:;=?@\\^_`{|}~', np.uint8))
+_PLAIN = np.array([chr(x).isalnum() and x < 128 for x in range(256)])
 
 
 def encodes_words_apart(tokenizer_json: str) -> bool:
@@ -52,45 +52,68 @@ class WordEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.by_word = encodes_words_apart(tokenizer_json)
-        self.parts: dict[str, bytes] = {"": b""}
-        self.words: dict[str, bytes] = {"": b""}
-
-    def _learn(self, words: list[str]) -> None:
-        cut = []
-        for word in words:
-            plain = _PLAIN.fullmatch(word)
-            stem, rest = plain.groups() if plain else (word, "")
-            cut.append((stem.lower() if plain and stem.isascii() else stem, rest))
-        new = []
-        for part in set(chain.from_iterable(cut)):
-            if part not in self.parts:
-                if part.isascii() and part.isalpha() and part.islower():  # nothing to normalise or split
-                    self.parts[part] = array("I", [x.id for x in self.tokenizer.model.tokenize(part)]).tobytes()
-                else:
-                    new.append(part)
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
+        self.known: dict[str, bytes] = {}
+        # The symbols that the model has for letters beyond ASCII.
+        self.symbols = {ord(x): self.tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0]
+                        for x in map(chr, range(128, 256)) if x.isalpha()} if self.by_word else {}
+
+    def _learn(self, parts: list[str]) -> None:
+        others, tokenize = [], self.tokenizer.model.tokenize
+        for part in parts:
+            if part.isalpha() and (part.isascii() or max(part) <= "ÿ"):  # nothing to normalise or split
+                word = part.lower() if part.isascii() else part.lower().translate(self.symbols)
+                self.known[part] = array("I", [x.id for x in tokenize(word)]).tobytes()
+            else:
+                others.append(part)
+        for at in range(0, len(others), 10_000):
+            some = others[at:at + 10_000]
             for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.parts[part] = array("I", found.ids).tobytes()
-        for word, (stem, rest) in zip(words, cut):
-            self.words[word] = self.parts[stem] + self.parts[rest]
+                self.known[part] = array("I", found.ids).tobytes()
 
-    def encode(self, texts: list[str | None], end: bytes) -> pa.ListArray:
+    def encode(self, texts: pa.Array, end: int) -> pa.ListArray:
         """The ids of each text with ``end`` behind them."""
-        if not self.by_word:
-            found = self.tokenizer.encode_batch_fast([x or "" for x in texts], add_special_tokens=False)
-            return self._lists([array("I", x.ids).tobytes() + end for x in found])
-        cut = [x.replace("\n", " ").split(" ") if x else [] for x in texts]
-        if len(self.words) > REMEMBERED:
-            self.parts, self.words = {"": b""}, {"": b""}
-        self._learn([x for x in set(chain.from_iterable(cut)) if x not in self.words])
-        return self._lists([b"".join(map(self.words.__getitem__, x)) + end for x in cut])
-
-    @staticmethod
-    def _lists(packed: list[bytes]) -> pa.ListArray:
-        ends = np.cumsum([0] + [len(x) // 4 for x in packed])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        last = array("I", [end]).tobytes()
+        if self.by_word:
+            parts, ends = _parts(texts)
+            # Arrow finds the distinct parts, so that Python handles each of them once.
+            parts = parts.dictionary_encode()
+            asked = parts.dictionary.to_numpy(zero_copy_only=False).tolist()
+            if len(self.known) > REMEMBERED:  # those in use stay
+                self.known = {x: self.known[x] for x in asked if x in self.known}
+            self._learn([x for x in asked if x not in self.known])
+            packed = [*map(self.known.__getitem__, asked), last]
+            order = np.insert(parts.indices.to_numpy(), ends, len(asked))
+            ends = ends + np.arange(len(texts))
+        else:
+            found = self.tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+            packed = [array("I", x.ids).tobytes() + last for x in found]
+            order = ends = np.arange(len(texts))
+        sizes = np.array([len(x) // 4 for x in packed])
+        lengths = sizes[order]
+        stops = np.cumsum(lengths)
+        firsts = (np.cumsum(sizes) - sizes)[order]
+        places = np.repeat(firsts - stops + lengths, lengths) + np.arange(stops[-1])
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, stops[ends]], pa.int32()),
+                                        pa.array(np.frombuffer(b"".join(packed), np.int32)[places]))
+
+
+def _parts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut into words and what is behind each (punctuation, white space); and where each text ends."""
+    data, offsets = utf8(texts)
+    if not len(data):
+        return pa.array([], pa.large_string()), np.zeros(len(texts), np.int64)
+    starts, ends = word_bounds(data, offsets)
+    cuts, rest = ends.copy(), np.arange(len(ends))
+    for _ in range(8):  # longer punctuation stays with its word
+        rest = rest[(cuts[rest] > starts[rest]) & _MARKS[data[cuts[rest] - 1]]]
+        cuts[rest] -= 1
+    before = data[cuts - 1]
+    accented = (data[np.maximum(cuts - 2, 0)] == 0xC3) & (before != 0x97) & (before != 0xB7)  # À to ÿ without × and ÷
+    cuts = np.where((cuts > starts) & (_PLAIN[before] | (before > 127) & accented), cuts, ends)
+    cuts = np.stack([starts, cuts], axis=1).ravel()
+    cuts = np.r_[cuts, len(data)].astype(np.int64)
+    parts = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    return parts, 2 * np.searchsorted(starts, offsets[1:])
 
 
 @lru_cache(maxsize=1)
@@ -111,9 +134,9 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, stripe_bytes:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before, end = _encoder(shared.value), 0, array("I", [END]).tobytes()
-        for block in text_blocks(batches):
-            ids = encoder.encode(block.column("text").to_pylist(), end)
+        encoder, before = _encoder(shared.value), 0
+        for block in text_blocks(batches, max_bytes=16 << 20):
+            ids = encoder.encode(block.column("text"), END)
             ends = before + ids.offsets.to_numpy()[1:].astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [block.column("part"), block.column("doc_id"), pa.array(np.r_[before, ends[:-1]]),

@@ -15,6 +15,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -324,6 +325,24 @@ def test_token_files_of_other_tokenizers_ids_and_empty_tables(spark, tmp_path, n
     assert token_files.checksums(token_files.read_tokens(spark, str(tmp_path / "none"))).count() == 0
 
 
+def test_word_encoder_cuts_words_like_the_library_and_keeps_those_in_use(monkeypatch):
+    from tokenizers import Tokenizer
+    from cinerank.llm import token_files
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        rules = file.read()
+    library, encoder = Tokenizer.from_str(rules), token_files.WordEncoder(rules)
+    # Made up for the test.
+    texts = [".", None, " \n", "été. É! ×. ª. a—, b—", "it'. It's… (a) a.'s <|endoftext|>.", "e\u0301\u0327. 5. " + "a" + "-" * 20]
+    for some in ([x] for x in texts):
+        assert encoder.encode(pa.array(some, pa.string()), 1).to_pylist() == [
+            [*library.encode(some[0] or "", add_special_tokens=False).ids, 1]]
+    monkeypatch.setattr(token_files, "REMEMBERED", 0)
+    asked = []
+    monkeypatch.setattr(encoder, "_learn", asked.extend)
+    assert len(encoder.encode(pa.array(["été. 5."]), 1)) == 1 and not asked
+
+
 def test_warc_round_trip(spark, tmp_path):
     pages = [(3, "http://a/ü?x y\r\nz", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://b", None), (4, "u", ""),
              (5, "http://" + "long/" * 900, "x" * 300_000), (None, "http://c", "<p>é</p>"), (6, "d", "single")]
