@@ -89,3 +89,10 @@ def test_training_frees_the_data_of_each_iteration(spark, monkeypatch):
     rows = [(u, i, float(1 + (u * i) % 5)) for u in range(1, 9) for i in range(1, 7)]
     found, _ = model.fit(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), rank=2)
     assert intervals == [1] and found.userFactors.count() == 8
+
+
+def test_many_ratings_train_in_few_blocks():
+    # A user's vector goes to every block with an item that the user rated.
+    assert model.default_blocks(4_000_000) == 8 and model.default_blocks(260_000_000) == 17
+    # Longer vectors fill a block sooner.
+    assert model.default_blocks(260_000_000, rank=32) == 65
