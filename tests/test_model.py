@@ -96,3 +96,9 @@ def test_many_ratings_train_in_few_blocks():
     assert model.default_blocks(4_000_000) == 8 and model.default_blocks(260_000_000) == 17
     # Longer vectors fill a block sooner.
     assert model.default_blocks(260_000_000, rank=32) == 65
+
+
+def test_items_train_in_fewer_blocks_than_users(spark):
+    rows = [(u, i, float(1 + (u * i) % 5)) for u in range(1, 9) for i in range(1, 7)]
+    _, settings = model.fit(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), rank=2)
+    assert settings["item_blocks"] * 2 == settings["user_blocks"]
