@@ -125,3 +125,11 @@ def test_compacted_stream_state_reads_the_same(spark, sf0001, monkeypatch):
     rating_stream.run_rating_stream(state, jobs.current(spark, sf0001), _source(spark, folder))
     assert _rows(state.current_ratings()) == _rows(_upserted(spark, sf0001))
     assert len(BatchLog(spark, f"{state.root}/ratings").paths()) <= 2
+
+
+def test_only_clicked_pairs_enter_the_state(spark, sf0001):
+    state = rating_stream.ClickStreamState(spark, work_dir(spark, "t-state-size", fresh=True))
+    _, query = rating_stream.run_rating_stream(state, jobs.current(spark, sf0001), jobs.click_source(spark, sf0001))
+    clicked = clicks.valid_clicks(Tables(spark, sf0001).rating_events).select("user_id", "item_id").distinct().count()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == clicked
+    assert _rows(state.current_ratings()) == _rows(_upserted(spark, sf0001))
