Movie statistics at click time: shuffle the rating history once

Symptom: item_stats_at_click shuffled about ten times as much as it read.
Evidence: on 0.07 GB (4.4 million ratings, 0.7 million clicks) it wrote 670 MB of shuffle data and read 797 MB. The whole history was shuffled by user, movie and time, again by user and movie, and then twice more for each of two sums.
Fix: one shuffle by user and movie now gives every change of a movie's statistics, and clicks travel along with it instead of being joined on later. Days before the first click are added up as one before they are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1436 -> 628 s, shuffle 6.83 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 772 -> 403 MB; at 6 GB of input CPU 5791 -> 2258 s, shuffle 41.86 -> 12.92 GB, spill 0.00 -> 0.00 GB, read 4.34 -> 4.34 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 671 -> 268 MB; with hot keys, at 1 GB of input CPU 1342 -> 582 s, shuffle 6.52 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 738 -> 386 MB.

@@ -4,26 +4,29 @@ Looking up all earlier ratings for every click would pair each click with a movi
 Instead the history becomes a list of changes: a user's first rating of a movie adds one to its
 count, a later one changes the sum. A movie's state at some time is the sum of all changes
 before. Changes are added up by day first, so that a popular movie's history is split over many
-tasks: one for each of its days.
+tasks: one for each of its days. Nobody asks for the days before the first click, so all changes
+from then are added up as one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cinerank.functions.parse import utc_date
 from cinerank.operators.clicks import UPSERT_CTE_SQL
 from cinerank.operators.ratings import PAIR, valid_ratings
 
 
 def _changes(past: DataFrame) -> DataFrame:
-    """(item_id, at, n, total): what each moment adds to a movie's rating count and sum.
+    """``past`` with ``n`` and ``total``: what each row adds to its movie's rating count and sum.
 
-    ``at`` is in microseconds, null for ratings without a time, which come first.
+    Rows without a time come first. Rows that add nothing are left out, except for clicks.
     """
-    moments = past.groupBy(*PAIR, F.unix_micros("rated_at").alias("at")).agg(F.max("rating").alias("rating"))
-    before = F.lag("rating").over(Window.partitionBy(*PAIR).orderBy("at"))
-    return moments.select("item_id", "at", before.isNull().cast("long").alias("n"),
-                          (F.col("rating") - F.coalesce(before, F.lit(0.0))).alias("total"))
+    before = F.lag("rating").over(Window.partitionBy(*PAIR).orderBy("at", "rating"))
+    return (past.withColumn("before", before)
+            .select("*", F.col("before").isNull().cast("long").alias("n"),
+                    (F.col("rating") - F.coalesce("before", F.lit(0.0))).alias("total"))
+            .where("click IS NOT NULL OR n > 0 OR total != 0"))
 
 
 def item_stats_at_click(ratings: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -33,26 +36,26 @@ def item_stats_at_click(ratings: DataFrame, clicks: DataFrame) -> DataFrame:
     ratings to later clicks as well. Of a user's past ratings of a movie only the latest counts, at
     the same time the higher one. Without past ratings the count is 0 and the mean null.
     """
-    past = valid_ratings(ratings).select(*PAIR, "rating", "rated_at").unionByName(
-        clicks.select(*PAIR, "rating", F.col("sent_at").alias("rated_at")))
-    day = F.date_from_unix_date(F.floor(F.col("at") / 86_400_000_000).cast("int")).alias("day")
-    changes = (_changes(past).groupBy("item_id", "at").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-               .select("*", day))
+    stored = valid_ratings(ratings).select(*PAIR, "rating", F.col("rated_at").alias("at"))
+    sent = clicks.select(*PAIR, "rating", F.col("sent_at").alias("at"), F.struct("event_id").alias("click"))
+    first_day = clicks.agg(utc_date(F.min("sent_at"))).scalar()
+    day = utc_date(F.col("at"))
+    changes = _changes(stored.unionByName(sent, allowMissingColumns=True)).withColumn(
+        "day", F.when(day >= first_day, day))
     # Every click is a change too, so its day has a row here.
     earlier = Window.partitionBy("item_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = changes.groupBy("item_id", "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total")).select(
         "item_id", "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"),
         F.coalesce(F.sum("total").over(earlier), F.lit(0.0)).alias("total_before"))
 
-    click = F.struct("event_id", "user_id", "rating", "sent_at").alias("click")
-    asked = clicks.select("item_id", F.unix_micros("sent_at").alias("at"), click).select("*", day)
-    rows = changes.where("day IS NOT NULL").unionByName(asked, allowMissingColumns=True)
-    same_day = Window.partitionBy("item_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    found = (rows.withColumns({"n": F.sum("n").over(same_day), "total": F.sum("total").over(same_day)})
+    same_day = (Window.partitionBy("item_id", "day").orderBy(F.unix_micros("at"))
+                .rangeBetween(Window.unboundedPreceding, -1))
+    found = (changes.where("day IS NOT NULL")
+             .withColumns({"n": F.sum("n").over(same_day), "total": F.sum("total").over(same_day)})
              .where("click IS NOT NULL").join(days, ["item_id", "day"]))
     n = F.coalesce("n", F.lit(0)) + F.col("n_before")
     total = F.coalesce("total", F.lit(0.0)) + F.col("total_before")
-    return found.select("click.event_id", "click.user_id", "item_id", "click.rating", "click.sent_at",
+    return found.select("click.event_id", "user_id", "item_id", "rating", F.col("at").alias("sent_at"),
                         n.alias("n_ratings"), F.when(n > 0, total / n).alias("avg_rating"))
 
 
