Reasons for recommendations: pick the best liked movie without a row per pair

Symptom: explain_recommendations spilled to disk when tasks had little memory.
Evidence: with a 1.4 GB heap for 6 tasks and 4.4 million ratings it spilled 417 MB, 395 of them in the last stage. That stage made a row of every recommendation with every movie its user liked, and sorted them all to find the best.
Fix: a user's liked movies now form one list, no longer than the catalog, and each recommendation takes the best from it at once. Vector lengths are worked out once per movie.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2177 -> 1866 s, shuffle 4.12 -> 3.73 GB, spill 0.40 -> 0.00 GB, read 1.09 -> 1.09 GB, longest task 47 -> 60 s, peak JVM execution memory of a task 1082 -> 856 MB; at 6 GB of input CPU 12933 -> 11102 s, shuffle 23.89 -> 22.70 GB, spill 5.69 -> 0.05 GB, read 6.52 -> 6.52 GB, longest task 46 -> 60 s, peak JVM execution memory of a task 910 -> 780 MB; with hot keys, at 1 GB of input CPU 1613 -> 1811 s, shuffle 3.62 -> 3.22 GB, spill 0.21 -> 0.26 GB, read 1.13 -> 1.13 GB, longest task 30 -> 37 s, peak JVM execution memory of a task 981 -> 990 MB.

@@ -1,7 +1,8 @@
 """Why a movie is recommended: the most similar movie that the user liked.
 
-A user's few recommendations travel as one row to the user's liked movies, so the work grows with
-the ratings and not with pairs of movies.
+A user's liked movies travel as one list to each of the user's few recommendations. So the work grows
+with the ratings and not with pairs of movies, and a recommendation with a liked movie is never a row
+of its own, to be held and sorted.
 """
 
 from __future__ import annotations
@@ -15,11 +16,6 @@ from cinerank.operators.scoring import dot_sql, factor_side
 LIKED = 4.0
 
 
-def cosine(u: Column, v: Column) -> Column:
-    """Cosine of two vectors without null elements; null if either is null or all zeros."""
-    return F.try_divide(dot(u, v), F.sqrt(dot(u, u)) * F.sqrt(dot(v, v)))
-
-
 def explain_recommendations(recs: DataFrame, ratings: DataFrame, movies: DataFrame,
                             factors: DataFrame) -> DataFrame:
     """Each recommendation with ``liked_item_id``, the reason for it, and their ``similarity``.
@@ -28,18 +24,23 @@ def explain_recommendations(recs: DataFrame, ratings: DataFrame, movies: DataFra
     those in the catalog that the user gave :data:`LIKED` or more; ties go to the lower id. Without a
     liked movie or a vector to compare, both columns are null.
     """
-    vectors = factor_side(factors, "item", "item_id").where(F.exists("item_vec", lambda x: x != 0))
-    lists = (recs.join(vectors, "item_id", "left").groupBy("user_id")
-             .agg(F.collect_list(F.struct("position", "item_id", "item_vec")).alias("recs")))
+    vectors = (factor_side(factors, "item", "item_id").where(F.exists("item_vec", lambda x: x != 0))
+               .withColumn("size", F.sqrt(dot(F.col("item_vec"), F.col("item_vec")))))
+    # As rows, equal vectors lie next to each other and shuffle small. So lists are made afterwards.
     liked = (ratings.where(F.col("rating") >= LIKED).join(movies.select("item_id"), "item_id", "left_semi")
-             .join(vectors, "item_id")
-             .select("user_id", F.col("item_id").alias("liked_item_id"), F.col("item_vec").alias("liked_vec")))
-    pairs = (lists.join(liked, "user_id", "left").select("user_id", "liked_item_id", "liked_vec", F.inline("recs"))
-             .withColumn("similarity", cosine(F.col("item_vec"), F.col("liked_vec"))))
-    # The lower id is the larger after the change of sign.
-    reason = F.when(F.col("similarity").isNotNull(), F.struct("similarity", (-F.col("liked_item_id")).alias("id")))
-    return (pairs.groupBy("user_id", "position", "item_id").agg(F.max(reason).alias("reason"))
-            .select("user_id", "position", "item_id", (-F.col("reason.id")).alias("liked_item_id"),
+             .join(vectors, "item_id").repartition("user_id").groupBy("user_id")
+             .agg(F.collect_list(F.struct("item_id", "item_vec", "size")).alias("liked")))
+
+    def likeness(movie: Column) -> Column:
+        cosine = F.try_divide(dot(F.col("item_vec"), movie.item_vec), F.col("size") * movie.size)
+        # The lower id is the larger after the change of sign.
+        return F.struct(cosine.alias("similarity"), (-movie.item_id).alias("id"))
+
+    return (recs.join(vectors, "item_id", "left").join(liked, "user_id", "left")
+            .select("user_id", "position", "item_id", F.array_max(F.transform("liked", likeness)).alias("reason"))
+            .groupBy("user_id", "position", "item_id").agg(F.max("reason").alias("reason"))
+            .select("user_id", "position", "item_id",
+                    F.when(F.col("reason.similarity").isNotNull(), -F.col("reason.id")).alias("liked_item_id"),
                     F.col("reason.similarity").alias("similarity")))
 
 
